@@ -78,26 +78,33 @@ def slopes_from_second_derivatives(x: np.ndarray, y: np.ndarray, m: np.ndarray)
 
 
 def _penta_solve(a0: np.ndarray, a1: np.ndarray, a2: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Solve a symmetric positive definite pentadiagonal system by banded LDL^T."""
+    """Solve a symmetric positive definite pentadiagonal system by banded LDL^T.
+
+    The recurrences are sequential, so they run over plain Python floats, which is
+    several times faster than indexing NumPy arrays element by element.
+    """
     n = len(a0)
-    d = np.zeros(n)
-    l1 = np.zeros(n)  # L[i, i-1]
-    l2 = np.zeros(n)  # L[i, i-2]
+    a0, a1, a2, b = a0.tolist(), list(a1) + [0.0, 0.0], list(a2) + [0.0, 0.0, 0.0], b.tolist()
+    d = [0.0] * n
+    l1 = [0.0] * (n + 2)  # L[i, i-1]
+    l2 = [0.0] * (n + 2)  # L[i, i-2]
+    d1 = d2 = 0.0  # d[i-1], d[i-2]
     for i in range(n):
-        if i >= 2:
-            l2[i] = a2[i - 2] / d[i - 2]
-        if i >= 1:
-            t = a1[i - 1] - (l2[i] * l1[i - 1] * d[i - 2] if i >= 2 else 0.0)
-            l1[i] = t / d[i - 1]
-        d[i] = a0[i] - l1[i] ** 2 * (d[i - 1] if i >= 1 else 0.0) - l2[i] ** 2 * (d[i - 2] if i >= 2 else 0.0)
-    z = np.zeros(n)
+        li2 = a2[i - 2] / d2 if i >= 2 else 0.0
+        li1 = (a1[i - 1] - li2 * l1[i - 1] * d2) / d1 if i >= 1 else 0.0
+        di = a0[i] - li1 * li1 * d1 - li2 * li2 * d2
+        l1[i], l2[i], d[i] = li1, li2, di
+        d2, d1 = d1, di
+    z1 = z2 = 0.0
+    w = [0.0] * n
     for i in range(n):
-        z[i] = b[i] - (l1[i] * z[i - 1] if i >= 1 else 0.0) - (l2[i] * z[i - 2] if i >= 2 else 0.0)
-    w = z / d
-    out = np.zeros(n)
+        zi = b[i] - l1[i] * z1 - l2[i] * z2
+        w[i] = zi / d[i]
+        z2, z1 = z1, zi
+    out = [0.0] * (n + 2)
     for i in range(n - 1, -1, -1):
-        out[i] = w[i] - (l1[i + 1] * out[i + 1] if i + 1 < n else 0.0) - (l2[i + 2] * out[i + 2] if i + 2 < n else 0.0)
-    return out
+        out[i] = w[i] - l1[i + 1] * out[i + 1] - l2[i + 2] * out[i + 2]
+    return np.array(out[:n])
 
 
 def smoothing_spline(x: np.ndarray, y: np.ndarray, target_rss: float | None = None):
@@ -109,9 +116,7 @@ def smoothing_spline(x: np.ndarray, y: np.ndarray, target_rss: float | None = No
     """
     n = len(x)
     target = float(n if target_rss is None else target_rss)
-    span = x[-1] - x[0]
-    xs = (x - x[0]) / span
-    h = np.diff(xs)
+    h = np.diff(x)
     # Q^T y and the band of R and Q^T Q (interior knots 1..n-2).
     qd0 = 1.0 / h[:-1]
     qd1 = -1.0 / h[:-1] - 1.0 / h[1:]
@@ -133,19 +138,22 @@ def smoothing_spline(x: np.ndarray, y: np.ndarray, target_rss: float | None = No
         g = y - lam * qg
         return g, gamma, float(np.sum((y - g) ** 2))
 
-    lo, hi = -12.0, 12.0
+    # Search the weight around the scale where roughness and fit terms balance.
+    centre = float(np.log10(np.median(r0) / np.median(qq0)))
+    lo, hi = centre - 10.0, centre + 10.0
     g, gamma, rss = fit(10.0 ** hi)
     if rss > target:
-        for _ in range(48):
+        for _ in range(40):
             mid = 0.5 * (lo + hi)
             g, gamma, rss = fit(10.0 ** mid)
+            if abs(rss - target) <= 1e-4 * target:
+                break
             if rss > target:
                 hi = mid
             else:
                 lo = mid
-        g, gamma, rss = fit(10.0 ** lo)
     m = np.zeros(n)
-    m[1:-1] = gamma / span ** 2
+    m[1:-1] = gamma
     return g, m
 
 
