@@ -107,25 +107,39 @@ def label_days(i: Column, f: Freq) -> Column:
     return F.datediff(bin_label(i, f), F.lit("1970-01-01").cast("date")).cast("double")
 
 
-def bin_means(df: DataFrame, keys: list[str], ts_col: str, value_col: str, freq: str = "1h") -> DataFrame:
+def bin_means(df: DataFrame, keys: list[str], ts_col: str, value_col: str, freq: str = "1h",
+              dedup_on: list[str] | None = None) -> DataFrame:
     """One row per (keys, ``_bin``) holding any reading: ``_mean`` of non-missing values.
 
     Fixed widths that divide a day are counted from any midnight (the epoch). Other
     fixed widths count from midnight of each series' first day, which costs one extra
     per-series aggregate joined back.
+
+    ``dedup_on`` names id columns whose repeated rows are copies of one reading. Copies
+    share their series and time, hence their bin, so rows are hash-partitioned once by
+    (keys, bin) and both the de-duplication and the mean run on that partitioning: one
+    shuffle of the readings instead of one for the ids and one for the bins.
     """
     f = parse_freq(freq)
     v = nan_to_null(F.col(value_col))
-    src = df.select(*keys, F.col(ts_col).alias("_ts"), v.alias("_v"))
+    ids = list(dedup_on or [])
+    src = df.select(*keys, *ids, F.col(ts_col).alias("_ts"), v.alias("_v"))
+    group = [*keys, "_bin"]
     if f.kind == "fixed" and DAY_US % f.width_us != 0:
         first = src.groupBy(*keys).agg(F.min("_ts").alias("_t0"))
         first = first.withColumn(
             "_origin", F.floor(micros_since_epoch_col(F.col("_t0")) / F.lit(DAY_US)) * F.lit(DAY_US)
         ).drop("_t0")
-        src = src.join(first, keys, "inner")
-        b = bin_index(F.col("_ts"), f, F.col("_origin"))
-        return src.groupBy(*keys, b.alias("_bin"), "_origin").agg(F.avg("_v").alias("_mean"))
-    return src.groupBy(*keys, bin_index(F.col("_ts"), f).alias("_bin")).agg(F.avg("_v").alias("_mean"))
+        src = src.join(first, keys, "inner").withColumn("_bin", bin_index(F.col("_ts"), f, F.col("_origin")))
+        group.append("_origin")
+    else:
+        src = src.withColumn("_bin", bin_index(F.col("_ts"), f))
+    if ids:
+        src = (
+            src.repartition(*keys, "_bin")
+            .groupBy(*group, *ids).agg(F.first("_v").alias("_v"))
+        )
+    return src.groupBy(*group).agg(F.avg("_v").alias("_mean"))
 
 
 def _with_bounds(binned: DataFrame, keys: list[str]) -> DataFrame:

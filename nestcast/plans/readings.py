@@ -39,10 +39,15 @@ def reading_calendar_parts(spark: SparkSession, root: str) -> DataFrame:
                     iso_weekday(F.to_date("ts")).alias("dow"))
 
 
+def binned(spark: SparkSession, root: str, freq: str = "1h") -> DataFrame:
+    """Bin means of the raw readings; redelivered copies are dropped inside the bins."""
+    raw = tables.read_table(spark, root, "raw_readings")
+    return rs.bin_means(raw, KEYS, "ts", "value", freq, dedup_on=["reading_id"])
+
+
 def _fill(spark: SparkSession, root: str, method: str, freq: str = "1h", order: int = 1,
           out_col: str = "value_interp", label: str = "ts") -> DataFrame:
-    r = readings(spark, root)
-    grid = rs.fill_gaps(rs.bin_means(r, KEYS, "ts", "value", freq), KEYS, freq, method, order)
+    grid = rs.fill_gaps(binned(spark, root, freq), KEYS, freq, method, order)
     return rs.labelled(grid, KEYS, freq, label, out_col)
 
 
@@ -107,7 +112,8 @@ def rounded(spark, root):
 
 def target_dates(spark, root):
     """Filled hourly values at daily targets from each series' first raw reading time."""
-    return rs.extract_target_dates(interpolated(spark, root), readings(spark, root), KEYS, "ts",
+    raw = tables.read_table(spark, root, "raw_readings")
+    return rs.extract_target_dates(interpolated(spark, root), raw, KEYS, "ts",
                                    "value_interp", "1 day", "target_date")
 
 
@@ -116,5 +122,4 @@ def overlay(spark, root):
 
 
 def coverage(spark, root):
-    r = readings(spark, root)
-    return rs.coverage(rs.bin_means(r, KEYS, "ts", "value", "1h"), KEYS, "1h")
+    return rs.coverage(binned(spark, root, "1h"), KEYS, "1h")
