@@ -78,12 +78,13 @@ class PairAggregates:
         ]
 
 
-def finish_metrics(df, decimals: int = 4, total_sum: bool = False, empty_sums: str = "zero"):
+def finish_metrics(df, decimals: int | None = 4, total_sum: bool = False, empty_sums: str = "zero"):
     """Turn the partial columns of ``PairAggregates.raw`` into the rounded metric record.
 
     ``cd`` is 1 - SSE/SST (null below two pairs), ``ev`` is 1 - Var(e)/Var(y); for a
     constant actual either is 1.0 when its numerator is 0 and 0.0 otherwise.
     ``empty_sums`` decides the totals of a group without pairs: ``"zero"`` or ``"null"``.
+    ``decimals=None`` leaves the metrics unrounded.
     """
     n = F.col("num_pts")
     var_y = F.col("_var_y")
@@ -91,7 +92,7 @@ def finish_metrics(df, decimals: int = 4, total_sum: bool = False, empty_sums: s
     var_e = F.col("_var_e")
 
     def r(c):
-        return round_half_even(c, decimals)
+        return c if decimals is None else round_half_even(c, decimals)
 
     cd = (
         F.when(n < 2, F.lit(None).cast("double"))

@@ -28,7 +28,7 @@ def valid_pairs(df: DataFrame, y: str, p: str) -> DataFrame:
 
 
 def score_pairs(df: DataFrame, keys: list[str], y: str, p: str, valid: Column | None = None,
-                total_sum: bool = False, empty_sums: str = "zero", decimals: int = 4,
+                total_sum: bool = False, empty_sums: str = "zero", decimals: int | None = 4,
                 exact_medians: bool = True, extra_aggs: list[Column] | None = None) -> DataFrame:
     """One metric record per group of ``keys`` present in ``df``.
 

@@ -90,7 +90,7 @@ def total_error(spark, root):
 
 def approx_medians(spark, root):
     """Median absolute and percentage errors from bounded-memory quantile sketches."""
-    m = score_pairs(log(spark, root), KEYS, "y_true", "y_pred", valid=_role("test"), decimals=12,
+    m = score_pairs(log(spark, root), KEYS, "y_true", "y_pred", valid=_role("test"), decimals=None,
                     exact_medians=False)
     return m.select(*KEYS, "num_pts", "med_ae", "med_ape")
 
