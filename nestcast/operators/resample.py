@@ -115,10 +115,11 @@ def bin_means(df: DataFrame, keys: list[str], ts_col: str, value_col: str, freq:
     fixed widths count from midnight of each series' first day, which costs one extra
     per-series aggregate joined back.
 
-    ``dedup_on`` names id columns whose repeated rows are copies of one reading. Copies
-    share their series and time, hence their bin, so rows are hash-partitioned once by
-    (keys, bin) and both the de-duplication and the mean run on that partitioning: one
-    shuffle of the readings instead of one for the ids and one for the bins.
+    ``dedup_on`` names id columns whose repeated rows are copies of one reading; each is
+    kept once. Both steps are aggregates with map-side partial aggregation: copies
+    collapse inside each input task before the shuffle, and a busy series is reduced to
+    one partial mean per bin, so neither a hot series nor a hot group of copies
+    concentrates in one task.
     """
     f = parse_freq(freq)
     v = nan_to_null(F.col(value_col))
@@ -135,10 +136,7 @@ def bin_means(df: DataFrame, keys: list[str], ts_col: str, value_col: str, freq:
     else:
         src = src.withColumn("_bin", bin_index(F.col("_ts"), f))
     if ids:
-        src = (
-            src.repartition(*keys, "_bin")
-            .groupBy(*group, *ids).agg(F.first("_v").alias("_v"))
-        )
+        src = src.groupBy(*group, *ids).agg(F.first("_v").alias("_v"))
     return src.groupBy(*group).agg(F.avg("_v").alias("_mean"))
 
 

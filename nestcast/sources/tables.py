@@ -95,16 +95,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly counts, one row per (series_id, ts); repeated deliveries of a row count once.
 
-    Rows are hash-partitioned by (series_id, period_end) before the copies are dropped:
-    a copy has the same ts and hence the same week, so that one shuffle serves both the
-    de-duplication and every later per-week window or join, and a week of one series
-    (at most 168 rows) is the largest unit of work, however skewed the series are.
+    The de-duplication is an aggregate with a map-side partial step, so copies collapse
+    inside each input task before anything is shuffled: even a group of copies holding
+    a large share of the table never lands in one task.
     """
-    return (
-        read_table(spark, root, "hourly_counts")
-        .repartition("series_id", "period_end")
-        .dropDuplicates(["series_id", "period_end", "ts"])
-    )
+    return read_table(spark, root, "hourly_counts").dropDuplicates(["series_id", "ts"])
 
 
 def period_forecasts(spark: SparkSession, root: str) -> DataFrame:
