@@ -37,7 +37,7 @@ CALENDAR = {
 }
 
 METHODS = ("none", "linear", "time", "index", "values", "pad", "ffill", "backfill", "bfill",
-           "nearest", "zero", "slinear", "pchip", "akima", "polynomial", "cubic", "spline")
+           "nearest", "zero", "slinear", "quadratic", "pchip", "akima", "polynomial", "cubic", "spline")
 
 
 class Freq(NamedTuple):
@@ -238,14 +238,20 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
     repeat the last mean), ``time``/``index``/``values`` (by elapsed time between bin
     labels), ``pad``/``ffill``, ``backfill``/``bfill``, ``nearest`` (earlier on ties),
     ``zero`` and ``slinear`` (degree 0 and 1 splines, no extrapolation), ``pchip``
-    (extrapolates trailing bins), ``akima``, ``polynomial``/``cubic`` (cubic
-    interpolating spline with not-a-knot ends, ``order`` 3; orders 0 and 1 are ``zero`` and
-    ``slinear``) and ``spline`` (cubic smoothing spline; observed bins keep their means).
+    (extrapolates trailing bins), ``akima``, ``polynomial`` (interpolating spline of
+    degree ``order``: 0 and 1 are ``zero`` and ``slinear``, 3 is ``cubic`` with not-a-knot
+    ends, 2 (``quadratic``) and odd degrees above 3 go through a B-spline collocation
+    per series) and ``spline`` (cubic smoothing spline; observed bins keep their means).
     Leading empty bins stay NULL except under backfill.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}")
+    if method == "quadratic":
+        method, order = "polynomial", 2
     if method == "polynomial":
+        if order == 2 or (order >= 5 and order % 2 == 1):
+            from nestcast.operators.splines import fill_with_interpolating_spline
+            return fill_with_interpolating_spline(binned, keys, order)
         method = {0: "zero", 1: "slinear", 3: "cubic"}.get(order, None) or _unsupported(order)
     f = parse_freq(freq)
     b = _with_bounds(binned, keys)
@@ -331,7 +337,7 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
 
 
 def _unsupported(order: int):
-    raise ValueError(f"polynomial order {order} is not supported; use 0, 1 or 3")
+    raise ValueError(f"polynomial order {order} is not supported; use 0 to 3 or an odd order above")
 
 
 def labelled(grid: DataFrame, keys: list[str], freq: str, label_col: str, value_col: str = "value") -> DataFrame:

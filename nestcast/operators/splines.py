@@ -194,3 +194,120 @@ def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
         return out[[f.name for f in schema.fields]]
 
     return src.groupBy(*keys).applyInPandas(solve, schema)
+
+
+def interpolating_knots(x: np.ndarray, k: int) -> np.ndarray:
+    """Default knots of an interpolating spline of degree ``k`` through the points ``x``.
+
+    Degrees 0 and 1 put knots at the points; degree 2 at the midpoints between them,
+    leaving out the first and last midpoint; odd degrees use not-a-knot ends.
+    """
+    if k == 0:
+        return np.r_[x, x[-1]]
+    if k == 1:
+        return np.r_[x[0], x, x[-1]]
+    if k == 2:
+        mid = (x[1:] + x[:-1]) / 2.0
+        return np.r_[(x[0],) * 3, mid[1:-1], (x[-1],) * 3]
+    if k % 2 == 1:
+        m = (k - 1) // 2
+        return np.r_[(x[0],) * (k + 1), x[m + 1:len(x) - m - 1], (x[-1],) * (k + 1)]
+    raise ValueError(f"interpolating splines of even degree {k} above 2 are not supported")
+
+
+def bspline_basis(t: np.ndarray, k: int, xs: np.ndarray):
+    """Span index and the k+1 non-zero B-spline values at each point (Cox-de Boor)."""
+    n_coef = len(t) - k - 1
+    span = np.clip(np.searchsorted(t, xs, side="right") - 1, k, n_coef - 1)
+    basis = np.zeros((len(xs), k + 1))
+    basis[:, 0] = 1.0
+    left = np.zeros((len(xs), k + 1))
+    right = np.zeros((len(xs), k + 1))
+    for j in range(1, k + 1):
+        left[:, j] = xs - t[span + 1 - j]
+        right[:, j] = t[span + j] - xs
+        saved = np.zeros(len(xs))
+        for r in range(j):
+            temp = basis[:, r] / (right[:, r + 1] + left[:, j - r])
+            basis[:, r] = saved + right[:, r + 1] * temp
+            saved = left[:, j - r] * temp
+        basis[:, j] = saved
+    return span, basis
+
+
+def _banded_solve(rows: np.ndarray, cols: np.ndarray, vals: np.ndarray, n: int, rhs: np.ndarray) -> np.ndarray:
+    """Gaussian elimination without pivoting on a banded system given as triplets.
+
+    Collocation matrices of B-splines are totally positive, so no pivoting is needed.
+    """
+    lower = int(max(0, np.max(rows - cols)))
+    upper = int(max(0, np.max(cols - rows)))
+    width = lower + upper + 1
+    band = np.zeros((n, width + lower))
+    band[rows, cols - rows + lower] = vals
+    b = rhs.astype(float).copy()
+    for i in range(n):
+        piv = band[i, lower]
+        for r in range(i + 1, min(n, i + lower + 1)):
+            f = band[r, i - r + lower] / piv
+            if f != 0.0:
+                band[r, i - r + lower: i - r + lower + upper + lower + 1] -= f * band[i, lower: lower + upper + lower + 1]
+                b[r] -= f * b[i]
+    out = np.zeros(n)
+    for i in range(n - 1, -1, -1):
+        hi = min(n, i + upper + lower + 1)
+        out[i] = (b[i] - band[i, lower + 1: lower + hi - i] @ out[i + 1:hi]) / band[i, lower]
+    return out
+
+
+def interpolating_spline(x: np.ndarray, y: np.ndarray, k: int):
+    """Knots and coefficients of the degree-``k`` spline through (x, y); needs k+1 points."""
+    t = interpolating_knots(x, k)
+    span, basis = bspline_basis(t, k, x)
+    n = len(x)
+    rows = np.repeat(np.arange(n), k + 1)
+    cols = (span[:, None] - k + np.arange(k + 1)[None, :]).ravel()
+    c = _banded_solve(rows, cols, basis.ravel(), n, y)
+    return t, c
+
+
+def spline_values(t: np.ndarray, c: np.ndarray, k: int, xs: np.ndarray) -> np.ndarray:
+    span, basis = bspline_basis(t, k, xs)
+    idx = span[:, None] - k + np.arange(k + 1)[None, :]
+    return np.sum(basis * c[idx], axis=1)
+
+
+def fill_with_interpolating_spline(binned: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Dense grid per series with gaps between the first and last mean filled by the
+    degree-``k`` interpolating spline through the bin means (by bin position).
+
+    Used for the degrees whose pieces do not break at the data points (2, and odd
+    degrees above 3); each series' grid is produced in one Python task, so the series'
+    bin span (not its number of readings) bounds the work. Leading and trailing empty
+    bins, and every gap of a series with k or fewer means, stay NULL.
+    """
+    extra = [c for c in ("_origin",) if c in binned.columns]
+    src = binned.select(*keys, *extra, "_bin", "_mean")
+    key_fields = [f for f in src.schema.fields if f.name in keys or f.name in extra]
+    schema = T.StructType(key_fields + [T.StructField("_bin", T.LongType()),
+                                        T.StructField("_mean", T.DoubleType()),
+                                        T.StructField("value", T.DoubleType())])
+
+    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
+        lo, hi = int(pdf["_bin"].min()), int(pdf["_bin"].max())
+        bins = np.arange(lo, hi + 1)
+        means = pd.Series(pdf["_mean"].to_numpy(dtype=float), index=pdf["_bin"].to_numpy())
+        mean_at = means.reindex(bins).to_numpy()
+        value = mean_at.copy()
+        known = ~np.isnan(mean_at)
+        if known.sum() >= k + 1:
+            x = bins[known].astype(float)
+            t, c = interpolating_spline(x, mean_at[known], k)
+            gaps = (~known) & (bins > x[0]) & (bins < x[-1])
+            value[gaps] = spline_values(t, c, k, bins[gaps].astype(float))
+        out = pd.DataFrame({"_bin": bins, "_mean": mean_at, "value": value})
+        for f in key_fields:
+            out[f.name] = pdf[f.name].iloc[0]
+        return out[[f.name for f in schema.fields]]
+
+    return src.groupBy(*keys, *extra).applyInPandas(fill, schema)

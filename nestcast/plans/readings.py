@@ -95,6 +95,11 @@ def cubic_spline(spark, root):
     return _fill(spark, root, "polynomial", order=3)
 
 
+def quadratic_spline(spark, root):
+    """Hourly gaps filled by the quadratic interpolating spline through the bin means."""
+    return _fill(spark, root, "quadratic")
+
+
 def smoothing_spline(spark, root):
     return _fill(spark, root, "spline", order=3)
 

@@ -203,6 +203,12 @@ def test_cubic_spline_reproduces_cubic(spark):
     assert got[TS(2024, 1, 3)] == pytest.approx(8.0)
 
 
+def test_quadratic_spline_reproduces_square(spark):
+    pts = [(TS(2024, 1, 1) + dt.timedelta(days=x), float(x ** 2)) for x in (0, 1, 3, 4)]
+    got = dict(_fill(spark, pts, "polynomial", "1D", order=2))
+    assert got[TS(2024, 1, 3)] == pytest.approx(4.0)
+
+
 def test_pchip_keeps_monotone_data_monotone(spark):
     pts = [(TS(2024, 1, 1) + dt.timedelta(days=x), v) for x, v in [(0, 0.0), (1, 1.0), (4, 1.5), (6, 9.0), (7, 9.5)]]
     vals = [v for _, v in _fill(spark, pts, "pchip")]
