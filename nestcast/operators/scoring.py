@@ -1,8 +1,8 @@
 """Scoring: accuracy metric records per key from (actual, predicted) pairs.
 
-``regression_metrics`` is one window and one aggregate over the same hash partitioning
-of ``keys``: the window computes the naive one-step differences of the training
-actuals (for MASE), the aggregate folds every metric at once. The exact medians keep
+``regression_metrics`` folds every metric in one aggregate per key and joins the MASE
+scale, computed from the naive one-step differences of the training actuals over time
+blocks, so a key with a very long history is still split across tasks. The exact medians keep
 the distinct error values of a group; pass ``exact_medians=False`` for groups too large
 for one task, which swaps in bounded-memory quantile sketches.
 """
@@ -43,37 +43,39 @@ def score_pairs(df: DataFrame, keys: list[str], y: str, p: str, valid: Column |
     return finish_metrics(out, decimals=decimals, total_sum=total_sum, empty_sums=empty_sums)
 
 
-def mase_window_terms(df: DataFrame, keys: list[str], y: str, order_col: str,
-                      train: Column) -> DataFrame:
-    """Add ``_naive_d``: |y_t - y_(t-1)| between consecutive training rows in time order.
+def naive_step_scale(df: DataFrame, keys: list[str], y: str, order_col: str, train: Column,
+                     block_days: int = 7) -> DataFrame:
+    """Per key: ``_sum_d``, the sum of |y_t - y_(t-1)| over consecutive training rows in
+    time order (steps touching a missing actual are skipped), and ``_n_train``, the
+    number of training rows, missing actuals included.
 
-    NULL when either actual is missing, so such steps drop out of the sum while the
-    rows still count in the denominator. Training rows are made contiguous by ordering
-    on (is_train, time), so one window over the key serves the whole table.
+    Rows are cut into time blocks of ``block_days``: steps inside a block come from a
+    window partitioned by (key, block), steps across block boundaries from a per-block
+    summary (first and last actual) with a window over the blocks of a key. No task
+    ever holds more than one block of one key, however long a key's history is.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col("_is_train"), F.col(order_col))
-    return (
-        df.withColumn("_is_train", F.coalesce(train, F.lit(False)))
-        .withColumn("_prev_train", F.lag("_is_train").over(w))
-        .withColumn("_prev_y", F.lag(nan_to_null(y)).over(w))
-        .withColumn(
-            "_naive_d",
-            F.when(F.col("_is_train") & F.coalesce(F.col("_prev_train"), F.lit(False)),
-                   F.abs(nan_to_null(y) - F.col("_prev_y"))),
-        )
+    blk = F.floor(F.timestamp_diff("DAY", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(order_col))
+                  / F.lit(block_days)).cast("long")
+    t = df.where(F.coalesce(train, F.lit(False))).select(
+        *keys, F.col(order_col).alias("_t"), nan_to_null(y).alias("_y"), blk.alias("_blk"))
+    within = Window.partitionBy(*keys, "_blk").orderBy("_t")
+    steps = t.withColumn("_d", F.abs(F.col("_y") - F.lag("_y").over(within)))
+    per_block = steps.groupBy(*keys, "_blk").agg(
+        F.sum("_d").alias("_sd"), F.count(F.lit(1)).alias("_n"),
+        F.min_by("_y", "_t").alias("_first"), F.max_by("_y", "_t").alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_blk")
+    per_block = per_block.withColumn("_bd", F.abs(F.col("_first") - F.lag("_last").over(across)))
+    return per_block.groupBy(*keys).agg(
+        (F.coalesce(F.sum("_sd"), F.lit(0.0)) + F.coalesce(F.sum("_bd"), F.lit(0.0))).alias("_sum_d"),
+        F.sum("_n").alias("_n_train"),
+        F.count(F.coalesce(F.col("_sd"), F.col("_bd"))).alias("_has_step"),
     )
 
 
-def mase_aggs() -> list[Column]:
-    return [
-        F.sum("_naive_d").alias("_sum_d"),
-        F.count_if(F.col("_is_train")).alias("_n_train"),
-    ]
-
-
 def finish_mase(df: DataFrame, mae_col: str, decimals: int) -> DataFrame:
     """``mase = mae / (sum of naive steps / (training rows - 1))``; NULL when undefined."""
-    scale = F.when(F.col("_n_train") >= 2, safe_divide(F.col("_sum_d"), F.col("_n_train") - 1))
+    scale = F.when((F.col("_n_train") >= 2) & (F.col("_has_step") > 0),
+                   safe_divide(F.col("_sum_d"), F.col("_n_train") - 1))
     mase = F.when((scale > 0) & (F.col("num_pts") > 0), round_half_even(F.col(mae_col) / scale, decimals))
     return df.withColumn("mase", mase)
 
@@ -85,17 +87,14 @@ def regression_metrics(df: DataFrame, keys: list[str], y: str = "y_true", p: str
     """Full metric record per key; ``mase`` is computed when ``train`` marks training rows.
 
     ``test`` selects the scored rows (all rows when omitted). Groups are all key values
-    present in ``df``, scored or not.
+    present in ``df``, scored or not. The metric aggregate and the MASE scale are two
+    per-key results joined on the key; both reduce their input map-side first.
     """
     mase_decimals = decimals if mase_decimals is None else mase_decimals
     pa = PairAggregates(y, p, test, exact_medians=exact_medians)
-    aggs = pa.raw()
-    src = df
-    if train is not None:
-        src = mase_window_terms(df, keys, y, order_col, train)
-        aggs = aggs + mase_aggs()
-    out = src.groupBy(*keys).agg(*aggs)
+    out = df.groupBy(*keys).agg(*pa.raw())
     if train is not None:
+        out = out.join(naive_step_scale(df, keys, y, order_col, train), keys, "left")
         out = out.withColumn("_mae_raw", F.col("_mean_ae"))
         out = finish_mase(out, "_mae_raw", mase_decimals)
     else:
