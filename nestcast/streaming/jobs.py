@@ -111,10 +111,11 @@ def stream_period_shares(spark: SparkSession, folder: str, out: str, checkpoint:
 
 
 def prediction_metric_state(stream: DataFrame) -> DataFrame:
-    """Running metric buffers per (series_id, model) over distinct test pairs."""
-    test = stream.where(F.col("role") == "test").dropDuplicates(["pair_id"])
-    pa = PairAggregates("y_true", "y_pred")
-    return test.groupBy("series_id", "model").agg(*pa.raw())
+    """Running metric buffers per (series_id, model); each pair_id counts once and only
+    test pairs are scored, so every (series_id, model) seen gets a row."""
+    pairs = stream.dropDuplicates(["pair_id"])
+    pa = PairAggregates("y_true", "y_pred", F.col("role") == F.lit("test"))
+    return pairs.groupBy("series_id", "model").agg(*pa.raw())
 
 
 def stream_prediction_metrics(spark: SparkSession, folder: str, out: str, checkpoint: str,
