@@ -17,14 +17,16 @@ from nestcast.streaming import jobs
 
 
 def _source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
-    """Stream source folder and file filter for table ``name`` (a file or a folder)."""
+    """Stream source folder and file filter for table ``name`` (a file or a folder).
+
+    A stream reads a folder; a table stored as a single file is read through its parent
+    folder with a filter on the file name.
+    """
     path = table_path(root, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
-        return path, None
-    return os.path.dirname(path), os.path.basename(path)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path)):
+        return os.path.dirname(path), os.path.basename(path)
+    return path, None
 
 
 def _run(spark, root, job, table, starter, cols) -> DataFrame:
