@@ -5,10 +5,11 @@ Plan shape. Readings are first reduced to one row per (keys, bin) with a partial
 one row per bin: the hot series is absorbed by map-side aggregation, and everything
 afterwards works on bins (bounded by time span / bin width), never on readings.
 
-Bins with a mean are *knots*. One window per series over the knots (ordered by bin)
-gives each knot its neighbours, and each knot then emits the bins up to the next
-knot with a generator, so the dense grid is produced by ``explode`` rather than by
-joining a calendar against the data. Leading bins are emitted by the first knot and
+Bins with a mean are *knots*. Windows over blocks of a series' bins (ordered by bin),
+each block padded with a few knots of its neighbours, give each knot its neighbours;
+each knot then emits the bins up to the next knot with a generator, so the dense grid
+is produced by ``explode`` rather than by joining a calendar against the data, and no
+task holds more than one block of one series. Leading bins are emitted by the first knot and
 trailing bins by the last. A series without any knot emits its grid from its first
 bin. Fill methods differ only in the expression evaluated on each emitted bin.
 """
@@ -140,17 +141,52 @@ def bin_means(df: DataFrame, keys: list[str], ts_col: str, value_col: str, freq:
     return src.groupBy(*group).agg(F.avg("_v").alias("_mean"))
 
 
-def _with_bounds(binned: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys)
-    return (
-        binned.withColumn("_gmin", F.min("_bin").over(w))
-        .withColumn("_gmax", F.max("_bin").over(w))
-        .withColumn("_nk", F.count("_mean").over(w))
+HALO = 4           # knots borrowed from neighbouring blocks, enough for every slope rule
+BLOCK_BINS = 4096  # bins per block of a series' grid
+
+
+def _bounds(binned: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: first and last bin of the grid and the number of bins with a mean."""
+    extra = [c for c in ("_origin",) if c in binned.columns]
+    return binned.groupBy(*keys, *extra).agg(
+        F.min("_bin").alias("_gmin"), F.max("_bin").alias("_gmax"), F.count("_mean").alias("_nk"))
+
+
+def _with_halo(knots: DataFrame, keys: list[str], halo: int = HALO, block: int | None = None) -> DataFrame:
+    """Knots cut into blocks of ``block`` bins, each block also holding, as ``_halo`` rows,
+    the ``halo`` knots before and after it (taken from the nearest non-empty blocks).
+
+    Windows partitioned by (keys, ``_blk``) then see every neighbour a knot's rule needs,
+    while no task holds more than one block of one series, however long the series is.
+    """
+    block = block or BLOCK_BINS
+    fields = ["_bin"] + [c for c in knots.columns if c not in keys and c != "_bin"]
+    k = knots.withColumn("_blk", F.floor(F.col("_bin") / F.lit(block)).cast("long"))
+    asc = Window.partitionBy(*keys, "_blk").orderBy("_bin")
+    desc = Window.partitionBy(*keys, "_blk").orderBy(F.col("_bin").desc())
+    ranked = k.withColumn("_ra", F.row_number().over(asc)).withColumn("_rd", F.row_number().over(desc))
+    row = F.struct(*fields)
+    per_block = ranked.groupBy(*keys, "_blk").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_ra") <= halo, row))).alias("_head"),
+        F.sort_array(F.collect_list(F.when(F.col("_rd") <= halo, row))).alias("_tail"),
+    )
+    blocks = Window.partitionBy(*keys).orderBy("_blk")
+    before = F.flatten(F.collect_list("_tail").over(blocks.rowsBetween(-halo, -1)))
+    after = F.flatten(F.collect_list("_head").over(blocks.rowsBetween(1, halo)))
+    per_block = per_block.select(*keys, "_blk", before.alias("_b"), after.alias("_a"))
+    borrowed = F.concat(F.slice("_b", F.greatest(F.size("_b") - F.lit(halo - 1), F.lit(1)), halo),
+                        F.slice("_a", 1, halo))
+    halo_rows = (
+        per_block.select(*keys, "_blk", F.explode(borrowed).alias("_s"))
+        .select(*keys, "_blk", *[F.col(f"_s.{c}").alias(c) for c in fields])
+        .withColumn("_halo", F.lit(True))
     )
+    return k.withColumn("_halo", F.lit(False)).unionByName(halo_rows)
 
 
 def _knot_neighbours(knots: DataFrame, keys: list[str], depth: int = 1, cols=("_bin", "_x", "_mean")) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy("_bin")
+    """Add ``<c>_p<k>`` and ``<c>_n<k>``: the k-th previous and next knot (k <= depth)."""
+    w = Window.partitionBy(*keys, "_blk").orderBy("_bin")
     out = knots
     for k in range(1, depth + 1):
         for c in cols:
@@ -206,7 +242,8 @@ def _akima_slopes(k: DataFrame, keys: list[str]) -> DataFrame:
     f1 = F.abs(F.col("_dp1") - F.col("_d0"))
     f2 = F.abs(F.col("_dm1") - F.col("_dm2"))
     k = k.withColumn("_f1", f1).withColumn("_f2", f2)
-    k = k.withColumn("_f12max", F.max(F.col("_f1") + F.col("_f2")).over(Window.partitionBy(*keys)))
+    top = k.where(~F.col("_halo")).groupBy(*keys).agg(F.max(F.col("_f1") + F.col("_f2")).alias("_f12max"))
+    k = k.join(top, keys, "left")
     f12 = F.col("_f1") + F.col("_f2")
     t = F.when(f12 > F.lit(1e-9) * F.col("_f12max"),
                (F.col("_f1") * F.col("_dm1") + F.col("_f2") * F.col("_d0")) / f12
@@ -254,24 +291,27 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
             return fill_with_interpolating_spline(binned, keys, order)
         method = {0: "zero", 1: "slinear", 3: "cubic"}.get(order, None) or _unsupported(order)
     f = parse_freq(freq)
-    b = _with_bounds(binned, keys)
     i_col = F.col("_bin")
     x_expr = label_days(i_col, f) if method in ("time", "index", "values") else i_col.cast("double")
-    b = b.withColumn("_x", x_expr)
-    empty_series = b.where((F.col("_nk") == 0) & (F.col("_bin") == F.col("_gmin")))
-    knots = b.where(F.col("_mean").isNotNull())
+    b = binned.withColumn("_x", x_expr)
+    extra = [c for c in ("_origin",) if c in b.columns]
+    bounds = _bounds(b, keys)
+    empty_series = bounds.where(F.col("_nk") == 0)
+    knots = b.where(F.col("_mean").isNotNull()).select(*keys, *extra, "_bin", "_x", "_mean")
+    knots = knots.join(bounds, [*keys, *extra], "inner")
 
     if method in ("cubic", "spline"):
         from nestcast.operators.splines import spline_slopes
         knots = spline_slopes(knots, keys, smooth=(method == "spline"), smoothing=smoothing)
-        knots = _knot_neighbours(knots, keys, 1, cols=("_bin", "_x", "_mean", "_g", "_d"))
+        knots = _knot_neighbours(_with_halo(knots, keys), keys, 1, cols=("_bin", "_x", "_mean", "_g", "_d"))
     elif method in ("pchip", "akima"):
-        knots = _knot_neighbours(knots, keys, 2)
+        knots = _knot_neighbours(_with_halo(knots, keys), keys, 2)
         knots = _pchip_slopes(knots) if method == "pchip" else _akima_slopes(knots, keys)
-        w = Window.partitionBy(*keys).orderBy("_bin")
+        w = Window.partitionBy(*keys, "_blk").orderBy("_bin")
         knots = knots.withColumn("_d_n1", F.lead("_d").over(w)).withColumn("_d_p1", F.lag("_d").over(w))
     else:
-        knots = _knot_neighbours(knots, keys, 1)
+        knots = _knot_neighbours(_with_halo(knots, keys), keys, 1)
+    knots = knots.where(~F.col("_halo"))
 
     start = F.when(F.col("_bin_p1").isNull(), F.col("_gmin")).otherwise(F.col("_bin"))
     end = F.when(F.col("_bin_n1").isNotNull(), F.col("_bin_n1") - 1).otherwise(F.col("_gmax"))
@@ -381,18 +421,22 @@ def downsample_first(df: DataFrame, keys: list[str], ts_col: str, value_col: str
 
 
 def coverage(binned: DataFrame, keys: list[str], freq: str = "1h") -> DataFrame:
-    """Per key: grid size, bins with a mean, the longest run of empty bins, first/last label."""
+    """Per key: grid size, bins with a mean, the longest run of empty bins, first/last label.
+
+    Neighbouring knots come from the blocked windows with a one-knot halo, so a long
+    series is spread over tasks like in ``fill_gaps``.
+    """
     f = parse_freq(freq)
-    b = _with_bounds(binned, keys)
-    w = Window.partitionBy(*keys).orderBy("_bin")
-    knots = b.where(F.col("_mean").isNotNull())
-    knots = knots.withColumn("_next", F.lead("_bin").over(w)).withColumn("_prev", F.lag("_bin").over(w))
+    extra = [c for c in ("_origin",) if c in binned.columns]
+    bounds = _bounds(binned, keys)
+    knots = binned.where(F.col("_mean").isNotNull()).select(*keys, *extra, "_bin")
+    knots = knots.join(bounds, [*keys, *extra], "inner")
+    knots = _knot_neighbours(_with_halo(knots, keys, halo=1), keys, 1, cols=("_bin",)).where(~F.col("_halo"))
     gap = F.greatest(
-        F.coalesce(F.col("_next") - F.col("_bin") - 1, F.col("_gmax") - F.col("_bin")),
-        F.when(F.col("_prev").isNull(), F.col("_bin") - F.col("_gmin")).otherwise(F.lit(0)),
+        F.coalesce(F.col("_bin_n1") - F.col("_bin") - 1, F.col("_gmax") - F.col("_bin")),
+        F.when(F.col("_bin_p1").isNull(), F.col("_bin") - F.col("_gmin")).otherwise(F.lit(0)),
     )
     per_knot = knots.groupBy(*keys).agg(F.count(F.lit(1)).alias("observed"), F.max(gap).alias("longest_gap"))
-    bounds = binned.groupBy(*keys).agg(F.min("_bin").alias("_gmin"), F.max("_bin").alias("_gmax"))
     out = bounds.join(per_knot, keys, "left")
     bins = F.col("_gmax") - F.col("_gmin") + 1
     return out.select(

@@ -46,6 +46,14 @@ def test_metric_laws(spark, pairs):
 @given(st.lists(st.tuples(st.integers(0, 240), st.one_of(st.none(), st.floats(-50, 50))), min_size=1, max_size=25),
        st.sampled_from(["linear", "pad", "backfill", "nearest", "pchip", "akima", "slinear", "none"]))
 def test_observed_bins_keep_their_means(spark, points, method):
+    rs.BLOCK_BINS, saved = 16, rs.BLOCK_BINS
+    try:
+        _check_observed(spark, points, method)
+    finally:
+        rs.BLOCK_BINS = saved
+
+
+def _check_observed(spark, points, method):
     base = dt.datetime(2024, 1, 1)
     df = spark.createDataFrame([(1, base + dt.timedelta(hours=h), v) for h, v in points],
                                "sid long, ts timestamp_ntz, v double")

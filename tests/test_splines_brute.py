@@ -103,9 +103,12 @@ def _spark_fill(spark, hours, vals, method, order=1):
     return {k - base_bin + int(hours[0]): v for k, v in out.items()}
 
 
+@pytest.mark.parametrize("block", [4096, 7])
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("method", ["pchip", "akima", "cubic"])
-def test_cubic_fills_match_reference(spark, seed, method):
+def test_cubic_fills_match_reference(spark, monkeypatch, seed, method, block):
+    # small blocks put most neighbours of a knot in other blocks, exercising the halos
+    monkeypatch.setattr(rs, "BLOCK_BINS", block)
     x, y = _series(seed)
     got = _spark_fill(spark, x, y, "polynomial" if method == "cubic" else method, 3)
     if method == "cubic":
