@@ -161,7 +161,9 @@ def _with_halo(knots: DataFrame, keys: list[str], halo: int = HALO, block: int |
     """
     block = block or BLOCK_BINS
     fields = ["_bin"] + [c for c in knots.columns if c not in keys and c != "_bin"]
-    k = knots.withColumn("_blk", F.floor(F.col("_bin") / F.lit(block)).cast("long"))
+    # One exchange on (keys, block) feeds both the halo summary and the knots themselves,
+    # so the work upstream of it runs once.
+    k = knots.withColumn("_blk", F.floor(F.col("_bin") / F.lit(block)).cast("long")).repartition(*keys, "_blk")
     asc = Window.partitionBy(*keys, "_blk").orderBy("_bin")
     desc = Window.partitionBy(*keys, "_blk").orderBy(F.col("_bin").desc())
     ranked = k.withColumn("_ra", F.row_number().over(asc)).withColumn("_rd", F.row_number().over(desc))
@@ -180,6 +182,7 @@ def _with_halo(knots: DataFrame, keys: list[str], halo: int = HALO, block: int |
         per_block.select(*keys, "_blk", F.explode(borrowed).alias("_s"))
         .select(*keys, "_blk", *[F.col(f"_s.{c}").alias(c) for c in fields])
         .withColumn("_halo", F.lit(True))
+        .repartition(*keys, "_blk")
     )
     return k.withColumn("_halo", F.lit(False)).unionByName(halo_rows)
 
@@ -303,7 +306,9 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
     if method in ("cubic", "spline"):
         from nestcast.operators.splines import spline_slopes
         knots = spline_slopes(knots, keys, smooth=(method == "spline"), smoothing=smoothing)
-        knots = _knot_neighbours(_with_halo(knots, keys), keys, 1, cols=("_bin", "_x", "_mean", "_g", "_d"))
+        for c in ("_d", "_d_p1", "_d_n1"):
+            knots = knots.withColumn(c, nan_to_null(c))
+        knots = knots.withColumn("_halo", F.lit(False))
     elif method in ("pchip", "akima"):
         knots = _knot_neighbours(_with_halo(knots, keys), keys, 2)
         knots = _pchip_slopes(knots) if method == "pchip" else _akima_slopes(knots, keys)

@@ -161,20 +161,25 @@ SLOPE_FIELDS = [T.StructField("_bin", T.LongType()), T.StructField("_x", T.Doubl
                 T.StructField("_mean", T.DoubleType()), T.StructField("_g", T.DoubleType()),
                 T.StructField("_d", T.DoubleType()), T.StructField("_gmin", T.LongType()),
                 T.StructField("_gmax", T.LongType()), T.StructField("_nk", T.LongType())]
+NEIGHBOUR_COLUMNS = ["_bin", "_x", "_mean", "_g", "_d"]
 
 
 def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
                   smoothing: float | None = None, min_knots: int = 4) -> DataFrame:
-    """Per series: fitted knot values ``_g`` and slopes ``_d`` of the cubic spline.
+    """Per series: fitted knot values ``_g`` and slopes ``_d`` of the cubic spline, and for
+    every knot the same fields of the previous (``<c>_p1``) and next (``<c>_n1``) knot.
 
-    Series with fewer than ``min_knots`` knots get NULL slopes, which leaves their
-    gaps empty.
+    The solve sees the whole series, so it hands out the neighbours too and no window is
+    needed afterwards. Series with fewer than ``min_knots`` knots get NULL slopes, which
+    leaves their gaps empty.
     """
     extra = [c for c in ("_origin",) if c in knots.columns]
     cols = [*keys, *extra, "_bin", "_x", "_mean", "_gmin", "_gmax", "_nk"]
     src = knots.select(*cols)
     key_fields = [f for f in src.schema.fields if f.name in keys or f.name in extra]
-    schema = T.StructType(key_fields + SLOPE_FIELDS)
+    by_name = {f.name: f.dataType for f in SLOPE_FIELDS}
+    neighbour_fields = [T.StructField(f"{c}_{side}", by_name[c]) for side in ("p1", "n1") for c in NEIGHBOUR_COLUMNS]
+    schema = T.StructType(key_fields + SLOPE_FIELDS + neighbour_fields)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_x").reset_index(drop=True)
@@ -191,6 +196,10 @@ def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
         out = pdf[[f.name for f in key_fields] + ["_bin", "_x", "_mean", "_gmin", "_gmax", "_nk"]].copy()
         out["_g"] = g
         out["_d"] = d
+        for c in NEIGHBOUR_COLUMNS:
+            col = out[c].astype("Int64") if c == "_bin" else out[c]
+            out[f"{c}_p1"] = col.shift(1)
+            out[f"{c}_n1"] = col.shift(-1)
         return out[[f.name for f in schema.fields]]
 
     return src.groupBy(*keys).applyInPandas(solve, schema)
