@@ -82,6 +82,21 @@ def attach_period_forecast(rows: DataFrame, forecast: DataFrame, keys: list[str]
     return rows.join(f, [*keys, c.period], "left")
 
 
+def holdout_rows(rows: DataFrame) -> DataFrame:
+    """The scored rows of the held-out periods (``is_test``), with no count threshold."""
+    return rows.where(F.col("is_test"))
+
+
+def true_count_threshold(rows: DataFrame, count_col: str, thr: float) -> DataFrame:
+    """Keep rows whose actual count reaches ``thr``; ``thr = 0`` keeps every row.
+
+    NULL counts never reach a positive threshold, so they leave with it.
+    """
+    if thr < 0:
+        raise ValueError("true_count_thr must be 0 or more")
+    return rows if thr == 0 else rows.where(F.col(count_col) >= F.lit(thr))
+
+
 def predict(rows: DataFrame, c: Columns, target_col: str = "target") -> DataFrame:
     """``<count>_pred = target / 100 * pd_events_pred``, unrounded; NULL if either is NULL."""
     return rows.withColumn(
@@ -143,7 +158,7 @@ def nested_forecast(hourly: DataFrame, forecast: DataFrame, keys: list[str], *,
     if not score:
         return NestedForecast(predict(scored, c), None, None)
 
-    to_score = scored if nothing_held_out else scored.where(F.col("is_test"))
+    to_score = scored if nothing_held_out else holdout_rows(scored)
     to_score = predict(_pick_target(to_score, list(percentile) if multi_p else None), c)
     group = [*keys, *scenario, *(["percentile"] if multi_p else [])]
     valid = None

@@ -14,18 +14,24 @@ from nestcast.functions.metrics import harmonic_mean3
 from nestcast.functions.numeric import round_half_even
 from nestcast.operators.forecast import (
     BACKTEST_COLUMNS,
+    Columns,
+    attach_period_forecast,
+    attach_profile,
     nested_forecast,
     nested_forecast_future,
+    true_count_threshold,
 )
 from nestcast.operators.profiles import fit_profile
 from nestcast.operators.scoring import score_pairs
 from nestcast.operators.shares import share_of_period
+from nestcast.operators.split import period_split
 from nestcast.session import job_folder
 from nestcast.sources import tables
 from nestcast.sources.sinks import upsert, write_replace
 
 KEYS = ["series_id"]
 SWEEP_PERCENTILES = [10, 20, 30, 40, 50, 60, 70, 80, 90]
+THRESHOLD = 5
 FUTURE_COLUMNS = ["series_id", "ts", "date", "period_end", "dow", "hour", "target", "pd_events_pred", "n_pred"]
 SWEEP_COLUMNS = ["series_id", "percentile", "CD", "MeanAE", "MeanAPE", "WAPE", "RMSE", "test_prc_err"]
 
@@ -71,6 +77,38 @@ def backtest_rows(spark: SparkSession, root: str) -> DataFrame:
     return backtest(spark, root).rows.select(*_row_columns())
 
 
+def holdout(spark: SparkSession, root: str) -> DataFrame:
+    """The held-out hourly rows of the default backtest with their predictions, unthresholded."""
+    return backtest(spark, root).test_rows.select(*_row_columns())
+
+
+def holdout_above_threshold(spark: SparkSession, root: str, thr: float = THRESHOLD) -> DataFrame:
+    """The held-out rows the thresholded backtest scores: actual count at least ``thr``."""
+    rows = backtest(spark, root, true_count_thr=thr).test_rows
+    return true_count_threshold(rows, "n", thr).select(*_row_columns())
+
+
+def profiled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every hourly row with the median share of its (weekday, hour) cell over training weeks.
+
+    The profile is fitted on the training weeks of the default split (one held-out week
+    shared with training); a cell that training never saw gives a NULL ``target``.
+    """
+    hourly, _ = _inputs(spark, root)
+    split = period_split(hourly, KEYS, "period_end", 1, True)
+    rows = hourly.join(split, [*KEYS, "period_end"], "inner")
+    profile = fit_profile(rows.where(F.col("is_train")), KEYS, "n_prc_pd", "dow", "hour", "percentile", 50)
+    return attach_profile(rows, profile, KEYS, Columns()).select(
+        "series_id", "ts", "period_end", "dow", "hour", "n", "n_prc_pd", "is_train", "target")
+
+
+def rows_with_period_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every hourly row with its week's recorded total and forecast; NULL where the week has none."""
+    rows = tables.hourly_counts(spark, root).select("series_id", "ts", "period_end", "n")
+    out = attach_period_forecast(rows, tables.period_forecasts(spark, root), KEYS, Columns())
+    return out.select("series_id", "ts", "period_end", "n", "pd_events_true", "pd_events_pred")
+
+
 def backtest_no_overlap(spark: SparkSession, root: str) -> DataFrame:
     return backtest_metrics(spark, root, overlap=False)
 
@@ -80,7 +118,7 @@ def backtest_holidays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backtest_threshold(spark: SparkSession, root: str) -> DataFrame:
-    return backtest_metrics(spark, root, true_count_thr=5)
+    return backtest_metrics(spark, root, true_count_thr=THRESHOLD)
 
 
 def backtest_mean(spark: SparkSession, root: str) -> DataFrame:

@@ -56,6 +56,7 @@ def resample_mean(spark, root):
 
 
 def interpolated(spark, root):
+    """Hourly bin means with gaps filled by straight lines between observed bins."""
     return _fill(spark, root, "linear")
 
 

@@ -8,7 +8,12 @@ from pyspark.sql import types as T
 
 from nestcast.functions.dates import iso_weekday, month_end, month_start, parse_iso_date, week_end, week_start
 from nestcast.operators import resample as rs
-from nestcast.operators.forecast import nested_forecast, nested_forecast_future
+from nestcast.operators.forecast import (
+    holdout_rows,
+    nested_forecast,
+    nested_forecast_future,
+    true_count_threshold,
+)
 from nestcast.operators.scoring import regression_metrics, score_pairs
 from nestcast.operators.shares import share_of_period
 from nestcast.sources.calendar import holiday_calendar_for_years
@@ -247,3 +252,18 @@ def test_schema_of_shares(spark):
     assert {r.n_sum_pd for r in out} == {3}
     assert sorted((r.n_prc_pd is None) for r in out) == [False, True]
     assert isinstance(share_of_period(df, ["k"], "p", ["n"]).schema["n_sum_pd"].dataType, T.LongType)
+
+
+# ---------------------------------------------------------------- row filters
+
+
+def test_holdout_and_threshold_filters(spark):
+    df = spark.createDataFrame(
+        [(1, True, 7), (2, True, 4), (3, True, None), (4, False, 9), (5, True, 5)],
+        "id int, is_test boolean, n long",
+    )
+    assert sorted(r.id for r in holdout_rows(df).collect()) == [1, 2, 3, 5]
+    assert sorted(r.id for r in true_count_threshold(holdout_rows(df), "n", 5).collect()) == [1, 5]
+    assert true_count_threshold(df, "n", 0).count() == 5
+    with pytest.raises(ValueError):
+        true_count_threshold(df, "n", -1)
