@@ -117,6 +117,11 @@ def backtest_holidays(spark: SparkSession, root: str) -> DataFrame:
     return backtest_metrics(spark, root, add_holidays=True)
 
 
+def backtest_holiday_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Holidays form day class 8 in the profile and scored holiday hours use that class too."""
+    return backtest_metrics(spark, root, add_holidays=True, apply_holiday_profile=True)
+
+
 def backtest_threshold(spark: SparkSession, root: str) -> DataFrame:
     return backtest_metrics(spark, root, true_count_thr=THRESHOLD)
 
