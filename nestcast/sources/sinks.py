@@ -14,8 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without this every task writes one file per partition value it holds (tasks x
+    weeks files). The ``rebalance`` hint shuffles rows by the partition columns, and
+    adaptive execution splits a value holding too much data into advisory-size pieces
+    and merges small ones, so a busy week still spreads over many tasks and the number
+    of files follows the data size.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_replace(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the whole table at ``path``, replacing any earlier version."""
+    if partition_by:
+        df = rebalanced(df, partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -50,7 +64,7 @@ def upsert(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     )
     merged = kept.unionByName(df).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        rebalanced(merged, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
