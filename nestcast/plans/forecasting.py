@@ -25,7 +25,7 @@ from nestcast.operators.profiles import fit_profile
 from nestcast.operators.scoring import score_pairs
 from nestcast.operators.shares import share_of_period
 from nestcast.operators.split import period_split
-from nestcast.session import job_folder
+from nestcast.session import cut_lineage, job_folder
 from nestcast.sources import tables
 from nestcast.sources.sinks import upsert, write_replace
 
@@ -37,12 +37,18 @@ SWEEP_COLUMNS = ["series_id", "percentile", "CD", "MeanAE", "MeanAPE", "WAPE", "
 
 
 def _inputs(spark: SparkSession, root: str):
+    """Normalised hourly rows, computed once per job, and the weekly forecasts.
+
+    The split, the profile fit and the scored rows all start from the hourly rows;
+    computing them once keeps the hourly table to one read and one de-duplicating
+    shuffle per job instead of one per branch.
+    """
     hourly = share_of_period(tables.hourly_counts(spark, root), KEYS, "period_end", ["n"], ts_col="ts")
-    return hourly, tables.period_forecasts(spark, root)
+    return cut_lineage(spark, hourly), tables.period_forecasts(spark, root)
 
 
-def backtest(spark: SparkSession, root: str, **options):
-    hourly, forecast = _inputs(spark, root)
+def backtest(spark: SparkSession, root: str, inputs=None, **options):
+    hourly, forecast = inputs or _inputs(spark, root)
     opts = {"num_test_pds": 1, "overlap": True, "estimator": "percentile", "percentile": 50}
     opts.update(options)
     return nested_forecast(hourly, forecast, KEYS, **opts)
@@ -175,9 +181,10 @@ def nested_forecast_future_full_job(spark: SparkSession, root: str) -> DataFrame
                                future_predictions(spark, root, full_horizon=True), FUTURE_COLUMNS)
 
 
-def percentile_sweep(spark: SparkSession, root: str, percentiles=tuple(SWEEP_PERCENTILES)) -> DataFrame:
+def percentile_sweep(spark: SparkSession, root: str, percentiles=tuple(SWEEP_PERCENTILES),
+                     inputs=None) -> DataFrame:
     """One backtest per candidate share percentile, all in one plan."""
-    m = backtest(spark, root, percentile=list(percentiles)).metrics
+    m = backtest(spark, root, inputs, percentile=list(percentiles)).metrics
     return m.select(
         "series_id", F.col("percentile").cast("int"),
         F.col("cd").alias("CD"), F.col("mean_ae").alias("MeanAE"), F.col("mean_ape").alias("MeanAPE"),
@@ -192,20 +199,20 @@ def percentile_sweep_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*SWEEP_COLUMNS)
 
 
-def sweep_composite(spark: SparkSession, root: str) -> DataFrame:
+def sweep_composite(spark: SparkSession, root: str, inputs=None) -> DataFrame:
     """Sweep rows plus ``geomean_err``: the harmonic mean of MeanAE, MeanAPE and RMSE.
 
     The name is historical; the value is a harmonic mean, 0 when any input is 0.
     """
-    s = percentile_sweep(spark, root)
+    s = percentile_sweep(spark, root, inputs=inputs)
     return s.withColumn("geomean_err", harmonic_mean3(round_half_even("MeanAE", 4),
                                                       round_half_even("MeanAPE", 4),
                                                       round_half_even("RMSE", 4)))
 
 
-def best_percentile(spark: SparkSession, root: str) -> DataFrame:
+def best_percentile(spark: SparkSession, root: str, inputs=None) -> DataFrame:
     """Per series, the candidate with the smallest composite error (lower percentile on ties)."""
-    s = sweep_composite(spark, root).where(F.col("geomean_err").isNotNull())
+    s = sweep_composite(spark, root, inputs).where(F.col("geomean_err").isNotNull())
     best = s.groupBy("series_id").agg(
         F.min(F.struct("geomean_err", "percentile", "RMSE", "MeanAE")).alias("_b"))
     return best.select("series_id", F.col("_b.percentile").alias("percentile"),
@@ -219,10 +226,11 @@ def tuned_future(spark: SparkSession, root: str) -> DataFrame:
     One profile aggregate yields every candidate percentile as an array; each series
     then takes the element of its tuned percentile, so no per-series refit is needed.
     """
-    hourly, forecast = _inputs(spark, root)
+    inputs = _inputs(spark, root)
+    hourly, forecast = inputs
     cands = SWEEP_PERCENTILES
     all_p = fit_profile(hourly, KEYS, "n_prc_pd", "dow", "hour", "percentile", list(cands))
-    best = best_percentile(spark, root).select("series_id", "percentile")
+    best = best_percentile(spark, root, inputs).select("series_id", "percentile")
     profile = all_p.join(best, KEYS, "left").withColumn(
         "percentile", F.coalesce(F.col("percentile"), F.lit(50)).cast("int"))
     idx = F.array_position(F.array(*[F.lit(p) for p in cands]), F.col("percentile"))

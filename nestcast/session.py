@@ -11,7 +11,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,3 +69,16 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "nestcast", job, digest)
+
+
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return it read from there.
+
+    Used where several branches of one plan start from the same expensive rows: each
+    branch prunes different columns, so Spark cannot reuse one shuffle for all of them
+    and would recompute the rows once per branch. A reliable checkpoint is written to
+    shared storage, so losing an executor afterwards costs a re-read, not a recompute;
+    the rows keep their partitioning, so joins on the same keys need no new shuffle.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
