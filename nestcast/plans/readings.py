@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nestcast.functions.dates import hour_of, iso_weekday
 from nestcast.functions.numeric import round_half_even
 from nestcast.operators import resample as rs
-from nestcast.session import job_folder
+from nestcast.session import cut_lineage, job_folder
 from nestcast.sources import tables
 from nestcast.sources.sinks import bucket_of, write_replace
 
@@ -40,9 +40,14 @@ def reading_calendar_parts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def binned(spark: SparkSession, root: str, freq: str = "1h") -> DataFrame:
-    """Bin means of the raw readings; redelivered copies are dropped inside the bins."""
+    """Bin means of the raw readings; redelivered copies are dropped inside the bins.
+
+    The bins are computed once per job: the grid bounds, the knots and their
+    neighbours all start from them, and each would otherwise scan and shuffle the raw
+    readings again. The bin table is far smaller than the readings it summarises.
+    """
     raw = tables.read_table(spark, root, "raw_readings")
-    return rs.bin_means(raw, KEYS, "ts", "value", freq, dedup_on=["reading_id"])
+    return cut_lineage(spark, rs.bin_means(raw, KEYS, "ts", "value", freq, dedup_on=["reading_id"]))
 
 
 def _fill(spark: SparkSession, root: str, method: str, freq: str = "1h", order: int = 1,
