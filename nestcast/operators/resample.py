@@ -143,6 +143,11 @@ def bin_means(df: DataFrame, keys: list[str], ts_col: str, value_col: str, freq:
 
 HALO = 4           # knots borrowed from neighbouring blocks, enough for every slope rule
 BLOCK_BINS = 4096  # bins per block of a series' grid
+# Knots borrowed on each side by a block of the interpolating cubic spline. Its curvature
+# equations are diagonally dominant with ratio at most 1/2, so the choice of end condition
+# at a borrowed edge changes a block's own knots by at most 2**-64 of the curvature scale:
+# the block-wise solve equals the whole-series solve to double precision.
+SPLINE_HALO = 64
 
 
 def _bounds(binned: DataFrame, keys: list[str]) -> DataFrame:
@@ -305,10 +310,14 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
 
     if method in ("cubic", "spline"):
         from nestcast.operators.splines import spline_slopes
-        knots = spline_slopes(knots, keys, smooth=(method == "spline"), smoothing=smoothing)
+        if method == "cubic":
+            # Local enough to solve block by block: no task holds a whole series.
+            knots = spline_slopes(_with_halo(knots, keys, halo=SPLINE_HALO), keys)
+        else:
+            # The smoothing weight is chosen over the whole series, so it is solved per series.
+            knots = spline_slopes(knots, keys, smooth=True, smoothing=smoothing).withColumn("_halo", F.lit(False))
         for c in ("_d", "_d_p1", "_d_n1"):
             knots = knots.withColumn(c, nan_to_null(c))
-        knots = knots.withColumn("_halo", F.lit(False))
     elif method in ("pchip", "akima"):
         knots = _knot_neighbours(_with_halo(knots, keys), keys, 2)
         knots = _pchip_slopes(knots) if method == "pchip" else _akima_slopes(knots, keys)

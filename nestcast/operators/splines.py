@@ -1,9 +1,11 @@
-"""Knot slopes of cubic splines, solved per series with NumPy inside ``applyInPandas``.
+"""Knot slopes of cubic splines, solved with NumPy inside ``applyInPandas``.
 
 Only the knots (bins with a mean) of one series travel to a Python worker, and only
 one slope per knot comes back; the dense grid is evaluated in Spark from those slopes
-(cubic Hermite pieces reproduce the spline exactly). The work per series is a banded
-linear solve, linear in the number of knots.
+(cubic Hermite pieces reproduce the spline exactly). The work per group is a banded
+linear solve, linear in the number of knots. The interpolating cubic is solved per block
+of a series with borrowed knots on each side, so a long series is spread over tasks;
+the smoothing spline, whose weight depends on the whole series, is solved per series.
 
 - ``cubic``: interpolating cubic spline with not-a-knot ends (de Boor 1978).
 - ``spline``: cubic smoothing spline (Reinsch 1967) whose residual sum of squares is
@@ -169,11 +171,16 @@ def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
     """Per series: fitted knot values ``_g`` and slopes ``_d`` of the cubic spline, and for
     every knot the same fields of the previous (``<c>_p1``) and next (``<c>_n1``) knot.
 
-    The solve sees the whole series, so it hands out the neighbours too and no window is
-    needed afterwards. Series with fewer than ``min_knots`` knots get NULL slopes, which
-    leaves their gaps empty.
+    The solve sees its whole group, so it hands out the neighbours too and no window is
+    needed afterwards. A group is one series, or, when the knots carry ``_blk`` and
+    ``_halo`` (blocks with borrowed knots on each side), one block of a series; the
+    interpolating spline is then solved per block, its borrowed edges standing in for the
+    series' far knots. Series with fewer than ``min_knots`` knots (``_nk``) get NULL
+    slopes, which leaves their gaps empty.
     """
-    extra = [c for c in ("_origin",) if c in knots.columns]
+    if smooth and "_blk" in knots.columns:
+        raise ValueError("the smoothing spline is fitted per series, not per block")
+    extra = [c for c in ("_origin", "_blk", "_halo") if c in knots.columns]
     cols = [*keys, *extra, "_bin", "_x", "_mean", "_gmin", "_gmax", "_nk"]
     src = knots.select(*cols)
     key_fields = [f for f in src.schema.fields if f.name in keys or f.name in extra]
@@ -187,7 +194,7 @@ def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
         y = pdf["_mean"].to_numpy(dtype=float)
         g = y.copy()
         d = np.full(len(x), np.nan)
-        if len(x) >= min_knots:
+        if len(x) >= min_knots and int(pdf["_nk"].iloc[0]) >= min_knots:
             if smooth:
                 g, m = smoothing_spline(x, y, smoothing)
             else:
@@ -202,7 +209,8 @@ def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
             out[f"{c}_n1"] = col.shift(-1)
         return out[[f.name for f in schema.fields]]
 
-    return src.groupBy(*keys).applyInPandas(solve, schema)
+    group = [*keys, *(["_blk"] if "_blk" in extra else [])]
+    return src.groupBy(*group).applyInPandas(solve, schema)
 
 
 def interpolating_knots(x: np.ndarray, k: int) -> np.ndarray:

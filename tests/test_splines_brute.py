@@ -146,3 +146,16 @@ def test_smoothing_spline_meets_its_budget():
     g, m = smoothing_spline(x, y)
     assert ((y - g) ** 2).sum() == pytest.approx(len(x), rel=1e-3)
     assert m[0] == 0 and m[-1] == 0
+
+
+def test_cubic_spline_solved_in_blocks_matches_whole_series(spark, monkeypatch):
+    # a long series cut into many blocks whose borrowed edges are far shorter than it,
+    # so each block's solve starts from an artificial end condition
+    monkeypatch.setattr(rs, "BLOCK_BINS", 16)
+    monkeypatch.setattr(rs, "SPLINE_HALO", 24)
+    x, y = _series(7, n=240, span=900)
+    got = _spark_fill(spark, x, y, "polynomial", 3)
+    ms = _not_a_knot_dense(x, y)
+    for b in range(int(x[0]), int(x[-1]) + 1):
+        want = y[list(x).index(b)] if b in x else _spline_value(b, x, y, ms)
+        assert got[b] == pytest.approx(want, rel=1e-7, abs=1e-7), b
