@@ -93,6 +93,15 @@ def pchip(spark, root):
     return _fill(spark, root, "pchip")
 
 
+def pchip_quarter_hourly(spark, root):
+    """15-minute bin means with gaps filled by PCHIP.
+
+    A quarter hour divides a day, so the bins line up with every midnight, including
+    each series' first one. The grid is four times the hourly one; the plan is the same.
+    """
+    return _fill(spark, root, "pchip", freq="15min")
+
+
 def akima(spark, root):
     return _fill(spark, root, "akima")
 

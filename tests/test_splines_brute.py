@@ -159,3 +159,32 @@ def test_cubic_spline_solved_in_blocks_matches_whole_series(spark, monkeypatch):
     for b in range(int(x[0]), int(x[-1]) + 1):
         want = y[list(x).index(b)] if b in x else _spline_value(b, x, y, ms)
         assert got[b] == pytest.approx(want, rel=1e-7, abs=1e-7), b
+
+
+def test_pchip_on_quarter_hour_bins(spark):
+    # readings at odd minutes: two share a bin (their mean is the knot), one is NaN,
+    # one is a redelivered copy of an earlier reading id
+    rows = [
+        (1, 1, BASE + dt.timedelta(minutes=3), 2.0),
+        (2, 1, BASE + dt.timedelta(minutes=11), 4.0),
+        (3, 1, BASE + dt.timedelta(minutes=50), 5.0),
+        (4, 1, BASE + dt.timedelta(minutes=95), float("nan")),
+        (5, 1, BASE + dt.timedelta(minutes=121), 1.0),
+        (5, 1, BASE + dt.timedelta(minutes=121), 1.0),
+        (6, 1, BASE + dt.timedelta(minutes=200), 6.5),
+    ]
+    df = spark.createDataFrame(rows, "rid long, sid long, ts timestamp_ntz, v double")
+    binned = rs.bin_means(df, ["sid"], "ts", "v", "15min", dedup_on=["rid"])
+    g = rs.labelled(rs.fill_gaps(binned, ["sid"], "15min", "pchip"), ["sid"], "15min", "ts", "v")
+    got = {int((r.ts - BASE).total_seconds() // 900): r.v for r in g.collect()}
+    x = np.array([0.0, 3.0, 8.0, 13.0])
+    y = np.array([3.0, 5.0, 1.0, 6.5])
+    d = _pchip_slopes(x, y)
+    assert sorted(got) == list(range(14))
+    for b in range(14):
+        if b in x:
+            want = y[list(x).index(b)]
+        else:
+            i = np.searchsorted(x, b) - 1
+            want = _hermite(b, x[i], y[i], d[i], x[i + 1], y[i + 1], d[i + 1])
+        assert got[b] == pytest.approx(want, rel=1e-9, abs=1e-9), b
