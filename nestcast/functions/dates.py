@@ -82,6 +82,24 @@ def month_end(d: str | Column) -> Column:
     return F.last_day(col(d))
 
 
+PERIOD_UNITS = ("day", "week", "month_start", "month_end")
+
+
+def period_label(d: str | Column, unit: str = "week") -> Column:
+    """The label of the period holding a date: the date itself (``day``), the week's
+    Sunday (``week``), or the first or last day of the month (``month_start``,
+    ``month_end``), matching how a period forecast dates its rows."""
+    if unit == "day":
+        return col(d)
+    if unit == "week":
+        return week_end(d)
+    if unit == "month_start":
+        return month_start(d)
+    if unit == "month_end":
+        return month_end(d)
+    raise ValueError(f"unknown period unit {unit!r}; use one of {PERIOD_UNITS}")
+
+
 def hour_of(ts: str | Column) -> Column:
     return F.hour(col(ts)).cast("int")
 

@@ -191,12 +191,15 @@ def nested_forecast_future(hourly: DataFrame, forecast: DataFrame, keys: list[st
                            cols: Columns = Columns(), num_test_pds: int = 0, overlap: bool = True,
                            estimator: str = "percentile", percentile: float | list[float] = 50,
                            add_holidays: bool = False, full_horizon: bool = False,
-                           approx: bool = False, profile: DataFrame | None = None) -> DataFrame:
+                           approx: bool = False, profile: DataFrame | None = None,
+                           period_unit: str = "week") -> DataFrame:
     """Predict every future hour of each series from its profile and period forecast.
 
     The grid comes from ``future_hourly_calendar``. A holdout, if requested, still
     keeps its periods out of the fit. ``profile`` lets a caller pass targets fitted
-    elsewhere (for example one tuned percentile per series).
+    elsewhere (for example one tuned percentile per series). ``period_unit`` says how
+    the forecast's ``ds`` labels a period (``week``: its Sunday; ``day``;
+    ``month_start``; ``month_end``); the history's period column must use the same.
     """
     c = cols
     if profile is None:
@@ -210,7 +213,7 @@ def nested_forecast_future(hourly: DataFrame, forecast: DataFrame, keys: list[st
         profile = fit_profile(train, keys, f"{c.count}_prc_pd", c.dow, c.hour, estimator, percentile,
                               approx=approx)
     grid = future_hourly_calendar(hourly, forecast, keys, ts_col=c.ts, date_col=c.date,
-                                  full_horizon=full_horizon)
+                                  full_horizon=full_horizon, period=period_unit)
     grid = grid.withColumnRenamed("period_end", c.period) if c.period != "period_end" else grid
     grid = attach_profile(grid, profile, keys, c)
     grid = attach_period_forecast(grid, forecast, keys, c, keep_actual=False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestcast.functions.dates import with_calendar_parts
+from nestcast.functions.dates import PERIOD_UNITS, period_label, with_calendar_parts
 from nestcast.functions.holidays import is_us_federal_holiday
 from nestcast.functions.numeric import explode_int_range
 
@@ -42,9 +42,13 @@ def _holidays_between(years: DataFrame) -> DataFrame:
 
 def future_hourly_calendar(hourly: DataFrame, forecast: DataFrame, keys: list[str],
                            ts_col: str = "ts", date_col: str = "date", ds_col: str = "ds",
-                           full_horizon: bool = False) -> DataFrame:
+                           full_horizon: bool = False, period: str = "week") -> DataFrame:
     """Every future hour per series, with ``date``, ``hour``, ``dow`` and ``period_end``.
 
+    ``period_end`` labels the period forecast each hour belongs to: the week's Sunday by
+    default, or the day, or the first or last day of the month (``period``, see
+    ``period_label``), so daily and monthly forecasts can be spread over hours too.
+
     By default the grid runs from 00:00 of the series' last observed date to 00:00 of
     its last forecast ``ds``, both inclusive, so the last observed day is repeated and
     the last forecast day stops at midnight. ``full_horizon=True`` runs instead from
@@ -54,6 +58,8 @@ def future_hourly_calendar(hourly: DataFrame, forecast: DataFrame, keys: list[st
     Both inputs are reduced to one row per series before the join, so the join is of
     two small per-series tables and the hourly table is never shuffled whole.
     """
+    if period not in PERIOD_UNITS:
+        raise ValueError(f"unknown period unit {period!r}; use one of {PERIOD_UNITS}")
     last_seen = hourly.groupBy(*keys).agg(
         F.max(F.col(ts_col)).alias("_last_ts"), F.max(F.col(date_col)).alias("_last_date")
     )
@@ -71,6 +77,6 @@ def future_hourly_calendar(hourly: DataFrame, forecast: DataFrame, keys: list[st
     ).withColumn("_zero", F.lit(0).cast("long"))
     grid = explode_int_range(bounds, "_zero", "_n", "_k")
     grid = grid.withColumn(ts_col, F.timestamp_add("HOUR", F.col("_k"), F.col("_start")))
-    grid = with_calendar_parts(grid, ts_col, date="date", hour="hour", dow="dow",
-                               period_end="period_end")
+    grid = with_calendar_parts(grid, ts_col, date="date", hour="hour", dow="dow")
+    grid = grid.withColumn("period_end", period_label("date", period))
     return grid.select(*keys, ts_col, "date", "hour", "dow", "period_end")

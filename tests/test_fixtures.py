@@ -16,7 +16,7 @@ from nestcast.operators.forecast import (
 )
 from nestcast.operators.scoring import regression_metrics, score_pairs
 from nestcast.operators.shares import share_of_period
-from nestcast.sources.calendar import holiday_calendar_for_years
+from nestcast.sources.calendar import future_hourly_calendar, holiday_calendar_for_years
 
 D = dt.date
 TS = dt.datetime
@@ -145,6 +145,36 @@ def test_full_horizon_starts_after_last_hour(nested_inputs):
     assert len(rows) == len({r.ts for r in rows})
 
 
+def test_future_with_daily_periods(spark):
+    # periods are days: each hour takes its own day's forecast, not its week's
+    hist = [(1, TS(2024, 2, 28, 9), D(2024, 2, 28), D(2024, 2, 28), 3, 9, 30),
+            (1, TS(2024, 2, 28, 10), D(2024, 2, 28), D(2024, 2, 28), 3, 10, 70),
+            (1, TS(2024, 3, 5, 9), D(2024, 3, 5), D(2024, 3, 5), 2, 9, 20),
+            (1, TS(2024, 3, 5, 10), D(2024, 3, 5), D(2024, 3, 5), 2, 10, 80)]
+    hourly = share_of_period(spark.createDataFrame(hist, HOURLY_SCHEMA), ["series_id"], "period_end", ["n"])
+    fc = spark.createDataFrame([(1, D(2024, 2, 28), 100.0, 100.0), (1, D(2024, 3, 5), 100.0, 100.0),
+                                (1, D(2024, 3, 6), None, 200.0)], "series_id long, ds date, y double, yhat double")
+    rows = nested_forecast_future(hourly, fc, ["series_id"], full_horizon=True, period_unit="day").collect()
+    assert len(rows) == 37
+    assert all(r.period_end == r.ts.date() for r in rows)
+    preds = sorted((r.ts, round(r.n_pred, 6)) for r in rows if r.n_pred is not None)
+    assert preds == [(TS(2024, 3, 6, 9), 60.0), (TS(2024, 3, 6, 10), 140.0)]
+    weekly = nested_forecast_future(hourly, fc, ["series_id"], full_horizon=True).collect()
+    assert all(r.n_pred is None for r in weekly)
+
+
+def test_future_calendar_month_labels_and_bad_unit(spark):
+    hourly = spark.createDataFrame([(1, TS(2024, 1, 31, 22), D(2024, 1, 31))], "series_id long, ts timestamp, date date")
+    fc = spark.createDataFrame([(1, D(2024, 2, 1))], "series_id long, ds date")
+    grid = future_hourly_calendar(hourly, fc, ["series_id"], full_horizon=True, period="month_start").collect()
+    labels = sorted({(r.date, r.period_end) for r in grid})
+    assert labels == [(D(2024, 1, 31), D(2024, 1, 1)), (D(2024, 2, 1), D(2024, 2, 1))]
+    grid = future_hourly_calendar(hourly, fc, ["series_id"], full_horizon=True, period="month_end").collect()
+    assert sorted({r.period_end for r in grid}) == [D(2024, 1, 31), D(2024, 2, 29)]
+    with pytest.raises(ValueError):
+        future_hourly_calendar(hourly, fc, ["series_id"], period="quarter")
+
+
 # ---------------------------------------------------------------- interpolation
 
 POINTS = [(TS(2023, 12, 31), None), (TS(2024, 1, 1, 6), 10.0), (TS(2024, 1, 1, 18), 20.0),
