@@ -464,14 +464,21 @@ def coverage(binned: DataFrame, keys: list[str], freq: str = "1h") -> DataFrame:
 
 
 def extract_target_dates(filled: DataFrame, raw: DataFrame, keys: list[str], ts_col: str,
-                         value_col: str, step: str = "1 day", label: str = "target_date") -> DataFrame:
+                         value_col: str, step: str = "1 day", label: str = "target_date",
+                         align: bool = False) -> DataFrame:
     """Look up the filled series at regular targets from each series' first raw time.
 
     Targets start at the earliest raw timestamp (keeping its time of day) and step by
     ``step`` up to the latest raw timestamp inclusive; each gets the filled value of the
-    bin whose label equals it exactly, NULL otherwise.
+    bin whose label equals it exactly, NULL otherwise. A first reading off the bin grid
+    therefore finds no values; ``align=True`` starts the targets at the series' first
+    bin label instead, so every target falls on the grid when ``step`` is a multiple of
+    the bin width.
     """
     span = raw.groupBy(*keys).agg(F.min(ts_col).alias("_t0"), F.max(ts_col).alias("_t1"))
+    if align:
+        first = filled.groupBy(*keys).agg(F.min(ts_col).alias("_f0"))
+        span = span.join(first, keys, "inner").select(*keys, F.col("_f0").alias("_t0"), "_t1")
     targets = span.select(*keys, F.explode(F.sequence("_t0", "_t1", F.expr(f"interval {step}"))).alias(label))
     values = filled.select(*keys, F.col(ts_col).alias(label), F.col(value_col))
     return targets.join(values, [*keys, label], "left")

@@ -177,6 +177,18 @@ def test_future_calendar_month_labels_and_bad_unit(spark):
 
 # ---------------------------------------------------------------- interpolation
 
+
+def test_target_dates_off_grid_and_aligned(spark):
+    raw = spark.createDataFrame([(1, TS(2024, 1, 1, 6, 30), 10.0), (1, TS(2024, 1, 3, 6, 30), 30.0)],
+                                "sid long, ts timestamp_ntz, v double")
+    filled = rs.interpolate(raw, ["sid"], "ts", "v", "1h", "linear", label_col="ts")
+    exact = rs.extract_target_dates(filled, raw, ["sid"], "ts", "v_interp").orderBy("target_date").collect()
+    assert [(r.target_date, r.v_interp) for r in exact] == [(TS(2024, 1, 1, 6, 30), None), (TS(2024, 1, 2, 6, 30), None),
+                                                    (TS(2024, 1, 3, 6, 30), None)]
+    aligned = rs.extract_target_dates(filled, raw, ["sid"], "ts", "v_interp", align=True).orderBy("target_date").collect()
+    assert [(r.target_date, r.v_interp) for r in aligned] == [(TS(2024, 1, 1, 6), 10.0), (TS(2024, 1, 2, 6), 20.0),
+                                                      (TS(2024, 1, 3, 6), 30.0)]
+
 POINTS = [(TS(2023, 12, 31), None), (TS(2024, 1, 1, 6), 10.0), (TS(2024, 1, 1, 18), 20.0),
           (TS(2024, 1, 4), 45.0), (TS(2024, 1, 6), 20.0), (TS(2024, 1, 7), None)]
 DAYS = [D(2023, 12, 31)] + [D(2024, 1, i) for i in range(1, 8)]
