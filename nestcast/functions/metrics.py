@@ -32,13 +32,20 @@ def valid_pair(y: str | Column, p: str | Column) -> Column:
 class PairAggregates:
     """Aggregate expressions over the valid (actual, predicted) pairs of a group.
 
-    ``exact_medians=False`` swaps the exact medians for ``percentile_approx`` sketches
-    whose rank error is at most ``1 / approx_accuracy`` of the group size, for groups
-    too large to hold every distinct error value in one task.
+    ``medians`` chooses how ``med_ae`` and ``med_ape`` are found:
+
+    - ``"group"``: exact, inside the aggregate; the task finishing a group holds its
+      distinct error values, so use it where groups are bounded (a fixed test window).
+    - ``"selection"``: exact, computed apart by ``operators.quantiles.exact_medians``
+      and joined on the keys, for groups of any size; ``raw`` then leaves them out.
+    - ``"sketch"``: ``percentile_approx`` with rank error at most ``1 / approx_accuracy``
+      of the group size (``exact_medians=False`` is the same).
     """
 
+    MEDIANS = ("group", "selection", "sketch")
+
     def __init__(self, y: str | Column, p: str | Column, valid: Column | None = None,
-                 exact_medians: bool = True, approx_accuracy: int = 1000):
+                 exact_medians: bool = True, approx_accuracy: int = 1000, medians: str | None = None):
         ok = valid_pair(y, p)
         if valid is not None:
             ok = ok & valid
@@ -50,14 +57,20 @@ class PairAggregates:
         nonzero = self.ok & (col(y) != 0)
         self.ape = F.when(nonzero, F.lit(100.0) * self.ae / self.y)
         self.ae_nonzero = F.when(nonzero, self.ae)
-        self.exact = exact_medians
+        self.medians = medians or ("group" if exact_medians else "sketch")
+        if self.medians not in self.MEDIANS:
+            raise ValueError(f"medians must be one of {self.MEDIANS}, got {self.medians!r}")
         self.accuracy = approx_accuracy
 
     def _median(self, c: Column) -> Column:
-        if self.exact:
+        if self.medians == "group":
             return F.percentile(c, F.lit(0.5))
         return F.percentile_approx(c, F.lit(0.5), F.lit(self.accuracy))
 
+    def median_inputs(self) -> list[Column]:
+        """The per-row values whose medians are ``_med_ae`` and ``_med_ape``."""
+        return [self.ae.alias("_med_ae"), self.ape.alias("_med_ape")]
+
     def raw(self) -> list[Column]:
         """Unrounded partial results, named with a leading underscore."""
         return [
@@ -67,9 +80,9 @@ class PairAggregates:
             F.var_pop(self.e).alias("_var_e"),
             F.avg(self.e * self.e).alias("_mse"),
             F.avg(self.ae).alias("_mean_ae"),
-            self._median(self.ae).alias("_med_ae"),
+            *([] if self.medians == "selection" else [self._median(self.ae).alias("_med_ae")]),
             F.avg(self.ape).alias("_mean_ape"),
-            self._median(self.ape).alias("_med_ape"),
+            *([] if self.medians == "selection" else [self._median(self.ape).alias("_med_ape")]),
             F.sum(self.ae_nonzero).alias("_sum_ae_nz"),
             F.sum(self.y).alias("_sum_y"),
             F.count(F.when(self.ok & (self.y == 0), F.lit(1))).alias("n_zero_true"),

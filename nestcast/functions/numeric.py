@@ -61,3 +61,27 @@ def explode_int_range(df, start: str, end: str, out: str, chunk: int = 4096):
     lo = base + F.col(c0) * F.lit(chunk)
     hi = F.least(stop, lo + F.lit(chunk - 1))
     return df.withColumn(out, F.explode(F.sequence(lo, hi))).drop(c0)
+
+
+def order_key(c: str | Column) -> Column:
+    """A bigint whose order is the numeric order of the double ``c``; equal values, and
+    only those, share a key (-0.0 and 0.0 are one value; NULL stays NULL).
+
+    For |x| it is the IEEE 754 bit pattern (biased exponent * 2**52 + fraction), built
+    from exact steps only: ``pow(2, e)`` is exact for an integer ``e`` whenever the power
+    is a double, and dividing by a power of two is exact. ``log2`` only guesses the
+    exponent, which is then corrected by comparison. Negative values get the negated key.
+    """
+    x = col(c).cast("double")
+    a = F.abs(x)
+    guess = F.floor(F.log2(a))
+    e = (F.when(F.pow(F.lit(2.0), guess) > a, guess - 1)
+         .when(F.pow(F.lit(2.0), guess + 1) <= a, guess + 1)
+         .otherwise(guess))
+    normal = (e + 1023) * F.lit(2**52) + ((a / F.pow(F.lit(2.0), e) - 1.0) * F.lit(float(2**52))).cast("long")
+    subnormal = (a / F.pow(F.lit(2.0), F.lit(-1074))).cast("long")
+    mag = (F.when(a == 0, F.lit(0).cast("long"))
+           .when(a == F.lit(float("inf")), F.lit(2047 * 2**52))
+           .when(a < F.lit(2.0**-1022), subnormal)
+           .otherwise(normal.cast("long")))
+    return F.when(x < 0, -mag).otherwise(mag)

@@ -2,9 +2,11 @@
 
 ``regression_metrics`` folds every metric in one aggregate per key and joins the MASE
 scale, computed from the naive one-step differences of the training actuals over time
-blocks, so a key with a very long history is still split across tasks. The exact medians keep
-the distinct error values of a group; pass ``exact_medians=False`` for groups too large
-for one task, which swaps in bounded-memory quantile sketches.
+blocks, so a key with a very long history is still split across tasks. Medians are exact
+inside the aggregate by default (``medians="group"``, for groups known to be bounded);
+``medians="selection"`` finds them exactly for groups of any size without holding a
+group in one task, and ``medians="sketch"`` (or ``exact_medians=False``) uses
+bounded-memory quantile sketches.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from nestcast.functions.metrics import (
     valid_pair,
 )
 from nestcast.functions.numeric import col, nan_to_null, round_half_even, safe_divide
+from nestcast.operators.quantiles import exact_medians as selected_medians
 
 
 def valid_pairs(df: DataFrame, y: str, p: str) -> DataFrame:
@@ -29,7 +32,8 @@ def valid_pairs(df: DataFrame, y: str, p: str) -> DataFrame:
 
 def score_pairs(df: DataFrame, keys: list[str], y: str, p: str, valid: Column | None = None,
                 total_sum: bool = False, empty_sums: str = "zero", decimals: int | None = 4,
-                exact_medians: bool = True, extra_aggs: list[Column] | None = None) -> DataFrame:
+                exact_medians: bool = True, extra_aggs: list[Column] | None = None,
+                medians: str | None = None) -> DataFrame:
     """One metric record per group of ``keys`` present in ``df``.
 
     Columns: keys, ``num_pts``, ``cd``, ``ev``, ``rmse``, ``mean_ae``, ``med_ae``,
@@ -37,12 +41,20 @@ def score_pairs(df: DataFrame, keys: list[str], y: str, p: str, valid: Column |
     ``y_true_sum``, ``y_pred_sum``, ``prc_err_sum``. Only rows where ``valid`` holds and
     both values are present are scored; other rows only make their group appear.
     """
-    pa = PairAggregates(y, p, valid, exact_medians=exact_medians)
+    pa = PairAggregates(y, p, valid, exact_medians=exact_medians, medians=medians)
     aggs = pa.raw() + list(extra_aggs or [])
-    out = df.groupBy(*keys).agg(*aggs)
+    out = _with_selected_medians(df.groupBy(*keys).agg(*aggs), df, keys, pa)
     return finish_metrics(out, decimals=decimals, total_sum=total_sum, empty_sums=empty_sums)
 
 
+def _with_selected_medians(out: DataFrame, df: DataFrame, keys: list[str], pa: PairAggregates) -> DataFrame:
+    """Join the separately selected exact medians when ``pa`` leaves them out of ``raw``."""
+    if pa.medians != "selection":
+        return out
+    med = selected_medians(df.select(*keys, *pa.median_inputs()), keys, ["_med_ae", "_med_ape"])
+    return out.join(med, keys, "left")
+
+
 def naive_step_scale(df: DataFrame, keys: list[str], y: str, order_col: str, train: Column,
                      block_days: int = 7) -> DataFrame:
     """Per key: ``_sum_d``, the sum of |y_t - y_(t-1)| over consecutive training rows in
@@ -83,7 +95,8 @@ def finish_mase(df: DataFrame, mae_col: str, decimals: int) -> DataFrame:
 def regression_metrics(df: DataFrame, keys: list[str], y: str = "y_true", p: str = "y_pred",
                        test: Column | None = None, train: Column | None = None,
                        order_col: str = "ts", decimals: int = 4, mase_decimals: int | None = None,
-                       total_sum: bool = False, exact_medians: bool = True) -> DataFrame:
+                       total_sum: bool = False, exact_medians: bool = True,
+                       medians: str | None = None) -> DataFrame:
     """Full metric record per key; ``mase`` is computed when ``train`` marks training rows.
 
     ``test`` selects the scored rows (all rows when omitted). Groups are all key values
@@ -91,8 +104,8 @@ def regression_metrics(df: DataFrame, keys: list[str], y: str = "y_true", p: str
     per-key results joined on the key; both reduce their input map-side first.
     """
     mase_decimals = decimals if mase_decimals is None else mase_decimals
-    pa = PairAggregates(y, p, test, exact_medians=exact_medians)
-    out = df.groupBy(*keys).agg(*pa.raw())
+    pa = PairAggregates(y, p, test, exact_medians=exact_medians, medians=medians)
+    out = _with_selected_medians(df.groupBy(*keys).agg(*pa.raw()), df, keys, pa)
     if train is not None:
         out = out.join(naive_step_scale(df, keys, y, order_col, train), keys, "left")
         out = out.withColumn("_mae_raw", F.col("_mean_ae"))

@@ -2,6 +2,8 @@
 
 All metrics come from ``regression_metrics``: one hash partitioning on (series_id,
 model) serves both the MASE window over training rows and the metric aggregate.
+Nothing bounds how many pairs one (series_id, model) holds, so exact medians are
+selected across tasks (``medians="selection"``) rather than finished in one task.
 """
 
 from __future__ import annotations
@@ -37,13 +39,14 @@ def scorable_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def test_metrics(spark: SparkSession, root: str, total_sum: bool = False) -> DataFrame:
     """Metric record per (series_id, model) over the test rows, without MASE."""
-    return score_pairs(log(spark, root), KEYS, "y_true", "y_pred", valid=_role("test"), total_sum=total_sum)
+    return score_pairs(log(spark, root), KEYS, "y_true", "y_pred", valid=_role("test"), total_sum=total_sum,
+                       medians="selection")
 
 
 def full_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Full record with MASE scaled by the naive one-step error of the training actuals."""
     return regression_metrics(log(spark, root), KEYS, "y_true", "y_pred", test=_role("test"), train=_role("train"),
-                              order_col="ts", decimals=4)
+                              order_col="ts", decimals=4, medians="selection")
 
 
 def explained_variance(spark, root):
