@@ -6,7 +6,8 @@ with an exactly-once or idempotent sink, so a stopped or failed job restarted fr
 its checkpoint neither loses nor repeats rows.
 
 State: de-duplication by id keeps every id seen (copies may arrive at any delay), and
-the aggregates keep one running buffer per key. For large state, run the session with
+the aggregates keep one running buffer per key. Metrics, whose exact medians need every
+value, are recomputed from the stored pairs instead. For large state, run the session with
 ``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider, which
 keeps state on local disk and checkpoints it incrementally.
 """
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nestcast.functions.metrics import METRIC_COLUMNS, PairAggregates, finish_metrics
+from nestcast.functions.metrics import METRIC_COLUMNS
 from nestcast.functions.numeric import nan_to_null
 from nestcast.operators import resample as rs
+from nestcast.operators.scoring import score_pairs
 from nestcast.operators.shares import share_of_period
 from nestcast.sources.sinks import table_exists, upsert, write_replace
 from nestcast.sources.tables import HOURLY_COUNTS, PREDICTION_LOG, RAW_READINGS
@@ -110,20 +112,28 @@ def stream_period_shares(spark: SparkSession, folder: str, out: str, checkpoint:
     return _run(s.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
 
 
-def prediction_metric_state(stream: DataFrame) -> DataFrame:
-    """Running metric buffers per (series_id, model); each pair_id counts once and only
-    test pairs are scored, so every (series_id, model) seen gets a row."""
-    pairs = stream.dropDuplicates(["pair_id"])
-    pa = PairAggregates("y_true", "y_pred", F.col("role") == F.lit("test"))
-    return pairs.groupBy("series_id", "model").agg(*pa.raw())
-
-
 def stream_prediction_metrics(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                              file_glob: str | None = None, once: bool = True) -> StreamingQuery:
-    """Rewrite the metrics table from the complete aggregate state after every batch."""
-    state = prediction_metric_state(read_stream(spark, folder, PREDICTION_LOG, file_glob))
-
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        write_replace(finish_metrics(batch).select("series_id", "model", *METRIC_COLUMNS), out)
+                              file_glob: str | None = None, once: bool = True,
+                              pairs: str | None = None) -> StreamingQuery:
+    """Keep the table ``out`` equal to the test metrics of every prediction pair seen.
+
+    The stream keeps each pair_id once (its state is the ids seen). Each batch's new
+    pairs go to the table ``pairs`` (default: ``out`` + ``_pairs``) in a folder named by
+    the batch id, so a replayed batch overwrites its own files; then the metrics table is
+    rewritten whole from all stored pairs. Exact medians need every value of a group, so
+    they are selected across tasks from the stored pairs instead of being buffered per
+    (series, model) in one state-store task.
+    """
+    pairs = pairs or out.rstrip("/") + "_pairs"
+    s = read_stream(spark, folder, PREDICTION_LOG, file_glob).dropDuplicates(["pair_id"])
+    keys = ["series_id", "model"]
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        batch.select("pair_id", *keys, "ts", "role", "y_true", "y_pred").write.mode("overwrite").parquet(
+            f"{pairs}/batch={epoch}")
+        stored = spark.read.parquet(pairs)
+        m = score_pairs(stored, keys, "y_true", "y_pred", valid=F.col("role") == F.lit("test"),
+                        medians="selection")
+        write_replace(m.select(*keys, *METRIC_COLUMNS), out)
 
-    return _run(state.writeStream.outputMode("complete").foreachBatch(apply), checkpoint, once)
+    return _run(s.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)

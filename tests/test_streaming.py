@@ -80,4 +80,5 @@ def test_metrics_stream_counts_a_pair_once(spark):
     q = [p[0], (4, 7, "m", TS(2024, 1, 1, 3), "test", 0.0, 1.0), (5, 7, "m", TS(2024, 1, 1, 4), "test", 40.0, 44.0)]
     out = _drain(spark, jobs.stream_prediction_metrics, [p, q], PREDICTION_LOG, tmp).collect()[0]
     assert (out.num_pts, out.rmse, out.mean_ae, out.cd) == (4, 2.5, 2.25, 0.9714)
+    assert (out.med_ae, out.med_ape) == (2.0, 10.0)
     assert out.series_id == 7
