@@ -63,3 +63,12 @@ def test_selected_medians_equal_in_group_medians(spark):
     group = sorted(tuple(r) for r in score_pairs(df, ["k"], "y", "p").select(*cols).collect())
     selected = sorted(tuple(r) for r in score_pairs(df, ["k"], "y", "p", medians="selection").select(*cols).collect())
     assert selected == group
+
+
+def test_median_without_keys(spark):
+    rng = random.Random(11)
+    vals = [rng.choice([rng.uniform(-1, 1), 0.5]) for _ in range(1001)] + [None]
+    df = spark.createDataFrame([(v,) for v in vals], "a double")
+    got = exact_medians(df, [], ["a"]).collect()
+    assert len(got) == 1
+    assert got[0].a == pytest.approx(float(np.median([v for v in vals if v is not None])), abs=1e-12)
