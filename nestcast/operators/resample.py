@@ -28,9 +28,11 @@ from nestcast.functions.numeric import explode_int_range, nan_to_null, round_hal
 US_PER = {"us": 1, "ms": 1000, "S": 10**6, "s": 10**6, "T": 60 * 10**6, "min": 60 * 10**6,
           "H": 3600 * 10**6, "h": 3600 * 10**6, "D": 86400 * 10**6}
 DAY_US = 86400 * 10**6
+BDAY_EPOCH = "1970-01-05"  # the first Monday after the epoch, business day 0
 
 # Calendar frequencies: months per bin and which end labels the bin.
 CALENDAR = {
+    "B": ("bday", None),
     "W": ("week", None), "W-SUN": ("week", None),
     "M": ("month", "end"), "ME": ("month", "end"), "MS": ("month", "start"),
     "Q": ("quarter", "end"), "QE": ("quarter", "end"), "QS": ("quarter", "start"),
@@ -42,7 +44,7 @@ METHODS = ("none", "linear", "time", "index", "values", "pad", "ffill", "backfil
 
 
 class Freq(NamedTuple):
-    kind: str  # "fixed", "week", "month", "quarter" or "year"
+    kind: str  # "fixed", "bday", "week", "month", "quarter" or "year"
     width_us: int = 0
     anchor: str | None = None
 
@@ -52,7 +54,8 @@ class Freq(NamedTuple):
 
 
 def parse_freq(freq: str) -> Freq:
-    """A bin width such as ``"1h"``, ``"15min"``, ``"2D"``, or a calendar unit ``"M"``, ``"W"``."""
+    """A bin width such as ``"1h"``, ``"15min"``, ``"2D"``, or a calendar unit ``"B"``
+    (business days), ``"W"``, ``"M"``, ``"Q"``, ``"Y"`` and their variants."""
     f = freq.strip()
     if f in CALENDAR:
         kind, anchor = CALENDAR[f]
@@ -74,6 +77,12 @@ def bin_index(ts: Column, f: Freq, origin_us: Column | None = None) -> Column:
             us = us - origin_us
         return F.floor(us / F.lit(f.width_us)).cast("long")
     d = F.to_date(ts)
+    if f.kind == "bday":
+        # Business days counted from Monday 1970-01-05; Saturday and Sunday fall into the
+        # Friday before, whose bin runs until Monday.
+        days = F.datediff(d, F.lit(BDAY_EPOCH).cast("date"))
+        weeks = F.floor(days / F.lit(7))
+        return (weeks * 5 + F.least(days - weeks * 7, F.lit(4))).cast("long")
     if f.kind == "week":
         return F.floor(F.datediff(week_end(d), F.lit("1970-01-04").cast("date")) / F.lit(7)).cast("long")
     months = {"month": 1, "quarter": 3, "year": 12}[f.kind]
@@ -91,6 +100,9 @@ def bin_label(i: Column, f: Freq, origin_us: Column | None = None) -> Column:
         if origin_us is not None:
             us = us + origin_us
         return ntz_from_micros(us)
+    if f.kind == "bday":
+        return F.date_add(F.lit(BDAY_EPOCH).cast("date"),
+                          (F.floor(i / F.lit(5)) * 7 + F.pmod(i, F.lit(5))).cast("int"))
     if f.kind == "week":
         return F.date_add(F.lit("1970-01-04").cast("date"), (i * 7).cast("int"))
     months = {"month": 1, "quarter": 3, "year": 12}[f.kind]

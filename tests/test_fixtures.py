@@ -178,6 +178,21 @@ def test_future_calendar_month_labels_and_bad_unit(spark):
 # ---------------------------------------------------------------- interpolation
 
 
+def test_business_day_bins(spark):
+    # Friday and Saturday readings share Friday's bin; Tuesday is empty and filled
+    raw = spark.createDataFrame([(1, TS(2024, 3, 1, 9), 2.0), (1, TS(2024, 3, 2, 12), 4.0),
+                                 (1, TS(2024, 3, 4, 8), 6.0), (1, TS(2024, 3, 6, 23), 10.0)],
+                                "sid long, ts timestamp_ntz, v double")
+    out = rs.interpolate(raw, ["sid"], "ts", "v", "B", "linear", label_col="day").orderBy("day").collect()
+    assert [(r.day, r.v_interp) for r in out] == [(D(2024, 3, 1), 3.0), (D(2024, 3, 4), 6.0),
+                                                 (D(2024, 3, 5), 8.0), (D(2024, 3, 6), 10.0)]
+    old = spark.createDataFrame([(1, TS(1969, 12, 27), 1.0), (1, TS(1970, 1, 5), 3.0)],
+                                "sid long, ts timestamp_ntz, v double")
+    out = rs.interpolate(old, ["sid"], "ts", "v", "B", "none", label_col="day").orderBy("day").collect()
+    assert [r.day for r in out] == [D(1969, 12, 26), D(1969, 12, 29), D(1969, 12, 30), D(1969, 12, 31),
+                                    D(1970, 1, 1), D(1970, 1, 2), D(1970, 1, 5)]
+
+
 def test_target_dates_off_grid_and_aligned(spark):
     raw = spark.createDataFrame([(1, TS(2024, 1, 1, 6, 30), 10.0), (1, TS(2024, 1, 3, 6, 30), 30.0)],
                                 "sid long, ts timestamp_ntz, v double")
