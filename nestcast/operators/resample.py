@@ -296,20 +296,18 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
     labels), ``pad``/``ffill``, ``backfill``/``bfill``, ``nearest`` (earlier on ties),
     ``zero`` and ``slinear`` (degree 0 and 1 splines, no extrapolation), ``pchip``
     (extrapolates trailing bins), ``akima``, ``polynomial`` (interpolating spline of
-    degree ``order``: 0 and 1 are ``zero`` and ``slinear``, 3 is ``cubic`` with not-a-knot
-    ends, 2 (``quadratic``) and odd degrees above 3 go through a B-spline collocation
-    per series) and ``spline`` (cubic smoothing spline; observed bins keep their means).
+    degree ``order``: 0 and 1 are ``zero`` and ``slinear``, 2 is ``quadratic`` with knots
+    at the midpoints, 3 is ``cubic`` with not-a-knot ends, both solved per block of a
+    series; odd degrees above 3 go through a B-spline collocation per series) and ``spline`` (cubic smoothing spline; observed bins keep their means).
     Leading empty bins stay NULL except under backfill.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}")
-    if method == "quadratic":
-        method, order = "polynomial", 2
     if method == "polynomial":
-        if order == 2 or (order >= 5 and order % 2 == 1):
+        if order >= 5 and order % 2 == 1:
             from nestcast.operators.splines import fill_with_interpolating_spline
             return fill_with_interpolating_spline(binned, keys, order)
-        method = {0: "zero", 1: "slinear", 3: "cubic"}.get(order, None) or _unsupported(order)
+        method = {0: "zero", 1: "slinear", 2: "quadratic", 3: "cubic"}.get(order, None) or _unsupported(order)
     f = parse_freq(freq)
     i_col = F.col("_bin")
     x_expr = label_days(i_col, f) if method in ("time", "index", "values") else i_col.cast("double")
@@ -320,11 +318,13 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
     knots = b.where(F.col("_mean").isNotNull()).select(*keys, *extra, "_bin", "_x", "_mean")
     knots = knots.join(bounds, [*keys, *extra], "inner")
 
-    if method in ("cubic", "spline"):
+    if method in ("cubic", "quadratic", "spline"):
         from nestcast.operators.splines import spline_slopes
-        if method == "cubic":
+        if method in ("cubic", "quadratic"):
             # Local enough to solve block by block: no task holds a whole series.
-            knots = spline_slopes(_with_halo(knots, keys, halo=SPLINE_HALO), keys)
+            quad = method == "quadratic"
+            knots = spline_slopes(_with_halo(knots, keys, halo=SPLINE_HALO), keys,
+                                  quadratic=quad, min_knots=3 if quad else 4)
         else:
             # The smoothing weight is chosen over the whole series, so it is solved per series.
             knots = spline_slopes(knots, keys, smooth=True, smoothing=smoothing).withColumn("_halo", F.lit(False))
@@ -374,6 +374,15 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
     elif method == "akima":
         inner = hermite(xi, x0, y0, F.col("_d"), x1, y1, F.col("_d_n1"))
         trail, before = null, null
+    elif method == "quadratic":
+        # Two quadratic pieces meeting at the interval's midpoint, fixed by the end values
+        # and slopes; they coincide on the first and last interval, which hold no knot.
+        d0, d1 = F.col("_d"), F.col("_d_n1")
+        h, t, u = x1 - x0, xi - x0, xi - x1
+        a = F.lit(2.0) * (y1 - y0) / (h * h) - (F.lit(3.0) * d0 + d1) / (F.lit(2.0) * h)
+        b = (d1 - d0) / h - a
+        inner = F.when(F.lit(2.0) * t <= h, y0 + d0 * t + a * t * t).otherwise(y1 + d1 * u + b * u * u)
+        trail, before = null, null
     else:  # cubic interpolating or smoothing spline, evaluated on the fitted knot values
         g0, g1 = F.col("_g"), F.col("_g_n1")
         inner = hermite(xi, x0, g0, F.col("_d"), x1, g1, F.col("_d_n1"))

@@ -69,6 +69,29 @@ def not_a_knot_second_derivatives(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return m
 
 
+def quadratic_slopes(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Slopes at the points of the quadratic interpolating spline whose knots are the
+    midpoints between points, the first and last midpoint left out (n >= 3).
+
+    The spline is one quadratic across each point, which for an interior point gives
+    ``s[i-1]/h[i-1] + 3 s[i] (1/h[i-1] + 1/h[i]) + s[i+1]/h[i] = 4 (d[i-1]/h[i-1] + d[i]/h[i])``
+    with ``d`` the secant slopes; the first and last intervals hold no knot, so one
+    quadratic spans each: ``s[0] + s[1] = 2 d[0]`` and ``s[n-2] + s[n-1] = 2 d[n-2]``.
+    The interior rows are diagonally dominant with ratio 1/3 whatever the spacing.
+    """
+    n = len(x)
+    h = np.diff(x)
+    d = np.diff(y) / h
+    sub, diag, sup, rhs = np.zeros(n), np.zeros(n), np.zeros(n), np.zeros(n)
+    diag[0], sup[0], rhs[0] = 1.0, 1.0, 2.0 * d[0]
+    diag[-1], sub[-1], rhs[-1] = 1.0, 1.0, 2.0 * d[-1]
+    sub[1:-1] = 1.0 / h[:-1]
+    sup[1:-1] = 1.0 / h[1:]
+    diag[1:-1] = 3.0 * (1.0 / h[:-1] + 1.0 / h[1:])
+    rhs[1:-1] = 4.0 * (d[:-1] / h[:-1] + d[1:] / h[1:])
+    return _thomas(sub, diag, sup, rhs)
+
+
 def slopes_from_second_derivatives(x: np.ndarray, y: np.ndarray, m: np.ndarray) -> np.ndarray:
     """First derivatives at the knots of the cubic spline with knot values y and curvature m."""
     h = np.diff(x)
@@ -167,9 +190,12 @@ NEIGHBOUR_COLUMNS = ["_bin", "_x", "_mean", "_g", "_d"]
 
 
 def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
-                  smoothing: float | None = None, min_knots: int = 4) -> DataFrame:
+                  smoothing: float | None = None, min_knots: int = 4,
+                  quadratic: bool = False) -> DataFrame:
     """Per series: fitted knot values ``_g`` and slopes ``_d`` of the cubic spline, and for
     every knot the same fields of the previous (``<c>_p1``) and next (``<c>_n1``) knot.
+    ``quadratic=True`` gives the knot slopes of the quadratic interpolating spline
+    (``quadratic_slopes``) instead, with ``_g`` equal to the knot values.
 
     The solve sees its whole group, so it hands out the neighbours too and no window is
     needed afterwards. A group is one series, or, when the knots carry ``_blk`` and
@@ -195,11 +221,14 @@ def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
         g = y.copy()
         d = np.full(len(x), np.nan)
         if len(x) >= min_knots and int(pdf["_nk"].iloc[0]) >= min_knots:
-            if smooth:
-                g, m = smoothing_spline(x, y, smoothing)
+            if quadratic:
+                d = quadratic_slopes(x, y)
             else:
-                m = not_a_knot_second_derivatives(x, y)
-            d = slopes_from_second_derivatives(x, g, m)
+                if smooth:
+                    g, m = smoothing_spline(x, y, smoothing)
+                else:
+                    m = not_a_knot_second_derivatives(x, y)
+                d = slopes_from_second_derivatives(x, g, m)
         out = pdf[[f.name for f in key_fields] + ["_bin", "_x", "_mean", "_gmin", "_gmax", "_nk"]].copy()
         out["_g"] = g
         out["_d"] = d
@@ -298,9 +327,9 @@ def fill_with_interpolating_spline(binned: DataFrame, keys: list[str], k: int) -
     """Dense grid per series with gaps between the first and last mean filled by the
     degree-``k`` interpolating spline through the bin means (by bin position).
 
-    Used for the degrees whose pieces do not break at the data points (2, and odd
-    degrees above 3); each series' grid is produced in one Python task, so the series'
-    bin span (not its number of readings) bounds the work. Leading and trailing empty
+    Used for odd degrees above 3, whose pieces do not break at the data points; each
+    series' grid is produced in one Python task, so the series' bin span (not its
+    number of readings) bounds the work. Leading and trailing empty
     bins, and every gap of a series with k or fewer means, stay NULL.
     """
     extra = [c for c in ("_origin",) if c in binned.columns]

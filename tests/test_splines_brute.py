@@ -188,3 +188,43 @@ def test_pchip_on_quarter_hour_bins(spark):
             i = np.searchsorted(x, b) - 1
             want = _hermite(b, x[i], y[i], d[i], x[i + 1], y[i + 1], d[i + 1])
         assert got[b] == pytest.approx(want, rel=1e-9, abs=1e-9), b
+
+
+def _quadratic_dense(x, y):
+    """Quadratic spline through (x, y) with knots at the midpoints m_1..m_(n-3), from the
+    full system in the truncated power basis 1, t, t^2, (t - m_j)_+^2 (t scaled to [0, 1])."""
+    lo, span = x[0], x[-1] - x[0]
+    t = (x - lo) / span
+    knots = ((t[1:] + t[:-1]) / 2)[1:-1]
+
+    def basis(v):
+        v = np.atleast_1d(v)
+        return np.column_stack([np.ones_like(v), v, v**2] + [np.clip(v - k, 0, None) ** 2 for k in knots])
+
+    coef = np.linalg.solve(basis(t), y)
+    return lambda v: float((basis((np.asarray(v, dtype=float) - lo) / span) @ coef)[0])
+
+
+@pytest.mark.parametrize("block", [4096, 7])
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_quadratic_fill_matches_dense_reference(spark, monkeypatch, seed, block):
+    monkeypatch.setattr(rs, "BLOCK_BINS", block)
+    x, y = _series(seed)
+    got = _spark_fill(spark, x, y, "polynomial", 2)
+    ref = _quadratic_dense(x, y)
+    for b in range(int(x[0]), int(x[-1]) + 1):
+        want = y[list(x).index(b)] if b in x else ref(b)
+        assert got[b] == pytest.approx(want, rel=1e-7, abs=1e-7), b
+
+
+def test_quadratic_spline_solved_in_blocks_matches_collocation(spark, monkeypatch):
+    # uneven spacing, many blocks and borrowed edges far shorter than the series
+    from nestcast.operators.splines import interpolating_spline, spline_values
+    monkeypatch.setattr(rs, "BLOCK_BINS", 16)
+    monkeypatch.setattr(rs, "SPLINE_HALO", 24)
+    x, y = _series(9, n=240, span=900)
+    got = _spark_fill(spark, x, y, "polynomial", 2)
+    t, c = interpolating_spline(x, y, 2)
+    for b in range(int(x[0]), int(x[-1]) + 1):
+        want = y[list(x).index(b)] if b in x else float(spline_values(t, c, 2, np.array([float(b)]))[0])
+        assert got[b] == pytest.approx(want, rel=1e-7, abs=1e-7), b
