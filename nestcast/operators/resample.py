@@ -28,6 +28,7 @@ from nestcast.functions.numeric import explode_int_range, nan_to_null, round_hal
 US_PER = {"us": 1, "ms": 1000, "S": 10**6, "s": 10**6, "T": 60 * 10**6, "min": 60 * 10**6,
           "H": 3600 * 10**6, "h": 3600 * 10**6, "D": 86400 * 10**6}
 DAY_US = 86400 * 10**6
+STEP_US = {"second": 10**6, "minute": 60 * 10**6, "hour": 3600 * 10**6, "day": DAY_US, "week": 7 * DAY_US}
 BDAY_EPOCH = "1970-01-05"  # the first Monday after the epoch, business day 0
 
 # Calendar frequencies: months per bin and which end labels the bin.
@@ -500,7 +501,17 @@ def extract_target_dates(filled: DataFrame, raw: DataFrame, keys: list[str], ts_
     if align:
         first = filled.groupBy(*keys).agg(F.min(ts_col).alias("_f0"))
         span = span.join(first, keys, "inner").select(*keys, F.col("_f0").alias("_t0"), "_t1")
-    targets = span.select(*keys, F.explode(F.sequence("_t0", "_t1", F.expr(f"interval {step}"))).alias(label))
+    fixed = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day|week)s?\s*", step)
+    if fixed:
+        # Fixed steps are counted and generated in chunks, so a fine step over a long span
+        # never builds one huge array; calendar steps (months, years) are few per series.
+        step_us = int(fixed.group(1)) * STEP_US[fixed.group(2)]
+        counted = span.select(*keys, "_t0", F.lit(0).cast("long").alias("_z"), F.floor(
+            F.timestamp_diff("MICROSECOND", F.col("_t0"), F.col("_t1")) / F.lit(step_us)).cast("long").alias("_n"))
+        targets = explode_int_range(counted, "_z", "_n", "_k").select(
+            *keys, F.timestamp_add("MICROSECOND", F.col("_k") * F.lit(step_us), F.col("_t0")).alias(label))
+    else:
+        targets = span.select(*keys, F.explode(F.sequence("_t0", "_t1", F.expr(f"interval {step}"))).alias(label))
     values = filled.select(*keys, F.col(ts_col).alias(label), F.col(value_col))
     return targets.join(values, [*keys, label], "left")
 

@@ -203,6 +203,10 @@ def test_target_dates_off_grid_and_aligned(spark):
     aligned = rs.extract_target_dates(filled, raw, ["sid"], "ts", "v_interp", align=True).orderBy("target_date").collect()
     assert [(r.target_date, r.v_interp) for r in aligned] == [(TS(2024, 1, 1, 6), 10.0), (TS(2024, 1, 2, 6), 20.0),
                                                       (TS(2024, 1, 3, 6), 30.0)]
+    half = rs.extract_target_dates(filled, raw, ["sid"], "ts", "v_interp", "12 hours", align=True).collect()
+    assert sorted(r.v_interp for r in half) == [10.0, 15.0, 20.0, 25.0, 30.0]
+    monthly = rs.extract_target_dates(filled, raw, ["sid"], "ts", "v_interp", "1 month").collect()
+    assert [(r.target_date, r.v_interp) for r in monthly] == [(TS(2024, 1, 1, 6, 30), None)]
 
 POINTS = [(TS(2023, 12, 31), None), (TS(2024, 1, 1, 6), 10.0), (TS(2024, 1, 1, 18), 20.0),
           (TS(2024, 1, 4), 45.0), (TS(2024, 1, 6), 20.0), (TS(2024, 1, 7), None)]
