@@ -102,6 +102,15 @@ def pchip_quarter_hourly(spark, root):
     return _fill(spark, root, "pchip", freq="15min")
 
 
+def business_day_linear(spark, root):
+    """Business-day bin means with gaps filled by straight lines.
+
+    Weekend readings count towards the Friday before, as a business-day calendar has no
+    weekend bins; each bin is labelled with its business day.
+    """
+    return _fill(spark, root, "linear", freq="B", label="day")
+
+
 def akima(spark, root):
     return _fill(spark, root, "akima")
 
