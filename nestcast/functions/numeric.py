@@ -85,3 +85,16 @@ def order_key(c: str | Column) -> Column:
            .when(a < F.lit(2.0**-1022), subnormal)
            .otherwise(normal.cast("long")))
     return F.when(x < 0, -mag).otherwise(mag)
+
+
+def from_order_key(k: str | Column) -> Column:
+    """The double whose ``order_key`` is ``k`` (exact: powers of two and integer
+    fractions below 2**53 are represented exactly)."""
+    k = col(k).cast("long")
+    mag = F.abs(k)
+    field = F.shiftright(mag, 52)
+    frac = (mag - F.shiftleft(field, 52)).cast("double")
+    a = (F.when(field == 0, frac * F.pow(F.lit(2.0), F.lit(-1074)))
+         .when(field == 2047, F.lit(float("inf")))
+         .otherwise((F.lit(1.0) + frac / F.lit(float(2**52))) * F.pow(F.lit(2.0), field - 1023)))
+    return F.when(k < 0, -a).otherwise(a)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestcast.functions.numeric import nan_to_null, order_key
+from nestcast.functions.numeric import from_order_key, nan_to_null, order_key
 
 DIGIT_BITS = 16
 LEVELS = 64 // DIGIT_BITS
@@ -40,8 +40,12 @@ def exact_medians(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
         .where(F.col("_v").isNotNull())
     )
     group = [*keys, "_m"]
-    finest = values.groupBy(*group, order_key("_v").alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_val"))
+    # Only (group, key, count): every step below reads these same columns, so Spark
+    # computes this aggregate once and reuses its shuffle; values are decoded from keys.
+    # The key is declared non-null (NULL values are already gone), so the optimizer infers
+    # no null checks from the joins below and pushes none into this aggregate's input.
+    key = F.coalesce(order_key("_v"), F.lit(0).cast("long"))
+    finest = values.groupBy(*group, key.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
 
     counts = finest.groupBy(*group).agg(F.sum("_c").alias("_n"))
     # 0-based ranks of the two middle values; equal when the count is odd.
@@ -53,21 +57,21 @@ def exact_medians(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     for level in range(1, LEVELS + 1):
         shift = 64 - DIGIT_BITS * level
         if shift:
-            hist = finest.groupBy(*group, F.shiftright("_b", shift).alias("_b")).agg(
-                F.sum("_c").alias("_c"), F.min("_val").alias("_val"))
+            hist = finest.groupBy(*group, F.shiftright("_b", shift).alias("_b")).agg(F.sum("_c").alias("_c"))
         else:
             hist = finest
         if level == 1:
             cand = hist.join(targets, group, "inner")
         else:
             hist = hist.withColumn("_parent", F.shiftright("_b", DIGIT_BITS))
-            cand = hist.join(targets.drop("_val"), [*group, "_parent"], "inner")
+            cand = hist.join(targets, [*group, "_parent"], "inner")
         w = Window.partitionBy(*group, "_r").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
         cand = cand.withColumn("_cum", F.sum("_c").over(w))
         chosen = cand.where((F.col("_cum") - F.col("_c") <= F.col("_k")) & (F.col("_k") < F.col("_cum")))
         targets = chosen.select(*group, "_r", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k"),
-                                F.col("_b").alias("_parent"), "_val")
+                                F.col("_b").alias("_parent"))
 
-    med = targets.groupBy(*group).agg((F.sum("_val") / F.lit(2.0)).alias("_med"))
+    # After the last level the chosen bucket is a whole key, that is, one value.
+    med = targets.groupBy(*group).agg((F.sum(from_order_key("_parent")) / F.lit(2.0)).alias("_med"))
     return med.groupBy(*keys).agg(*[F.max(F.when(F.col("_m") == i, F.col("_med"))).alias(c)
                                     for i, c in enumerate(cols)])

@@ -8,7 +8,7 @@ import struct
 import numpy as np
 import pytest
 
-from nestcast.functions.numeric import order_key
+from nestcast.functions.numeric import from_order_key, order_key
 from nestcast.operators.quantiles import exact_medians
 from nestcast.operators.scoring import score_pairs
 
@@ -27,8 +27,10 @@ def test_order_key_is_the_bit_pattern(spark):
     vals += [math.ldexp(rng.random(), rng.randint(-1070, 1020)) for _ in range(500)]
     vals += [-v for v in vals]
     got = spark.createDataFrame([(float(v),) for v in vals], "v double").select("v", order_key("v").alias("k"))
+    got = got.withColumn("back", from_order_key("k"))
     for r in got.collect():
         assert r.k == (0 if r.v == 0 else _ieee_key(r.v)), r.v
+        assert r.back == r.v, r.v
 
 
 def test_medians_match_numpy_with_ties_nulls_and_a_hot_group(spark):
