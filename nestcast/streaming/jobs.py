@@ -23,7 +23,7 @@ from nestcast.functions.numeric import nan_to_null
 from nestcast.operators import resample as rs
 from nestcast.operators.scoring import score_pairs
 from nestcast.operators.shares import share_of_period
-from nestcast.sources.sinks import table_exists, upsert, write_replace
+from nestcast.sources.sinks import bucket_of, table_exists, upsert
 from nestcast.sources.tables import HOURLY_COUNTS, PREDICTION_LOG, RAW_READINGS
 
 
@@ -112,6 +112,9 @@ def stream_period_shares(spark: SparkSession, folder: str, out: str, checkpoint:
     return _run(s.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
 
 
+METRIC_BUCKETS = 16  # partitions of the metrics table, by a hash of series_id
+
+
 def stream_prediction_metrics(spark: SparkSession, folder: str, out: str, checkpoint: str,
                               file_glob: str | None = None, once: bool = True,
                               pairs: str | None = None) -> StreamingQuery:
@@ -119,21 +122,25 @@ def stream_prediction_metrics(spark: SparkSession, folder: str, out: str, checkp
 
     The stream keeps each pair_id once (its state is the ids seen). Each batch's new
     pairs go to the table ``pairs`` (default: ``out`` + ``_pairs``) in a folder named by
-    the batch id, so a replayed batch overwrites its own files; then the metrics table is
-    rewritten whole from all stored pairs. Exact medians need every value of a group, so
-    they are selected across tasks from the stored pairs instead of being buffered per
-    (series, model) in one state-store task.
+    the batch id, so a replayed batch overwrites its own files. Then only the
+    (series_id, model) groups the batch touched are scored again from their stored pairs
+    and upserted into ``out`` (partitioned by a bucket of series_id), so a batch costs
+    the history of the groups it touches, not of all groups. Exact medians need every
+    value of a group, so they are selected across tasks from the stored pairs instead of
+    being buffered per group in one state-store task.
     """
     pairs = pairs or out.rstrip("/") + "_pairs"
     s = read_stream(spark, folder, PREDICTION_LOG, file_glob).dropDuplicates(["pair_id"])
     keys = ["series_id", "model"]
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        batch.select("pair_id", *keys, "ts", "role", "y_true", "y_pred").write.mode("overwrite").parquet(
-            f"{pairs}/batch={epoch}")
-        stored = spark.read.parquet(pairs)
+        fresh_path = f"{pairs}/batch={epoch}"
+        batch.select("pair_id", *keys, "ts", "role", "y_true", "y_pred").write.mode("overwrite").parquet(fresh_path)
+        touched = spark.read.parquet(fresh_path).select(*keys).distinct()
+        stored = spark.read.parquet(pairs).join(touched, keys, "left_semi")
         m = score_pairs(stored, keys, "y_true", "y_pred", valid=F.col("role") == F.lit("test"),
                         medians="selection")
-        write_replace(m.select(*keys, *METRIC_COLUMNS), out)
+        rows = m.select(*keys, *METRIC_COLUMNS).withColumn("series_bucket", bucket_of("series_id", METRIC_BUCKETS))
+        upsert(spark, rows, out, keys, ["series_bucket"])
 
     return _run(s.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)

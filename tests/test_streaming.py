@@ -82,3 +82,15 @@ def test_metrics_stream_counts_a_pair_once(spark):
     assert (out.num_pts, out.rmse, out.mean_ae, out.cd) == (4, 2.5, 2.25, 0.9714)
     assert (out.med_ae, out.med_ape) == (2.0, 10.0)
     assert out.series_id == 7
+
+
+def test_metrics_stream_keeps_groups_a_batch_does_not_touch(spark):
+    tmp = tempfile.mkdtemp(prefix="nestcast-stream-")
+    p = [(1, 7, "m", TS(2024, 1, 1, 0), "test", 10.0, 12.0), (2, 8, "m", TS(2024, 1, 1, 0), "test", 5.0, 4.0),
+         (3, 8, "n", TS(2024, 1, 1, 0), "test", 3.0, 3.0)]
+    q = [(4, 7, "m", TS(2024, 1, 1, 1), "test", 20.0, 17.0)]
+    out = {(r.series_id, r.model): r for r in _drain(spark, jobs.stream_prediction_metrics, [p, q], PREDICTION_LOG, tmp).collect()}
+    assert set(out) == {(7, "m"), (8, "m"), (8, "n")}
+    assert (out[(7, "m")].num_pts, out[(7, "m")].mean_ae, out[(7, "m")].med_ae) == (2, 2.5, 2.5)
+    assert (out[(8, "m")].num_pts, out[(8, "m")].mean_ae) == (1, 1.0)
+    assert (out[(8, "n")].num_pts, out[(8, "n")].rmse) == (1, 0.0)
