@@ -153,7 +153,8 @@ def nested_forecast_fitted(spark: SparkSession, root: str) -> DataFrame:
     cols = ["series_id", "ts", "period_end", "dow", "hour", "n", "target", "pd_events_true",
             "pd_events_pred", "n_pred"]
     write_replace(run.rows.select(*cols), f"{out_dir}/scored_rows", ["period_end"])
-    metrics = score_pairs(spark.read.parquet(f"{out_dir}/scored_rows"), KEYS, "n", "n_pred")
+    # In-sample groups are whole series histories, so their medians are selected across tasks.
+    metrics = score_pairs(spark.read.parquet(f"{out_dir}/scored_rows"), KEYS, "n", "n_pred", medians="selection")
     write_replace(metrics, f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/scored_rows").select(*cols)
 
