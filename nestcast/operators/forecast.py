@@ -164,12 +164,11 @@ def nested_forecast(hourly: DataFrame, forecast: DataFrame, keys: list[str], *,
     valid = None
     if true_count_thr > 0:
         valid = F.col(c.count) >= F.lit(true_count_thr)
-    # Held-out weeks bound a group (168 rows a week), so its medians are exact in the
-    # aggregate; in-sample groups are whole histories, so theirs are selected across tasks.
+    # A group holds at most one row per hour of a series (copies of an hour are dropped
+    # first), so its medians are exact in the aggregate: 8,784 values a year at most.
     metrics = score_pairs(
         to_score, group, c.count, f"{c.count}_pred", valid=valid, total_sum=not nothing_held_out,
         empty_sums="null", extra_aggs=[F.max("split_period").alias("split_period")],
-        medians="selection" if nothing_held_out else "group",
     )
     metrics = metrics.withColumn("mase", F.lit(None).cast("double"))
     metrics = _none_when_empty(metrics)
