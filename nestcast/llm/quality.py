@@ -121,7 +121,10 @@ def judged(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that break no rule, with their own columns only."""
     own = F.struct(*[F.col(c) for c in docs.columns]).alias("doc")
-    return judged(docs.select(own, F.col("text")), rules=rules).where("kept").select("doc.*")
+    out = judged(docs.select(own, F.col("text")), rules=rules)
+    # Spark would move a plain filter below the measures and write each of them out again
+    # wherever it is used; it leaves a filter on a partition-dependent value in place.
+    return out.withColumn("passes", F.col("kept") & (F.spark_partition_id() >= 0)).where("passes").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
