@@ -6,7 +6,8 @@ to compare: text found nowhere else fills the prefix of most documents. A pair m
 under several such orders, and a parity sketch must allow it, before its sets are compared.
 
 Equal sets count as one from the start. In each crowd around a shared shingle, documents are
-first compared with its most typical member; only what that leaves apart is paired up.
+first compared with single members, which joins most of them; only what that leaves apart is
+paired up.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SKETCH = 8  # 64-bit words of a parity sketch
 #: Tie-breaks of the global orders; each orders equally frequent shingles in its own way.
 ORDERS = (lambda token: token, lambda token: F.hash(token))
 
+HUBS = 3  # times that every crowd is compared with one of its members
+
 BITS = [f"s{i}" for i in range(SKETCH)]
 
 
@@ -82,10 +85,10 @@ def _sets(docs: DataFrame, id_column: str, text_column: str, size: int, percent:
 def _prefixes(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """(set, token) where the token lies in the set's prefix and in another set too.
 
-    in_0, in_1, ... tell under which orders; own counts the set's listed shingles that no
-    other set has.
+    in_0, in_1, ... tell under which orders; own is the share of the set's listed shingles
+    that no other set has.
     """
-    tokens = rows.where("set is not null").select("set", "surplus", F.explode("tokens").alias("token"))
+    tokens = rows.where("set is not null").select("set", "surplus", F.size("tokens").alias("listed"), F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.min("set").alias("low"), F.max("set").alias("high"))
     shared = tokens.join(common.where("low < high").select("token", "df"), "token").distinct()
     each = Window.partitionBy("set")
@@ -93,7 +96,7 @@ def _prefixes(spark: SparkSession, rows: DataFrame) -> DataFrame:
     ranks = {f"in_{i}": F.row_number().over(each.orderBy("df", order(F.col("token")), "token")) <= F.col("room")
              for i, order in enumerate(ORDERS)}
     out = shared.withColumns(ranks).where(" or ".join(ranks))
-    return stored(spark, out.select("set", "token", (F.col("surplus") - F.col("room")).alias("own"), *ranks), "prefixes")
+    return stored(spark, out.select("set", "token", (1 - (F.col("room") + F.col("surplus")) / F.col("listed")).alias("own"), *ranks), "prefixes")
 
 
 def _possible(percent: int) -> Column:
@@ -126,16 +129,27 @@ def _linked_sets(spark: SparkSession, docs: DataFrame, rows: DataFrame, text_col
     chosen = texts.join(sketch.select("key", "set"), "key").dropDuplicates(["key"])
     sets = stored(spark, chosen.select("set", whole("text").alias("shingles")), "sets")
 
-    typical = prefixes.where("in_0").groupBy("token").agg(F.min(F.struct("own", "set")).alias("hub"))
-    hubs = prefixes.where("in_0").join(typical, "token").select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b"))
-    links = stored(spark, _verified(hubs.where("a < b").distinct(), sets, percent), "links")
-    found = components(spark, links)
-
-    members = prefixes.join(sketch.drop("key"), "set").join(found, F.col("set") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "set"))
+    def members(found: DataFrame | None) -> DataFrame:
+        """The prefixes with the component that each set is known to be in."""
+        if found is None:
+            return prefixes.withColumn("component", F.col("set"))
+        return prefixes.join(found, F.col("set") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set"))
+
+    links = found = None
+    for turn in range(HUBS):
+        crowd = members(found).where("in_0")
+        # First the most typical set around each shingle, then that of any component there.
+        choice = F.struct(F.xxhash64("component", "token") if turn else F.lit(0), "own", "set", "component")
+        hubs = crowd.join(crowd.groupBy("token").agg(F.min(choice).alias("hub")), "token").where("component <> hub.component")
+        pairs = hubs.select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct()
+        new = _verified(pairs, sets, percent)
+        links = stored(spark, new if links is None else links.unionByName(new), "links")
+        found = components(spark, links)
+
+    crowd = members(found).join(sketch.drop("key"), "set")
     pairs = None
     for i in range(len(ORDERS)):
-        side = members.where(f"in_{i}")
+        side = crowd.where(f"in_{i}")
         new = side.alias("a").join(side.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("a.set") < F.col("b.set"))
                                    & (F.col("a.component") != F.col("b.component")) & _possible(percent))
         new = new.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
