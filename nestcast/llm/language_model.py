@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestcast.llm.texts import mixed, row_key, stored, table, word_hashes, words_of
+from nestcast.llm.texts import bucketed, mixed, row_key, stored, table, word_hashes, words_of
 
 ORDER = 3
 SHARE = 1e-6  # of all training tokens; what an n-gram needs to have arcs
@@ -147,15 +147,6 @@ def trained(docs: DataFrame, text_column: str = "text", order: int = ORDER) -> t
     return arcs, total, distinct
 
 
-def _places(bucket_of: np.ndarray, buckets: int, **columns: np.ndarray) -> pd.DataFrame:
-    """Columns cut into one row per bucket, each value an array's bytes."""
-    order = np.argsort(bucket_of, kind="stable")
-    cuts = np.searchsorted(bucket_of[order], np.arange(buckets + 1))
-    columns = {c: x[order] for c, x in columns.items()}
-    return pd.DataFrame([{"bucket": b, **{c: x[i:j].tobytes() for c, x in columns.items()}}
-                         for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if j > i])
-
-
 def _rare_words(group: pd.DataFrame) -> pd.DataFrame:
     """Count a bucket's words over all texts, and sum log10(count + 1) for each text."""
     read = lambda c, kind: np.concatenate([np.frombuffer(x, kind) for x in group[c]])
@@ -201,7 +192,7 @@ def scored(spark: SparkSession, docs: DataFrame, training: Column, id_column: st
                 frame[c] = batch[c].to_numpy()
             yield frame.reindex(columns=names).astype({c: object for c in names[8:]}).where(lambda x: x.notna(), None)
             words, doc, n = (np.concatenate(x) for x in zip(*rare, strict=True))
-            parts = _places((mixed(words) % np.uint64(buckets)).astype(np.int64), buckets, words=words, doc=doc, n=n)
+            parts = bucketed((mixed(words) % np.uint64(buckets)).astype(np.int64), buckets, words=words, doc=doc, n=n)
             if len(parts):
                 parts["docs"], parts["learned"] = batch["key"].to_numpy("<i8").tobytes(), batch["trained"].to_numpy("u1").tobytes()
                 yield parts.reindex(columns=names).astype(object).where(lambda x: x.notna(), None)

@@ -8,9 +8,10 @@ that run Python inside tasks work on UTF-8 bytes.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,21 +102,18 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def bucketed(bucket_of: np.ndarray, buckets: int, **columns: np.ndarray) -> pd.DataFrame:
+    """Columns cut into one row per bucket, each value an array's bytes."""
+    order = np.argsort(bucket_of, kind="stable")
+    cuts = np.searchsorted(bucket_of[order], np.arange(buckets + 1))
+    columns = {c: x[order] for c, x in columns.items()}
+    return pd.DataFrame([{"bucket": b, **{c: x[i:j].tobytes() for c, x in columns.items()}}
+                         for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if j > i])
+
+
 def words_of(text: str | None, lower: bool = False) -> list[bytes]:
     """The words of a text; none where it is null."""
     if not text:
         return []
     data = text.encode("utf-8", "surrogatepass")
     return (data.lower() if lower else data).split()
-
-
-def batches_of(items: Iterable, size: int) -> Iterable[list]:
-    """Lists of up to ``size`` items each."""
-    held = []
-    for x in items:
-        held.append(x)
-        if len(held) == size:
-            yield held
-            held = []
-    if held:
-        yield held
