@@ -170,7 +170,7 @@ def grouped(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int =
         "key", "id", "n", F.coalesce("component", "set").alias("group"))
     own = stored(spark, own, "groups")
     several = own.where("group is not null").groupBy("group").agg(
-        F.min(F.struct("id", "key")).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key")).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
     return own.join(stored(spark, several.drop("rows"), "groups"), "group", "left").select(
         "key", "id", "n", F.coalesce("first.id", "id").alias("component"), F.coalesce("first.key", "key").alias("first_key"))
 
@@ -184,12 +184,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, size: int = 5, percent: in
     rows = stored(spark, grouped(spark, docs, size, percent, id_column, text_column), "near-duplicates")
     gone = rows.where("key <> first_key").select("key").distinct()
     repeated = stored(spark, rows.where("key = first_key").groupBy("key").count().where("count > 1").select("key"), "repeated")
-    keyed = docs.select("*", row_key(id_column, text_column).alias("_row_key"))
-    match = lambda other: keyed["_row_key"] == other["key"]
-    single = keyed.join(stored(spark, gone.unionByName(repeated), "dropped"), F.col("_row_key") == F.col("key"), "left_anti")
+    keyed = docs.select(row_key(id_column, text_column).alias("key"), F.struct(*[F.col(c) for c in docs.columns]).alias("doc"))
+    out = keyed.join(stored(spark, gone.unionByName(repeated), "dropped"), "key", "left_anti")
     if not repeated.isEmpty():
-        single = single.unionByName(keyed.join(repeated, match(repeated), "left_semi").dropDuplicates(["_row_key"]))
-    return single.drop("_row_key")
+        out = out.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return out.select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

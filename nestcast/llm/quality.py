@@ -69,7 +69,11 @@ def _repeated_words(out: DataFrame) -> DataFrame:
     covered = F.transform("_starts", lambda s, k: F.least(
         F.coalesce(F.get("_starts", k + 1) - s, F.lit(WINDOW)), F.lit(WINDOW)))
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)
-    return out.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long"))
+    # Spark moves a filter on a measure below the steps above and writes each of them out again
+    # wherever it is used, which grows beyond measure. A value that depends on the partition
+    # keeps filters above it.
+    here = F.spark_partition_id() >= 0
+    return out.withColumn("n_repeat_words", F.when(here, F.coalesce(total, F.lit(0)).cast("long")))
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -121,10 +125,7 @@ def judged(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that break no rule, with their own columns only."""
     own = F.struct(*[F.col(c) for c in docs.columns]).alias("doc")
-    out = judged(docs.select(own, F.col("text")), rules=rules)
-    # Spark would move a plain filter below the measures and write each of them out again
-    # wherever it is used; it leaves a filter on a partition-dependent value in place.
-    return out.withColumn("passes", F.col("kept") & (F.spark_partition_id() >= 0)).where("passes").select("doc.*")
+    return judged(docs.select(own, F.col("text")), rules=rules).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
