@@ -18,13 +18,18 @@ ISO_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{2})(?::(\d
 EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
+def _trimmed(text: str | Column) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(col(text), r"^\s+|\s+$", "")
+
+
 def parse_iso_date(text: str | Column) -> Column:
     """Date of a year-month-day string after trimming white space; NULL when invalid.
 
     An impossible calendar date (2023-02-29, 2024-13-01) is NULL, as is any other
     layout (day first, compact digits, words, empty text). A trailing time is ignored.
     """
-    t = F.trim(col(text))
+    t = _trimmed(text)
     ok = t.rlike(ISO_DATE_PATTERN)
     ymd = F.concat_ws(
         "-",
@@ -41,7 +46,7 @@ def parse_iso_timestamp(text: str | Column) -> Column:
     Midnight when no time follows the date; NULL when the date is invalid or the time is
     not a real time of day.
     """
-    t = F.trim(col(text))
+    t = _trimmed(text)
     d = parse_iso_date(t)
     hh = F.regexp_extract(t, ISO_DATE_PATTERN, 4)
     mm = F.regexp_extract(t, ISO_DATE_PATTERN, 5)
@@ -104,22 +109,11 @@ def hour_of(ts: str | Column) -> Column:
     return F.hour(col(ts)).cast("int")
 
 
-def micros_since_epoch(ts: str | Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a zone-free timestamp."""
-    return F.expr(f"timestampdiff(MICROSECOND, {EPOCH_NTZ}, {_sql(ts)})")
-
-
 def ntz_from_micros(us: str | Column) -> Column:
     """Zone-free timestamp that lies ``us`` microseconds after 1970-01-01 00:00."""
     return F.timestamp_add("MICROSECOND", col(us), F.expr(EPOCH_NTZ))
 
 
-def _sql(c: str | Column) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("pass a column name")
-
-
 def with_calendar_parts(df, ts_col: str, date: str = "date", hour: str = "hour", dow: str = "dow",
                         period_end: str | None = None):
     """Add the date, hour 0-23, weekday (Monday 1) and optionally the week's Sunday."""

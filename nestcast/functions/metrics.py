@@ -50,6 +50,7 @@ class PairAggregates:
         if valid is not None:
             ok = ok & valid
         self.ok = F.coalesce(ok, F.lit(False))
+        self.valid_filter = valid
         self.y = F.when(self.ok, col(y).cast("double"))
         self.p = F.when(self.ok, col(p).cast("double"))
         self.e = self.y - self.p

@@ -108,12 +108,14 @@ def _pick_target(rows: DataFrame, percentiles: list[float] | None) -> DataFrame:
     """Turn an array of per-percentile targets into one row per percentile."""
     if percentiles is None:
         return rows
-    labels = F.array(*[F.lit(int(p)) for p in percentiles])
+    whole = all(float(p).is_integer() for p in percentiles)
+    labels = F.array(*[F.lit(int(p) if whole else float(p)) for p in percentiles])
+    # The labels are exploded, not the targets: a row without a profile cell has none of
+    # those, yet its series still belongs to every percentile.
     return (
-        rows.select("*", F.posexplode(F.col("target")).alias("_i", "_t"))
-        .withColumn("percentile", F.element_at(labels, F.col("_i") + 1))
-        .drop("target", "_i")
-        .withColumnRenamed("_t", "target")
+        rows.select("*", F.posexplode(labels).alias("_i", "percentile"))
+        .withColumn("target", F.get("target", F.col("_i")))
+        .drop("_i")
     )
 
 
@@ -185,10 +187,6 @@ def _none_when_empty(metrics: DataFrame) -> DataFrame:
     return out
 
 
-def backtest_columns(metrics: DataFrame, keys: list[str], scenario: list[str] | None = None) -> DataFrame:
-    return metrics.select(*keys, *(scenario or []), *BACKTEST_COLUMNS)
-
-
 def nested_forecast_future(hourly: DataFrame, forecast: DataFrame, keys: list[str], *,
                            cols: Columns = Columns(), num_test_pds: int = 0, overlap: bool = True,
                            estimator: str = "percentile", percentile: float | list[float] = 50,

@@ -140,12 +140,8 @@ def bin_means(df: DataFrame, keys: list[str], ts_col: str, value_col: str, freq:
     ids = list(dedup_on or [])
     src = df.select(*keys, *ids, F.col(ts_col).alias("_ts"), v.alias("_v"))
     group = [*keys, "_bin"]
-    if f.kind == "fixed" and DAY_US % f.width_us != 0:
-        first = src.groupBy(*keys).agg(F.min("_ts").alias("_t0"))
-        first = first.withColumn(
-            "_origin", F.floor(micros_since_epoch_col(F.col("_t0")) / F.lit(DAY_US)) * F.lit(DAY_US)
-        ).drop("_t0")
-        src = src.join(first, keys, "inner").withColumn("_bin", bin_index(F.col("_ts"), f, F.col("_origin")))
+    if _has_own_origin(f):
+        src = src.join(_first_days(src, keys, "_ts"), keys, "inner").withColumn("_bin", bin_index(F.col("_ts"), f, F.col("_origin")))
         group.append("_origin")
     else:
         src = src.withColumn("_bin", bin_index(F.col("_ts"), f))
@@ -154,6 +150,17 @@ def bin_means(df: DataFrame, keys: list[str], ts_col: str, value_col: str, freq:
     return src.groupBy(*group).agg(F.avg("_v").alias("_mean"))
 
 
+def _has_own_origin(f: Freq) -> bool:
+    """Whether bins count from each series' first day, as their width doesn't divide a day."""
+    return f.kind == "fixed" and DAY_US % f.width_us != 0
+
+
+def _first_days(df: DataFrame, keys: list[str], ts_col: str) -> DataFrame:
+    """Per key: ``_origin``, the midnight before its first timestamp, in microseconds."""
+    first = F.floor(micros_since_epoch_col(F.min(F.col(ts_col))) / F.lit(DAY_US)) * F.lit(DAY_US)
+    return df.groupBy(*keys).agg(first.alias("_origin"))
+
+
 HALO = 4           # knots borrowed from neighbouring blocks, enough for every slope rule
 BLOCK_BINS = 4096  # bins per block of a series' grid
 # Knots borrowed on each side by a block of the interpolating cubic spline. Its curvature
@@ -304,6 +311,8 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}")
+    if method == "spline" and order != 3:
+        raise ValueError(f"smoothing splines are cubic; order must be 3, not {order}")
     if method == "polynomial":
         if order >= 5 and order % 2 == 1:
             from nestcast.operators.splines import fill_with_interpolating_spline
@@ -449,11 +458,14 @@ def downsample_first(df: DataFrame, keys: list[str], ts_col: str, value_col: str
     dense), NULL when none of its rows has a value.
     """
     f = parse_freq(freq)
-    b = bin_index(F.col(ts_col), f)
-    out = df.groupBy(*keys, b.alias("_bin")).agg(
+    group, origin = [*keys], None
+    if _has_own_origin(f):
+        df = df.join(_first_days(df, keys, ts_col), keys, "inner")
+        group, origin = [*keys, "_origin"], F.col("_origin")
+    out = df.groupBy(*group, bin_index(F.col(ts_col), f, origin).alias("_bin")).agg(
         F.min_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(ts_col))).alias(value_col)
     )
-    return out.select(*keys, bin_label(F.col("_bin"), f).alias(ts_col), value_col)
+    return out.select(*keys, bin_label(F.col("_bin"), f, origin).alias(ts_col), value_col)
 
 
 def coverage(binned: DataFrame, keys: list[str], freq: str = "1h") -> DataFrame:
@@ -474,14 +486,15 @@ def coverage(binned: DataFrame, keys: list[str], freq: str = "1h") -> DataFrame:
     )
     per_knot = knots.groupBy(*keys).agg(F.count(F.lit(1)).alias("observed"), F.max(gap).alias("longest_gap"))
     out = bounds.join(per_knot, keys, "left")
+    origin = F.col("_origin") if extra else None
     bins = F.col("_gmax") - F.col("_gmin") + 1
     return out.select(
         *keys,
         bins.alias("bins"),
         F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
         F.coalesce(F.col("longest_gap"), bins).cast("long").alias("longest_gap"),
-        bin_label(F.col("_gmin"), f).alias("first_ts"),
-        bin_label(F.col("_gmax"), f).alias("last_ts"),
+        bin_label(F.col("_gmin"), f, origin).alias("first_ts"),
+        bin_label(F.col("_gmax"), f, origin).alias("last_ts"),
     )
 
 
@@ -495,14 +508,18 @@ def extract_target_dates(filled: DataFrame, raw: DataFrame, keys: list[str], ts_
     bin whose label equals it exactly, NULL otherwise. A first reading off the bin grid
     therefore finds no values; ``align=True`` starts the targets at the series' first
     bin label instead, so every target falls on the grid when ``step`` is a multiple of
-    the bin width.
+    the bin width. ``step="M"`` gives the month ends within the days of the readings.
     """
     span = raw.groupBy(*keys).agg(F.min(ts_col).alias("_t0"), F.max(ts_col).alias("_t1"))
     if align:
         first = filled.groupBy(*keys).agg(F.min(ts_col).alias("_f0"))
         span = span.join(first, keys, "inner").select(*keys, F.col("_f0").alias("_t0"), "_t1")
     fixed = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day|week)s?\s*", step)
-    if fixed:
+    if step == "M":
+        months = F.sequence(F.trunc(F.to_date("_t0"), "month"), F.trunc(F.to_date("_t1"), "month"), F.expr("interval 1 month"))
+        ends = span.select(*keys, F.to_date("_t1").alias("_last"), F.explode(F.transform(months, F.last_day)).alias(label))
+        targets = ends.where(F.col(label) <= F.col("_last")).select(*keys, F.to_timestamp_ntz(F.col(label).cast("string")).alias(label))
+    elif fixed:
         # Fixed steps are counted and generated in chunks, so a fine step over a long span
         # never builds one huge array; calendar steps (months, years) are few per series.
         step_us = int(fixed.group(1)) * STEP_US[fixed.group(2)]

@@ -51,6 +51,8 @@ def _with_selected_medians(out: DataFrame, df: DataFrame, keys: list[str], pa: P
     """Join the separately selected exact medians when ``pa`` leaves them out of ``raw``."""
     if pa.medians != "selection":
         return out
+    if pa.valid_filter is not None:  # unscored rows hold no median, and the scan can skip them
+        df = df.where(pa.valid_filter)
     med = selected_medians(df.select(*keys, *pa.median_inputs()), keys, ["_med_ae", "_med_ape"])
     return out.join(med, keys, "left")
 
@@ -131,7 +133,3 @@ def rank_models(metrics: DataFrame, keys: list[str], model_col: str = "model",
     """Rank models within each key by ascending ``by``; NULL last, ties by model name."""
     w = Window.partitionBy(*keys).orderBy(F.col(by).asc_nulls_last(), F.col(model_col).asc())
     return metrics.withColumn("model_rank", F.row_number().over(w).cast("int"))
-
-
-def as_pairs(y: str | Column, p: str | Column) -> tuple[Column, Column]:
-    return nan_to_null(col(y)), nan_to_null(col(p))

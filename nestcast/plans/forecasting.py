@@ -165,13 +165,20 @@ def future_predictions(spark: SparkSession, root: str, full_horizon: bool = Fals
 
 
 def _upsert_predictions(spark: SparkSession, root: str, job: str, df: DataFrame, cols: list[str]) -> DataFrame:
-    path = f"{job_folder(spark, job, root)}/hourly_predictions"
-    upsert(spark, df.select(*cols), path, ["series_id", "ts"], ["period_end"] if "period_end" in cols else ["series_id"])
-    return spark.read.parquet(path).select(*cols)
+    """Upsert one run's predictions into the job's table; returns those of this run.
+
+    The run is written on its own first, so it is computed once, and hours that earlier runs
+    predicted stay in the table but out of the result.
+    """
+    folder = job_folder(spark, job, root)
+    write_replace(df.select(*cols), f"{folder}/latest_run")
+    latest = spark.read.parquet(f"{folder}/latest_run").select(*cols)
+    upsert(spark, latest, f"{folder}/hourly_predictions", ["series_id", "ts"], ["period_end"] if "period_end" in cols else ["series_id"])
+    return latest
 
 
 def nested_forecast_future_job(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert future hourly predictions by (series_id, ts); returns the predictions table."""
+    """Upsert future hourly predictions by (series_id, ts); returns this run's grid."""
     return _upsert_predictions(spark, root, "future_predictions", future_predictions(spark, root), FUTURE_COLUMNS)
 
 
@@ -181,6 +188,13 @@ def nested_forecast_future_full_job(spark: SparkSession, root: str) -> DataFrame
                                future_predictions(spark, root, full_horizon=True), FUTURE_COLUMNS)
 
 
+def future_from_daily_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Spread daily forecasts over future hours by each series' median share of its day."""
+    hourly = tables.hourly_counts(spark, root).withColumn("period_end", F.col("date"))
+    out = nested_forecast_future(hourly, tables.daily_forecasts(spark, root), KEYS, period_unit="day")
+    return out.select(*FUTURE_COLUMNS)
+
+
 def percentile_sweep(spark: SparkSession, root: str, percentiles=tuple(SWEEP_PERCENTILES),
                      inputs=None) -> DataFrame:
     """One backtest per candidate share percentile, all in one plan."""
@@ -231,11 +245,13 @@ def tuned_future(spark: SparkSession, root: str) -> DataFrame:
     cands = SWEEP_PERCENTILES
     all_p = fit_profile(hourly, KEYS, "n_prc_pd", "dow", "hour", "percentile", list(cands))
     best = best_percentile(spark, root, inputs).select("series_id", "percentile")
-    profile = all_p.join(best, KEYS, "left").withColumn(
-        "percentile", F.coalesce(F.col("percentile"), F.lit(50)).cast("int"))
+    tuned = F.coalesce(F.col("percentile"), F.lit(50)).cast("int")
+    profile = all_p.join(best, KEYS, "left").withColumn("percentile", tuned)
     idx = F.array_position(F.array(*[F.lit(p) for p in cands]), F.col("percentile"))
     profile = profile.withColumn("target", F.element_at(F.col("target"), idx.cast("int")))
-    out = nested_forecast_future(hourly, forecast, KEYS, profile=profile)
+    out = nested_forecast_future(hourly, forecast, KEYS, profile=profile.drop("percentile"))
+    # Joined by series, so that hours without a profile cell have their percentile too.
+    out = out.join(best, KEYS, "left").withColumn("percentile", tuned)
     return out.select("series_id", "ts", "percentile", "target", "pd_events_pred", "n_pred", "period_end")
 
 

@@ -146,6 +146,13 @@ def target_dates(spark, root):
                                    "value_interp", "1 day", "target_date")
 
 
+def month_end_values(spark, root):
+    """Daily means, gaps filled by straight lines, at every month end within the readings."""
+    raw = tables.read_table(spark, root, "raw_readings")
+    out = rs.extract_target_dates(_fill(spark, root, "linear", freq="D"), raw, KEYS, "ts", "value_interp", "M")
+    return out.select(*KEYS, F.to_date("target_date").alias("target_date"), "value_interp")
+
+
 def overlay(spark, root):
     return rs.overlay(readings(spark, root), interpolated(spark, root), KEYS, "ts", "value", "value_interp")
 

@@ -51,17 +51,21 @@ def upsert(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
 
     ``partition_by`` columns must be functions of ``keys`` (a row never moves between
     partitions), so only partitions present in ``df`` can change and only those are
-    read and rewritten.
+    read and rewritten. ``df`` is read several times; pass a stored one.
     """
     if not table_exists(spark, path):
         write_replace(df, path, partition_by)
         return
     existing = spark.read.schema(df.schema).parquet(path)
-    touched = df.select(*partition_by).distinct()
-    kept = (
-        existing.join(touched, partition_by, "left_semi")
-        .join(df.select(*keys), keys, "left_anti")
-    )
+    # At most one row per partition of the table; as literals they prune its scan.
+    touched = df.select(*partition_by).distinct().collect()
+    for c in partition_by:
+        values = {row[c] for row in touched}
+        inside = F.col(c).isin([v for v in values if v is not None])
+        existing = existing.where(inside | F.col(c).isNull() if None in values else inside)
+    if len(partition_by) > 1:
+        existing = existing.join(df.select(*partition_by).distinct(), partition_by, "left_semi")
+    kept = existing.join(df.select(*keys), keys, "left_anti")
     merged = kept.unionByName(df).checkpoint(eager=True)
     (
         rebalanced(merged, partition_by).write.mode("overwrite")

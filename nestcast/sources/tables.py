@@ -77,6 +77,7 @@ SCHEMAS = {
     "raw_readings": RAW_READINGS,
     "hourly_counts": HOURLY_COUNTS,
     "period_forecasts": PERIOD_FORECASTS,
+    "daily_forecasts": PERIOD_FORECASTS,
     "prediction_log": PREDICTION_LOG,
     "date_strings": DATE_STRINGS,
 }
@@ -107,6 +108,11 @@ def period_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "period_forecasts").dropDuplicates(["series_id", "ds"])
 
 
+def daily_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily forecasts, one row per (series_id, ds); repeated rows count once."""
+    return read_table(spark, root, "daily_forecasts").dropDuplicates(["series_id", "ds"])
+
+
 def raw_readings(spark: SparkSession, root: str) -> DataFrame:
     """Sensor readings, one row per reading_id, with NaN values turned into NULL."""
     return clean_readings(read_table(spark, root, "raw_readings"))
@@ -132,8 +138,3 @@ def date_strings(spark: SparkSession, root: str) -> DataFrame:
 
 def series_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "series_catalog")
-
-
-def first_of(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Project ``cols`` in order; a small helper for fixed output schemas."""
-    return df.select(*[F.col(c) for c in cols])
