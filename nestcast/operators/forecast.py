@@ -166,16 +166,23 @@ def nested_forecast(hourly: DataFrame, forecast: DataFrame, keys: list[str], *,
     valid = None
     if true_count_thr > 0:
         valid = F.col(c.count) >= F.lit(true_count_thr)
-    # A group holds at most one row per hour of a series (copies of an hour are dropped
-    # first), so its medians are exact in the aggregate: 8,784 values a year at most.
+    metrics = holdout_metrics(to_score, group, c, valid, total_sum=not nothing_held_out)
+    test_rows = None if nothing_held_out else to_score
+    return NestedForecast(predict(scored, c) if not multi_p else scored, test_rows, metrics)
+
+
+def holdout_metrics(rows: DataFrame, group: list[str], c: Columns = Columns(), valid=None,
+                    total_sum: bool = True) -> DataFrame:
+    """One metric row per group of scored rows, with their ``split_period``.
+
+    A group holds at most one row per hour of a series (copies of an hour are dropped
+    first), so its medians are exact in the aggregate: 8,784 values a year at most.
+    """
     metrics = score_pairs(
-        to_score, group, c.count, f"{c.count}_pred", valid=valid, total_sum=not nothing_held_out,
+        rows, group, c.count, f"{c.count}_pred", valid=valid, total_sum=total_sum,
         empty_sums="null", extra_aggs=[F.max("split_period").alias("split_period")],
     )
-    metrics = metrics.withColumn("mase", F.lit(None).cast("double"))
-    metrics = _none_when_empty(metrics)
-    test_rows = None if nothing_held_out else to_score
-    return NestedForecast(predict(scored, c) if not multi_p else scored, test_rows, metrics)
+    return _none_when_empty(metrics.withColumn("mase", F.lit(None).cast("double")))
 
 
 def _none_when_empty(metrics: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from nestcast.operators.forecast import (
     Columns,
     attach_period_forecast,
     attach_profile,
+    holdout_metrics,
+    holdout_rows,
     nested_forecast,
     nested_forecast_future,
     true_count_threshold,
@@ -62,14 +64,15 @@ def backtest_metrics(spark: SparkSession, root: str, **options) -> DataFrame:
 def nested_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Backtest with one held-out week (shared with training), median shares.
 
-    Writes all scored rows with ``is_test``, the test rows and the metrics table, then
-    returns the written metrics.
+    Writes all scored rows with ``is_test`` once; the tables of test rows and metrics are
+    made from those. Returns the written metrics.
     """
     out_dir = job_folder(spark, "nested_backtest", root)
-    run = backtest(spark, root)
-    write_replace(run.rows.select(*_row_columns()), f"{out_dir}/scored_rows", ["period_end"])
-    write_replace(run.test_rows.select(*_row_columns()), f"{out_dir}/test_rows", ["period_end"])
-    write_replace(run.metrics.select(*KEYS, *BACKTEST_COLUMNS), f"{out_dir}/metrics")
+    run = backtest(spark, root, score=False)
+    write_replace(run.rows.select(*_row_columns(), "split_period"), f"{out_dir}/scored_rows", ["period_end"])
+    test_rows = holdout_rows(spark.read.parquet(f"{out_dir}/scored_rows"))
+    write_replace(test_rows.select(*_row_columns()), f"{out_dir}/test_rows", ["period_end"])
+    write_replace(holdout_metrics(test_rows, KEYS).select(*KEYS, *BACKTEST_COLUMNS), f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics").select(*KEYS, *BACKTEST_COLUMNS)
 
 

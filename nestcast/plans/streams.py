@@ -54,4 +54,4 @@ def period_shares(spark: SparkSession, root: str) -> DataFrame:
 def prediction_metrics(spark: SparkSession, root: str) -> DataFrame:
     cols = ["series_id", "model", "num_pts", "cd", "ev", "rmse", "mean_ae", "med_ae", "mean_ape", "med_ape",
             "weighted_ape"]
-    return _run(spark, root, "stream_prediction_metric_upserts", "prediction_log", jobs.stream_prediction_metrics, cols)
+    return _run(spark, root, "stream_prediction_metric_buckets", "prediction_log", jobs.stream_prediction_metrics, cols)

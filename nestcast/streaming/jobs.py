@@ -23,6 +23,7 @@ from nestcast.functions.numeric import nan_to_null
 from nestcast.operators import resample as rs
 from nestcast.operators.scoring import score_pairs
 from nestcast.operators.shares import share_of_period
+from nestcast.session import cut_lineage
 from nestcast.sources.sinks import bucket_of, table_exists, upsert
 from nestcast.sources.tables import HOURLY_COUNTS, PREDICTION_LOG, RAW_READINGS
 
@@ -107,7 +108,8 @@ def stream_period_shares(spark: SparkSession, folder: str, out: str, checkpoint:
             stored = stored.join(new.select("series_id", "ts"), ["series_id", "ts"], "left_anti")
             rows = stored.unionByName(new)
         shares = share_of_period(rows, ["series_id"], "period_end", ["n"])
-        upsert(spark, shares.select(*cols, "n_sum_pd", "n_prc_pd"), out, ["series_id", "ts"], ["period_end"])
+        shares = cut_lineage(spark, shares.select(*cols, "n_sum_pd", "n_prc_pd"))
+        upsert(spark, shares, out, ["series_id", "ts"], ["period_end"])
 
     return _run(s.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
 
@@ -122,7 +124,8 @@ def stream_prediction_metrics(spark: SparkSession, folder: str, out: str, checkp
 
     The stream keeps each pair_id once (its state is the ids seen). Each batch's new
     pairs go to the table ``pairs`` (default: ``out`` + ``_pairs``) in a folder named by
-    the batch id, so a replayed batch overwrites its own files. Then only the
+    the batch id, so a replayed batch overwrites its own files, and below it by a bucket of
+    series_id, so that only the buckets a batch touches are read. Then only the
     (series_id, model) groups the batch touched are scored again from their stored pairs
     and upserted into ``out`` (partitioned by a bucket of series_id), so a batch costs
     the history of the groups it touches, not of all groups. Exact medians need every
@@ -135,12 +138,15 @@ def stream_prediction_metrics(spark: SparkSession, folder: str, out: str, checkp
 
     def apply(batch: DataFrame, epoch: int) -> None:
         fresh_path = f"{pairs}/batch={epoch}"
-        batch.select("pair_id", *keys, "ts", "role", "y_true", "y_pred").write.mode("overwrite").parquet(fresh_path)
-        touched = spark.read.parquet(fresh_path).select(*keys).distinct()
-        stored = spark.read.parquet(pairs).join(touched, keys, "left_semi")
+        fresh = batch.select("pair_id", *keys, "ts", "role", "y_true", "y_pred", bucket_of("series_id", METRIC_BUCKETS).alias("series_bucket"))
+        fresh.write.mode("overwrite").partitionBy("series_bucket").parquet(fresh_path)
+        touched = spark.read.parquet(fresh_path).select("series_bucket", *keys).distinct()
+        buckets = [r[0] for r in touched.select("series_bucket").distinct().collect()]
+        stored = spark.read.parquet(pairs).where(F.col("series_bucket").isin(buckets))
+        stored = stored.join(touched.select(*keys), keys, "left_semi")
         m = score_pairs(stored, keys, "y_true", "y_pred", valid=F.col("role") == F.lit("test"),
                         medians="selection")
         rows = m.select(*keys, *METRIC_COLUMNS).withColumn("series_bucket", bucket_of("series_id", METRIC_BUCKETS))
-        upsert(spark, rows, out, keys, ["series_bucket"])
+        upsert(spark, cut_lineage(spark, rows), out, keys, ["series_bucket"])
 
     return _run(s.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
