@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 # Spark already runs a task on every core; a job may ask for more threads before it starts.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-LIMIT = 1_000_000  # distinct pieces that a worker process remembers
+LIMIT = 2_000_000  # distinct pieces that a worker process remembers
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -76,5 +76,15 @@ def byte_level_encoder(model: bytes) -> PieceEncoder:
     """
     tokenizer = Tokenizer.from_str(model.decode())
     encode = lambda texts: [as_bytes(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return PieceEncoder(lambda t: encode([t])[0], lambda new: encode([f" {x}" for x in new]),
-                        lambda piece: not piece or piece[0].isspace())
+    marks = dict(zip(("", ".", ","), encode(["", ".", ","]), strict=True))
+
+    def pieces(new: list[str]) -> list[bytes]:
+        """Encode pieces; a full stop or comma after a letter is apart from the word, which may be known."""
+        parts = [(x[:-1], x[-1]) if x[-1] in ".," and x[-2:-1].isalpha() else (x, "") for x in new]
+        words = list({w for w, _ in parts}.difference(encoder.known))
+        found = dict(zip(words, encode([f" {w}" for w in words]), strict=True))
+        encoder.known.update((w, x) for w, x in found.items() if len(w) <= 64)
+        return [(found[w] if w in found else encoder.known[w]) + marks[mark] for w, mark in parts]
+
+    encoder = PieceEncoder(lambda t: encode([t])[0], pieces, lambda piece: not piece or piece[0].isspace())
+    return encoder
