@@ -22,6 +22,7 @@ from nestcast.llm.encoding import LIMIT, tokenizer_file
 from nestcast.llm.texts import table
 
 NONE = np.iinfo(np.int64).max
+TOGETHER = 50_000  # words merged at once, which bounds the arrays
 
 
 class WordCounter:
@@ -108,7 +109,8 @@ class WordCounter:
         if len(self.known) > LIMIT:
             self.known.clear()
         texts = [w.decode("utf-8", "surrogatepass") for w in words]
-        ready = dict(zip(words, self.plain(texts).tolist(), strict=True)) if texts else {}
+        counts = [n for i in range(0, len(texts), TOGETHER) for n in self.plain(texts[i:i + TOGETHER]).tolist()]
+        ready = dict(zip(words, counts, strict=True))
         for word, text in zip(words, texts, strict=True):
             if special := self.special.findall(text):
                 rest = [x for x in self.special.split(text) if x]
