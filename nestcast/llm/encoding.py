@@ -6,7 +6,9 @@ can't depend on the neighbour, and each distinct piece is encoded once per worke
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -14,10 +16,14 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
+from nestcast.llm.texts import Remembered
+
 # Spark already runs a task on every core; a job may ask for more threads before it starts.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 LIMIT = 2_000_000  # distinct pieces that a worker process remembers
+#: Latin letters, then ASCII punctuation but for the apostrophe, which may belong to the word.
+WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -74,17 +80,28 @@ def byte_level_encoder(model: bytes) -> PieceEncoder:
     Such a space starts a piece of its own, unless it stands before more white space or
     ends the text.
     """
+    spec = json.loads(model)
     tokenizer = Tokenizer.from_str(model.decode())
-    encode = lambda texts: [as_bytes(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    marks = dict(zip(("", ".", ","), encode(["", ".", ","]), strict=True))
+    spec["pre_tokenizer"]["use_regex"] = False
+    unsplit = Tokenizer.from_str(json.dumps(spec))
+    encode = lambda texts, by=tokenizer: [as_bytes(e.ids) for e in by.encode_batch_fast(texts, add_special_tokens=False)]
+    marks = Remembered(lambda mark: encode([mark])[0])
 
     def pieces(new: list[str]) -> list[bytes]:
-        """Encode pieces; a full stop or comma after a letter is apart from the word, which may be known."""
-        parts = [(x[:-1], x[-1]) if x[-1] in ".," and x[-2:-1].isalpha() else (x, "") for x in new]
-        words = list({w for w, _ in parts}.difference(encoder.known))
-        found = dict(zip(words, encode([f" {w}" for w in words]), strict=True))
+        """Encode pieces; in most, a word that may be known and marks after it are apart.
+
+        The pattern would leave such a word whole, so it is not applied to it.
+        """
+        marks.trim()
+        parts = {x: m.groups() for x in new if (m := WORD_AND_MARKS.fullmatch(x))}
+        words = list({w for w, _ in parts.values()}.difference(encoder.known))
+        found = dict(zip(words, encode([f" {w}" for w in words], unsplit), strict=True))
         encoder.known.update((w, x) for w, x in found.items() if len(w) <= 64)
-        return [(found[w] if w in found else encoder.known[w]) + marks[mark] for w, mark in parts]
+        others = [x for x in new if x not in parts]
+        out = dict(zip(others, encode([f" {x}" for x in others]), strict=True))
+        for x, (w, mark) in parts.items():
+            out[x] = (found[w] if w in found else encoder.known[w]) + marks[mark]
+        return [out[x] for x in new]
 
     encoder = PieceEncoder(lambda t: encode([t])[0], pieces, lambda piece: not piece or piece[0].isspace())
     return encoder
