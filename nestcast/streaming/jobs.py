@@ -99,11 +99,14 @@ def stream_period_shares(spark: SparkSession, folder: str, out: str, checkpoint:
     cols = ["series_id", "ts", "period_end", "n"]
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        new = batch.select(*cols)
-        weeks = new.select("series_id", "period_end").distinct()
-        rows = new
+        rows = batch.select(*cols)
         if table_exists(spark, out):
-            stored = spark.read.parquet(out).select(*cols)
+            # Read several times below; stored, the stream's state is gone through once.
+            new = cut_lineage(spark, rows)
+            weeks = new.select("series_id", "period_end").distinct()
+            # At most one value per partition of the table; as literals they prune its scan.
+            ends = [r[0] for r in weeks.select("period_end").distinct().collect()]
+            stored = spark.read.parquet(out).select(*cols).where(F.col("period_end").isin(ends))
             stored = stored.join(weeks, ["series_id", "period_end"], "left_semi")
             stored = stored.join(new.select("series_id", "ts"), ["series_id", "ts"], "left_anti")
             rows = stored.unionByName(new)

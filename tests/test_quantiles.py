@@ -67,6 +67,19 @@ def test_selected_medians_equal_in_group_medians(spark):
     assert selected == group
 
 
+def test_sketched_medians_stay_within_their_rank_error(spark):
+    rng = random.Random(4)
+    errors = {g: [rng.choice([rng.expovariate(1), 2.0]) for _ in range(n)] for g, n in ((0, 20_000), (1, 999), (2, 1))}
+    df = spark.createDataFrame([(g, 10.0, 10.0 + e) for g, v in errors.items() for e in v], "k long, y double, p double")
+    for r in score_pairs(df, ["k"], "y", "p", decimals=None, exact_medians=False).select("k", "med_ae", "med_ape").collect():
+        n = len(errors[r.k])
+        for got in (r.med_ae, r.med_ape / 10):
+            below = sum(e < got - 1e-9 for e in errors[r.k])
+            upto = sum(e <= got + 1e-9 for e in errors[r.k])
+            # The middle rank lies among the ranks of the returned value, give or take n / 1000.
+            assert below - n / 1000 - 1 <= n / 2 <= upto + n / 1000 + 1
+
+
 def test_median_without_keys(spark):
     rng = random.Random(11)
     vals = [rng.choice([rng.uniform(-1, 1), 0.5]) for _ in range(1001)] + [None]
