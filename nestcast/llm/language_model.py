@@ -1,19 +1,19 @@
 """Scores of texts under a backoff n-gram model of the corpus itself.
 
-The model keeps an n-gram if it makes up at least ``SHARE`` of all training tokens, so it has at
-most 1 / SHARE arcs of each order, however large the corpus: small enough for every task. Kept
-n-grams are the states of an automaton. A word either follows an arc of the current state or
-fails to the state of the next shorter context, at the price of that state's backoff weight,
-down to single words.
-
-Single words are all counted, and there is no bound on how many differ. Rare ones are therefore
-scored where they are counted: each task gets all places of its words, and sends back a sum
-per document.
+The model holds every n-gram of the training texts, however rare, so it grows with them. It acts
+as an automaton whose states are n-grams: a word either follows an arc of the current state or
+fails to the state of the next shorter context, at the price of that state's backoff weight, down
+to single words.
+
+Arcs and weights are stored tables, and places in texts look them up by joins on their hashes. In
+a training text every n-gram has an arc, so one look-up a word is enough; only other texts can
+fail. Single words that are frequent are known to every task as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +21,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestcast.llm.texts import bucketed, mixed, row_key, stored, table, word_hashes, words_of
+from nestcast.llm.texts import mixed, row_key, stored, table, word_hashes, words_of
 
 ORDER = 3
-SHARE = 1e-6  # of all training tokens; what an n-gram needs to have arcs
-DISCOUNT = 0.5  # taken off every kept count and left to words without an arc
+SHARE = 1e-6  # of all training tokens; what a word needs to be known to every task
+DISCOUNT = 0.5  # taken off every count and left to words without an arc
 END = np.uint64(0xE4D0F7E87)  # the token that ends a text and is the context of its first word
+PORTION = 1 << 20  # tokens that a task handles at a time
 
 
 def tokens_of(text: str | None) -> np.ndarray:
@@ -38,126 +39,133 @@ def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(context * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-class Arcs(NamedTuple):
-    """N-grams of one order, sorted by hash: counts, log10 probabilities, log10 backoff weights."""
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Rows and the tokens of their texts, in portions that bound a task's memory."""
+    for batch in batches:
+        tokens, start, size = [], 0, 0
+        for i, text in enumerate(batch["text"], 1):
+            tokens.append(tokens_of(text))
+            size += len(tokens[-1])
+            if size >= PORTION or i == len(batch):
+                yield batch.iloc[start:i], tokens
+                tokens, start, size = [], i, 0
 
-    key: np.ndarray
-    count: np.ndarray
-    score: np.ndarray
-    backoff: np.ndarray
 
-    def find(self, key: np.ndarray) -> np.ndarray:
-        """Positions of n-grams, -1 for those without an arc."""
-        if not len(self.key):
-            return np.full(len(key), -1)
-        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        return np.where(self.key[at] == key, at, -1)
+def ngrams(texts: list[np.ndarray], order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """For each token its place in its text, and by length the n-grams that end there and their contexts.
 
-
-def runs(tokens: np.ndarray, arcs: list[Arcs], orders: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For each order, the hash of the n-gram that ends at each token and its arc, or -1.
-
-    The state after a token is the longest of these with an arc. An n-gram only counts where
-    both shorter ones in it have arcs, which every frequent one has. One order beyond the
-    arcs given, 0 marks the n-grams that could have one.
+    A text's first n-grams begin with the end of the text before. Where a longer one would begin
+    even earlier, the longest possible stands in its place, and its context is 0.
     """
-    keys, found = [tokens], [arcs[0].find(tokens)]
-    for k in range(1, orders):
-        before, known = np.roll(keys[-1], 1), np.roll(found[-1], 1)
-        before[0], known[0] = END, arcs[0].find(np.array([END]))[0] if k == 1 else -1
-        key, possible = _joined(before, tokens), (known >= 0) & (found[-1] >= 0)
-        keys.append(key)
-        found.append(np.where(possible, arcs[k].find(key) if k < len(arcs) else 0, -1))
-    return keys, found
-
-
-def log_probability(tokens: np.ndarray, arcs: list[Arcs]) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each token is a frequent word, and its log10 probability in its state.
-
-    For other words that is only the price of failing down to single words.
+    tokens, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+    starts = np.cumsum(sizes) - sizes
+    at = np.arange(len(tokens)) - np.repeat(starts, sizes)
+    keys, contexts = [tokens], [np.zeros_like(tokens)]
+    for size in range(2, order + 1):
+        context = np.append(END, keys[-1][:-1])
+        context[starts] = END
+        keys.append(_joined(context, tokens))
+        contexts.append(np.where(at >= size - 2, context, np.uint64(0)))
+    return at, keys, contexts
+
+
+def _counted(docs: DataFrame, order: int) -> DataFrame:
+    """Occurrences of all n-grams, summed within each portion before they are shuffled.
+
+    context is an n-gram without its last word, suffix without its first; opening tells whether
+    it begins a text.
     """
-    _, found = runs(tokens, arcs, len(arcs))
-    values = lambda table, at: np.where(at >= 0, table[at], 0.0) if len(table) else np.zeros(len(at))
-    score = values(arcs[0].score, found[0])
-    for k in range(1, len(arcs)):
-        state = np.roll(found[k - 1], 1)
-        state[0] = arcs[0].find(np.array([END]))[0] if k == 1 else -1
-        score = np.where(found[k] >= 0, values(arcs[k].score, found[k]), score + values(arcs[k - 1].backoff, state))
-    return found[0], score
-
-
-def _counted(docs: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, ...]], columns: str) -> DataFrame:
-    """Occurrences over all texts, summed within each batch before they are shuffled."""
-    names = [c.split()[0] for c in columns.split(",")]
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts = [keys_of(tokens_of(t)) for t in batch["text"]]
-            whole = [np.concatenate(x) for x in zip(*parts, strict=True)]
-            _, first, n = np.unique(whole[0], return_index=True, return_counts=True)
-            yield pd.DataFrame({c: x[first].view(np.int64) for c, x in zip(names, whole, strict=True)} | {"n": n})
-
-    rows = docs.select("text").mapInPandas(count, f"{columns}, n long")
-    return rows.groupBy(*names).agg(F.sum("n").alias("n"))
-
-
-def _sorted(rows: pd.DataFrame) -> pd.DataFrame:
-    """Rows by their hash as an unsigned number."""
-    return rows.iloc[np.argsort(rows["key"].to_numpy(np.int64).view(np.uint64))]
-
-
-def _smoothed(rows: pd.DataFrame, above: Arcs) -> Arcs:
-    """Arcs of one order with probabilities, and the weights that their contexts fail with.
-
-    ``rows``: key, context (the n-gram without its last word), suffix (without its first) and n;
-    ``above``: the arcs of the order below, which hold both.
-    """
-    rows = _sorted(rows)
-    hashes = {c: rows[c].to_numpy(np.int64).view(np.uint64) for c in ("key", "context", "suffix")}
-    n = rows["n"].to_numpy(float)
-    context, suffix = above.find(hashes["context"]), above.find(hashes["suffix"])
-    chance = (n - DISCOUNT) / above.count[context]
-    # What a context's arcs take, and what the same words would get after failing.
-    taken = np.bincount(context, weights=chance, minlength=len(above.key))
-    shorter = np.bincount(context, weights=10 ** above.score[suffix], minlength=len(above.key))
-    above.backoff[:] = np.log10(np.maximum(1 - taken, 1e-12)) - np.log10(np.maximum(1 - shorter, 1e-12))
-    return Arcs(hashes["key"], n, np.log10(chance), np.zeros(len(rows)))
-
-
-def trained(docs: DataFrame, text_column: str = "text", order: int = ORDER) -> tuple[list[Arcs], int, int]:
-    """The automaton's arcs by order, the number of training tokens and that of different ones.
-
-    N-grams of the next order are only counted where both shorter ones have arcs: no other can
-    be frequent enough. The arcs are all that reaches the driver.
-    """
-    docs = docs.select(F.col(text_column).alias("text"))
-    words = stored(docs.sparkSession, _counted(docs, lambda t: (t,), "key long"), "words")
+        for _, texts in _portions(batches):
+            at, keys, contexts = ngrams(texts, order)
+            for size in range(1, order + 1):
+                own = np.flatnonzero(at >= size - 2)
+                key, first, n = np.unique(keys[size - 1][own], return_index=True, return_counts=True)
+                first = own[first]
+                suffix = keys[size - 2][first] if size > 1 else np.zeros_like(key)
+                yield pd.DataFrame({"size": size, "key": key.view(np.int64), "context": contexts[size - 1][first].view(np.int64),
+                                    "suffix": suffix.view(np.int64), "opening": at[first] == size - 2, "n": n})
+
+    rows = docs.select("text").mapInPandas(count, "size int, key long, context long, suffix long, opening boolean, n long")
+    return rows.groupBy("size", "key").agg(*[F.first(c).alias(c) for c in ("context", "suffix", "opening")], F.sum("n").alias("n"))
+
+
+class Model(NamedTuple):
+    """Arcs by length (key, n, score, opening), backoff weights by length (key, weight), and token counts."""
+
+    arcs: list[DataFrame]
+    weights: list[DataFrame]
+    total: int
+    distinct: int
+
+    @property
+    def unseen(self) -> float:
+        """log10 probability of a word that no training text has."""
+        return -float(np.log10(self.total + self.distinct + 1))
+
+
+def trained(docs: DataFrame, text_column: str = "text", order: int = ORDER) -> Model:
+    """The model of all n-grams in ``docs`` up to a length of ``order``."""
+    spark = docs.sparkSession
+    counts = stored(spark, _counted(docs.select(F.col(text_column).alias("text")), order), "counts")
+    words = counts.where("size = 1")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = _sorted(words.where(F.col("n") >= SHARE * total).toPandas())
-    n = top["n"].to_numpy(float)
-    arcs = [Arcs(top["key"].to_numpy(np.int64).view(np.uint64), n, np.log10((n + 1) / (total + distinct + 1)), np.zeros(len(n)))]
-    while len(arcs) < order and len(arcs[-1].key):
-        def grams(tokens: np.ndarray, known=tuple(arcs)) -> tuple[np.ndarray, ...]:
-            keys, found = runs(tokens, list(known), len(known) + 1)
-            at = np.flatnonzero(found[-1] >= 0)
-            return keys[-1][at], np.append(END, keys[-2])[at], keys[-2][at]
-
-        rows = _counted(docs, grams, "key long, context long, suffix long").where(F.col("n") >= SHARE * total)
-        arcs.append(_smoothed(rows.toPandas(), arcs[-1]))
-    return arcs, total, distinct
-
-
-def _rare_words(group: pd.DataFrame) -> pd.DataFrame:
-    """Count a bucket's words over all texts, and sum log10(count + 1) for each text."""
-    read = lambda c, kind: np.concatenate([np.frombuffer(x, kind) for x in group[c]])
-    sizes = [len(x) // 8 for x in group["docs"]]
-    shift = np.repeat(np.cumsum([0, *sizes[:-1]]), [len(x) // 4 for x in group["doc"]])
-    place, n, learned = read("doc", "<u4") + shift, read("n", "<u4"), read("learned", "u1")
-    _, word = np.unique(read("words", "<u8"), return_inverse=True)
-    count = np.bincount(word, weights=n * learned[place])[word]
-    sums = [np.bincount(place, weights=x, minlength=sum(sizes)) for x in (n, n * (count > 0), n * np.log10(count + 1))]
-    used = sums[0] > 0
-    return pd.DataFrame({"key": read("docs", "<i8")[used], "places": sums[0][used], "known": sums[1][used], "sum": sums[2][used]})
+    arcs, weights = [words.select("key", "n", F.log10((F.col("n") + 1) / F.lit(total + distinct + 1)).alias("score"), "opening")], []
+    for size in range(2, order + 1):
+        below = arcs[-1]
+        rows = (counts.where(F.col("size") == size)
+                .join(below.select(F.col("key").alias("suffix"), F.col("score").alias("shorter")), "suffix")
+                .join(below.select(F.col("key").alias("context"), F.col("n").alias("whole")), "context"))
+        rows = stored(spark, rows.select("key", "n", F.log10((F.col("n") - DISCOUNT) / F.col("whole")).alias("score"), "opening",
+                                         "context", "whole", "shorter"), "arcs")
+        # What a context's arcs leave, and what the same words would leave after failing.
+        left = DISCOUNT * F.count(F.lit(1)) / F.first("whole")
+        shorter = F.greatest(1 - F.sum(F.pow(F.lit(10.0), "shorter")), F.lit(1e-12))
+        weights.append(stored(spark, rows.groupBy(F.col("context").alias("key")).agg((F.log10(left) - F.log10(shorter)).alias("weight")), "weights"))
+        arcs.append(rows.select("key", "n", "score", "opening"))
+    return Model(arcs, weights, total, distinct)
+
+
+def _look_up(places: DataFrame, values: DataFrame, key: str, value: str) -> DataFrame:
+    """``places`` with the value of the n-gram in column ``key`` in its stead, null for none."""
+    return places.join(values.select(F.col("key").alias(key), F.col(value).alias(f"{key}_{value}")), key, "left").drop(key)
+
+
+def log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
+    """A row for every token of ``docs`` (key, text): the text's key, the token's place and its log10 probability."""
+    order = len(model.arcs)
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch, texts in _portions(batches):
+            at, keys, contexts = ngrams(texts, order)
+            columns = {f"gram{i}": x for i, x in enumerate(keys, 1)} | {f"context{i}": x for i, x in enumerate(contexts[1:], 1)}
+            yield pd.DataFrame({"doc": np.repeat(batch["key"].to_numpy(), [len(t) for t in texts]), "at": at,
+                                **{c: x.view(np.int64) for c, x in columns.items()}})
+
+    names = [f"gram{i}" for i in range(1, order + 1)] + [f"context{i}" for i in range(1, order)]
+    out = docs.select("key", "text").mapInPandas(places, ", ".join(["doc long", "at long", *[f"{c} long" for c in names]]))
+    score = F.lit(model.unseen)
+    for i, arcs in enumerate(model.arcs, 1):
+        if i > 1:
+            out = _look_up(out, model.weights[i - 2], f"context{i - 1}", "weight")
+            score = F.coalesce(F.col(f"context{i - 1}_weight"), F.lit(0.0)) + score
+        out = _look_up(out, arcs, f"gram{i}", "score")
+        score = F.coalesce(F.col(f"gram{i}_score"), score)
+    return out.select(F.col("doc").alias("key"), "at", score.alias("score"))
+
+
+def learned_log_probabilities(docs: DataFrame, model: Model) -> DataFrame:
+    """The same, without places, for texts that the model was trained on: their longest n-grams all have arcs."""
+    order = len(model.arcs)
+
+    def longest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch, texts in _portions(batches):
+            grams = ngrams(texts, order)[1][-1]
+            yield pd.DataFrame({"doc": np.repeat(batch["key"].to_numpy(), [len(t) for t in texts]), "gram": grams.view(np.int64)})
+
+    arcs = reduce(DataFrame.unionByName, [*[a.where("opening") for a in model.arcs[1:-1]], model.arcs[-1]])
+    out = _look_up(docs.select("key", "text").mapInPandas(longest, "doc long, gram long"), arcs, "gram", "score")
+    return out.select(F.col("doc").alias("key"), F.col("gram_score").alias("score"))
 
 
 def scored(spark: SparkSession, docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text",
@@ -169,47 +177,43 @@ def scored(spark: SparkSession, docs: DataFrame, training: Column, id_column: st
     too, so an empty or null text has one.
     """
     learned = F.coalesce(training, F.lit(False))
-    arcs, total, distinct = trained(docs.where(learned), text_column, order)
-    shared = spark.sparkContext.broadcast(arcs)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    model = trained(docs.where(learned), text_column, order)
+    frequent = model.arcs[0].where(F.col("n") >= SHARE * model.total).select("key", "score").toPandas()
+    frequent = frequent.assign(key=frequent["key"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
+    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["score"].to_numpy(float)))
     rows = docs.select(row_key(id_column, text_column).alias("key"), F.col(id_column).alias("id"),
                        F.col(text_column).alias("text"), learned.alias("trained"))
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row per text with what frequent words add, and rows with the places of rare words."""
-        names = ["bucket", "key", "id", "trained", "n_tokens", "n_known", "base", "score", "words", "doc", "n", "docs", "learned"]
-        for batch in batches:
-            out, rare = [], []
-            for i, text in enumerate(batch["text"]):
-                tokens = tokens_of(text)
-                known, score = log_probability(tokens, shared.value)
-                words, n = np.unique(tokens[known < 0], return_counts=True)
-                rare.append((words, np.full(len(words), i, "<u4"), n.astype("<u4")))
-                known = known[known >= 0]
-                out.append((-1, len(tokens), len(known), float(shared.value[0].score[known].sum()), float(score.sum())))
-            frame = pd.DataFrame(out, columns=["bucket", "n_tokens", "n_known", "base", "score"])
-            for c in ("key", "id", "trained"):
-                frame[c] = batch[c].to_numpy()
-            yield frame.reindex(columns=names).astype({c: object for c in names[8:]}).where(lambda x: x.notna(), None)
-            words, doc, n = (np.concatenate(x) for x in zip(*rare, strict=True))
-            parts = bucketed((mixed(words) % np.uint64(buckets)).astype(np.int64), buckets, words=words, doc=doc, n=n)
-            if len(parts):
-                parts["docs"], parts["learned"] = batch["key"].to_numpy("<i8").tobytes(), batch["trained"].to_numpy("u1").tobytes()
-                yield parts.reindex(columns=names).astype(object).where(lambda x: x.notna(), None)
-
-    schema = (f"bucket int, key long, id {rows.schema['id'].dataType.simpleString()}, trained boolean, n_tokens long, n_known long, "
-              "base double, score double, words binary, doc binary, n binary, docs binary, learned binary")
+        """What frequent words add to each text, and its other words with their counts."""
+        known, score = shared.value
+        for batch, texts in _portions(batches):
+            out = []
+            for tokens in texts:
+                at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+                found = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
+                words, n = np.unique(tokens[~found], return_counts=True)
+                out.append((len(tokens), int(found.sum()), float(score[at[found]].sum()), words.view(np.int64), n))
+            frame = pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "words", "counts"])
+            yield frame.assign(**{c: batch[c].to_numpy() for c in ("key", "id", "trained")})
+
+    schema = (f"key long, id {rows.schema['id'].dataType.simpleString()}, trained boolean, n_tokens long, n_known long, "
+              "base double, words array<long>, counts array<long>")
     walked = stored(spark, rows.mapInPandas(walk, schema), "walked")
-    rare = (walked.where("bucket >= 0").groupBy("bucket").applyInPandas(_rare_words, "key long, places double, known double, sum double")
-            .groupBy("key").agg(F.sum("places").alias("places"), F.sum("known").alias("rare_known"), F.sum("sum").alias("sum")))
     # Equal rows share a key, so each takes its part of what the key's words add up to.
+    rare = _look_up(walked.select("key", F.inline(F.arrays_zip("words", "counts"))).withColumnRenamed("key", "doc"), model.arcs[0], "words", "score")
+    rare = rare.groupBy(F.col("doc").alias("key")).agg(
+        F.sum("counts").alias("places"), F.sum(F.when(F.col("words_score").isNotNull(), F.col("counts"))).alias("rare_known"),
+        F.sum(F.col("counts") * F.coalesce("words_score", F.lit(model.unseen))).alias("rare_sum"))
     own = F.col("n_tokens") - F.col("n_known")
     part = lambda c: F.coalesce(F.col(c) * own / F.col("places"), F.lit(0.0))
-    more = part("sum") - own * float(np.log10(total + distinct + 1))
-    return walked.where("bucket < 0").select("key", "id", "trained", "n_tokens", "n_known", "base", "score").join(rare, "key", "left").select(
+    sums = lambda places, known: places.groupBy("key").agg(F.avg("score").alias("mean")).withColumn("trained", F.lit(known))
+    means = sums(learned_log_probabilities(rows.where("trained"), model), True).unionByName(
+        sums(log_probabilities(rows.where("not trained"), model), False))
+    return walked.drop("words", "counts").join(rare, "key", "left").join(means, ["key", "trained"], "left").select(
         F.col("id").alias(id_column), F.col("trained").alias("learned"), "n_tokens",
-        (F.col("n_known") + F.round(part("rare_known")).cast("long")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+        (F.col("n_known") + F.round(part("rare_known")).cast("long")).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+        (F.col("base") + part("rare_sum")).alias("base_score"), (F.col("mean") * F.col("n_tokens")).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
