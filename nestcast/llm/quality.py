@@ -15,13 +15,15 @@ from nestcast.llm.texts import UPPER, WORD, table
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for with a was on be at by it as are from or "
-    "der die das und in zu den mit von ist nicht ein eine auf sich des "
-    "le la les de des et en un une que pour dans est qui sur par pas "
-    "el los las y que en un una por con para del se es no"
-).split()
+#: Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in is that for with a was on be at by it as are from or",
+    "de": "der die das und in zu den mit von ist nicht ein eine auf sich des",
+    "fr": "le la les de des et en un une que pour dans est qui sur par pas",
+    "es": "el los las y que en un una por con para del se es no",
+}
+#: What may stand around a word without being part of it.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‹›„“”‚‘’…–—·"
 
 
 class Rule(NamedTuple):
@@ -76,10 +78,16 @@ def _repeated_words(out: DataFrame) -> DataFrame:
     return out.withColumn("n_repeat_words", F.when(here, F.coalesce(total, F.lit(0)).cast("long")))
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
+def _stop_word(word: Column) -> Column:
+    return F.btrim(F.lower(word), F.lit(MARKS)).isin(sorted({w for words in STOP_WORDS.values() for w in words.split()}))
+
+
+def measured(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``docs`` with the columns that rules refer to; columns of those names are replaced.
 
-    A null text counts as one without words. Ratios of a text without words are 0.
+    A null text counts as one without words. Ratios of a text without words are 0. Where
+    ``docs`` has a column ``language`` and it names one without stop words here, such as
+    ``it`` or ``pt-BR``, stop_word_ratio is null, which breaks no rule.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     out = docs.withColumn("_words", F.regexp_extract_all(t, F.lit(WORD), F.lit(0)))
@@ -91,9 +99,11 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": without(SYMBOLS).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_capitals": without(UPPER),
-        "_stops": F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))),
+        "_stops": F.size(F.filter("_words", _stop_word)),
     })
     out = _repeated_words(out)
+    named = F.lower(F.trim(F.col(language).cast("string"))) if language in docs.columns else F.lit("")
+    covered = F.coalesce(F.regexp_extract(named, "^[a-z]*", 0), F.lit("")).isin("", *STOP_WORDS)
     per = lambda a, b: F.coalesce(F.try_divide(F.col(a).cast("double"), b), F.lit(0.0))
     out = out.withColumns({
         "repeat_ratio": per("n_repeat_words", F.col("n_words")),
@@ -101,7 +111,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "mean_word_length": per("word_chars", F.col("n_words")),
         "symbol_ratio": per("n_symbols", F.col("n_words")),
         "capital_ratio": per("_capitals", F.col("word_chars")),
-        "stop_word_ratio": per("_stops", F.col("n_words")),
+        "stop_word_ratio": F.when(covered, per("_stops", F.col("n_words"))),
     })
     return out.drop(*[c for c in out.columns if c.startswith("_") and c not in docs.columns])
 
@@ -125,7 +135,8 @@ def judged(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that break no rule, with their own columns only."""
     own = F.struct(*[F.col(c) for c in docs.columns]).alias("doc")
-    return judged(docs.select(own, F.col("text")), rules=rules).where("kept").select("doc.*")
+    used = [F.col(c) for c in ("text", "lang") if c in docs.columns]
+    return judged(docs.select(own, *used), rules=rules).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +145,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     base_failed marks texts under 20 words or with over 30 % of their words in repeated
     passages; those are never kept.
     """
-    out = judged(table(spark, folder, "documents").select("doc_id", "text"))
+    out = judged(table(spark, folder, "documents"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return out.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
