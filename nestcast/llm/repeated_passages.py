@@ -69,6 +69,13 @@ def _places(columns: pd.Series) -> np.ndarray:
     return np.unique(np.frombuffer(b"".join(columns), "<u4"))
 
 
+def own_keys(doc: bytes, keys: np.ndarray) -> tuple[bytes, bytes]:
+    """A bucket's text numbers, counted anew over the texts it refers to, and only their keys."""
+    doc = np.frombuffer(doc, "<u4")
+    texts, number = np.unique(doc, return_inverse=True)
+    return np.where(doc == SHARED, SHARED, number).astype("<u4").tobytes(), keys[texts[texts != SHARED]].tobytes()
+
+
 def _count(group: pd.DataFrame) -> pd.DataFrame:
     """The places, by text, of a bucket's values that occur twice."""
     read = lambda c, kind: np.concatenate([np.frombuffer(x, kind) for x in group[c]])
@@ -112,7 +119,8 @@ def found_twice(spark: SparkSession, texts: DataFrame, values: Callable[[pd.Data
                              doc=np.concatenate([doc[~several].astype("<u4"), np.full(len(shared), SHARED, "<u4")]),
                              at=np.concatenate([at[~several].astype("<u4"), np.zeros(len(shared), "<u4")]))
             if len(parts):
-                yield parts.assign(docs=keys.tobytes()).reindex(columns=names).astype(object).where(lambda x: x.notna(), None)
+                parts["doc"], parts["docs"] = zip(*[own_keys(x, keys) for x in parts["doc"]], strict=True)
+                yield parts.reindex(columns=names).astype(object).where(lambda x: x.notna(), None)
 
     looked = stored(spark, texts.mapInPandas(look, "bucket int, key long, at binary, values binary, doc binary, docs binary"), "values")
     apart = looked.where("bucket >= 0").select("bucket", "values", "doc", "docs", "at").groupBy("bucket").applyInPandas(_count, "key long, at binary")
