@@ -4,6 +4,8 @@ import math
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from nestcast.llm import lexical_search
@@ -50,15 +52,29 @@ def tables():
 @pytest.mark.parametrize("small_parts", [False, True])
 def test_best_documents_equal_a_plain_search(spark, tables, monkeypatch, small_parts):
     docs, items = tables
-    if small_parts:  # several passes over the items, and portions of few terms
+    if small_parts:  # several passes over the items
         monkeypatch.setattr(lexical_search, "PART", 200)
-        monkeypatch.setattr(lexical_search, "TOKENS", 100)
     frame = spark.createDataFrame([(*r, "x", 0) for r in docs], "doc_id long, text string, item string, score int").repartition(5)
     got = lexical_search.best_documents(frame, spark.createDataFrame(items, "item_id long, text string"), best=10)
     assert got.columns == ["item_id", "rank", "doc_id", "score"]
     assert sorted(map(tuple, got.collect()), key=str) == expected(docs, items, 10)
 
 
+def test_small_portions_score_alike(tables, monkeypatch):
+    docs, items = tables
+    index, frame = lexical_search.item_index([r for r in items if r[1]]), pd.DataFrame(docs, columns=["id", "text"])
+    stats, weights = lexical_search.Statistics(150, 90_000, np.ones(len(index.terms))), np.arange(len(index.terms)) * 1000
+
+    def scores():
+        parts = list(lexical_search.portions(iter([frame]), index))
+        return len(parts), np.concatenate([lexical_search.scores(p, index, weights, stats) for p in parts])
+
+    few, whole = scores()
+    monkeypatch.setattr(lexical_search, "TOKENS", 20)
+    many, parts = scores()
+    assert many > 50 > few and (whole == parts).all()
+
+
 def test_nothing_to_search(spark):
     docs, items = spark.createDataFrame([(1, "a")], "doc_id long, text string"), spark.createDataFrame([("q", "a b")], "item_id string, text string")
     assert lexical_search.best_documents(docs.limit(0), items).count() == 0
