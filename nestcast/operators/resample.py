@@ -305,19 +305,18 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
     ``zero`` and ``slinear`` (degree 0 and 1 splines, no extrapolation), ``pchip``
     (extrapolates trailing bins), ``akima``, ``polynomial`` (interpolating spline of
     degree ``order``: 0 and 1 are ``zero`` and ``slinear``, 2 is ``quadratic`` with knots
-    at the midpoints, 3 is ``cubic`` with not-a-knot ends, both solved per block of a
-    series; odd degrees above 3 go through a B-spline collocation per series) and ``spline`` (cubic smoothing spline; observed bins keep their means).
+    at the midpoints, 3 is ``cubic`` with not-a-knot ends; up to 5) and ``spline`` (smoothing
+    spline of degree ``order``, 1 to 5; observed bins keep their means). Splines are solved
+    per block of a series.
     Leading empty bins stay NULL except under backfill.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}")
-    if method == "spline" and order != 3:
-        raise ValueError(f"smoothing splines are cubic; order must be 3, not {order}")
+    if method == "spline" or method == "polynomial" and order > 3:
+        from nestcast.operators.block_splines import fill_with_spline
+        return fill_with_spline(binned, keys, order, smooth=method == "spline", smoothing=smoothing)
     if method == "polynomial":
-        if order >= 5 and order % 2 == 1:
-            from nestcast.operators.splines import fill_with_interpolating_spline
-            return fill_with_interpolating_spline(binned, keys, order)
-        method = {0: "zero", 1: "slinear", 2: "quadratic", 3: "cubic"}.get(order, None) or _unsupported(order)
+        method = {0: "zero", 1: "slinear", 2: "quadratic", 3: "cubic"}[order]
     f = parse_freq(freq)
     i_col = F.col("_bin")
     x_expr = label_days(i_col, f) if method in ("time", "index", "values") else i_col.cast("double")
@@ -328,16 +327,12 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
     knots = b.where(F.col("_mean").isNotNull()).select(*keys, *extra, "_bin", "_x", "_mean")
     knots = knots.join(bounds, [*keys, *extra], "inner")
 
-    if method in ("cubic", "quadratic", "spline"):
+    if method in ("cubic", "quadratic"):
         from nestcast.operators.splines import spline_slopes
-        if method in ("cubic", "quadratic"):
-            # Local enough to solve block by block: no task holds a whole series.
-            quad = method == "quadratic"
-            knots = spline_slopes(_with_halo(knots, keys, halo=SPLINE_HALO), keys,
-                                  quadratic=quad, min_knots=3 if quad else 4)
-        else:
-            # The smoothing weight is chosen over the whole series, so it is solved per series.
-            knots = spline_slopes(knots, keys, smooth=True, smoothing=smoothing).withColumn("_halo", F.lit(False))
+        # Local enough to solve block by block: no task holds a whole series.
+        quad = method == "quadratic"
+        knots = spline_slopes(_with_halo(knots, keys, halo=SPLINE_HALO), keys,
+                              quadratic=quad, min_knots=3 if quad else 4)
         for c in ("_d", "_d_p1", "_d_n1"):
             knots = knots.withColumn(c, nan_to_null(c))
     elif method in ("pchip", "akima"):
@@ -393,15 +388,9 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
         b = (d1 - d0) / h - a
         inner = F.when(F.lit(2.0) * t <= h, y0 + d0 * t + a * t * t).otherwise(y1 + d1 * u + b * u * u)
         trail, before = null, null
-    else:  # cubic interpolating or smoothing spline, evaluated on the fitted knot values
-        g0, g1 = F.col("_g"), F.col("_g_n1")
-        inner = hermite(xi, x0, g0, F.col("_d"), x1, g1, F.col("_d_n1"))
-        if method == "spline":
-            trail = F.when(F.col("_bin_p1").isNotNull(),
-                           hermite(xi, F.col("_x_p1"), F.col("_g_p1"), F.col("_d_p1"), x0, g0, F.col("_d")))
-        else:
-            trail = null
-        before = null
+    else:  # cubic
+        inner = hermite(xi, x0, y0, F.col("_d"), x1, y1, F.col("_d_n1"))
+        trail, before = null, null
     value = (
         F.when(own, y0)
         .when(lead, before)
@@ -421,10 +410,6 @@ def fill_gaps(binned: DataFrame, keys: list[str], freq: str = "1h", method: str
     return filled.unionByName(blanks)
 
 
-def _unsupported(order: int):
-    raise ValueError(f"polynomial order {order} is not supported; use 0 to 3 or an odd order above")
-
-
 def labelled(grid: DataFrame, keys: list[str], freq: str, label_col: str, value_col: str = "value") -> DataFrame:
     """Replace ``_bin`` by its label and keep ``value`` under ``value_col``."""
     f = parse_freq(freq)

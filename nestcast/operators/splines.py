@@ -3,14 +3,9 @@
 Only the knots (bins with a mean) of one series travel to a Python worker, and only
 one slope per knot comes back; the dense grid is evaluated in Spark from those slopes
 (cubic Hermite pieces reproduce the spline exactly). The work per group is a banded
-linear solve, linear in the number of knots. The interpolating cubic is solved per block
-of a series with borrowed knots on each side, so a long series is spread over tasks;
-the smoothing spline, whose weight depends on the whole series, is solved per series.
-
-- ``cubic``: interpolating cubic spline with not-a-knot ends (de Boor 1978).
-- ``spline``: cubic smoothing spline (Reinsch 1967) whose residual sum of squares is
-  brought to the number of knots by bisection on the smoothing weight. Its numbers
-  are of the same kind as FITPACK's smoothing splines but not identical to them.
+linear solve, linear in the number of knots. Both the quadratic and the cubic (not-a-knot ends,
+de Boor 1978) are solved per block of a series with borrowed knots on each side, so a long
+series is spread over tasks.
 """
 
 from __future__ import annotations
@@ -102,86 +97,6 @@ def slopes_from_second_derivatives(x: np.ndarray, y: np.ndarray, m: np.ndarray)
     return d
 
 
-def _penta_solve(a0: np.ndarray, a1: np.ndarray, a2: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Solve a symmetric positive definite pentadiagonal system by banded LDL^T.
-
-    The recurrences are sequential, so they run over plain Python floats, which is
-    several times faster than indexing NumPy arrays element by element.
-    """
-    n = len(a0)
-    a0, a1, a2, b = a0.tolist(), list(a1) + [0.0, 0.0], list(a2) + [0.0, 0.0, 0.0], b.tolist()
-    d = [0.0] * n
-    l1 = [0.0] * (n + 2)  # L[i, i-1]
-    l2 = [0.0] * (n + 2)  # L[i, i-2]
-    d1 = d2 = 0.0  # d[i-1], d[i-2]
-    for i in range(n):
-        li2 = a2[i - 2] / d2 if i >= 2 else 0.0
-        li1 = (a1[i - 1] - li2 * l1[i - 1] * d2) / d1 if i >= 1 else 0.0
-        di = a0[i] - li1 * li1 * d1 - li2 * li2 * d2
-        l1[i], l2[i], d[i] = li1, li2, di
-        d2, d1 = d1, di
-    z1 = z2 = 0.0
-    w = [0.0] * n
-    for i in range(n):
-        zi = b[i] - l1[i] * z1 - l2[i] * z2
-        w[i] = zi / d[i]
-        z2, z1 = z1, zi
-    out = [0.0] * (n + 2)
-    for i in range(n - 1, -1, -1):
-        out[i] = w[i] - l1[i + 1] * out[i + 1] - l2[i + 2] * out[i + 2]
-    return np.array(out[:n])
-
-
-def smoothing_spline(x: np.ndarray, y: np.ndarray, target_rss: float | None = None):
-    """Reinsch smoothing spline: fitted knot values g and curvature m (natural ends).
-
-    The smoothing weight is found by bisection in log space so that the residual sum
-    of squares equals ``target_rss`` (default: the number of points), or is as close
-    as the straight-line limit allows.
-    """
-    n = len(x)
-    target = float(n if target_rss is None else target_rss)
-    h = np.diff(x)
-    # Q^T y and the band of R and Q^T Q (interior knots 1..n-2).
-    qd0 = 1.0 / h[:-1]
-    qd1 = -1.0 / h[:-1] - 1.0 / h[1:]
-    qd2 = 1.0 / h[1:]
-    qty = qd0 * y[:-2] + qd1 * y[1:-1] + qd2 * y[2:]
-    r0 = (h[:-1] + h[1:]) / 3.0
-    r1 = h[1:-1] / 6.0
-    qq0 = qd0 ** 2 + qd1 ** 2 + qd2 ** 2
-    qq1 = qd1[:-1] * qd0[1:] + qd2[:-1] * qd1[1:]
-    qq2 = qd2[:-2] * qd0[2:]
-
-    def fit(lam: float):
-        gamma = _penta_solve(r0 + lam * qq0, np.r_[r1 + lam * qq1] if len(qq1) else np.zeros(0),
-                             lam * qq2 if len(qq2) else np.zeros(0), qty)
-        qg = np.zeros(n)
-        qg[:-2] += qd0 * gamma
-        qg[1:-1] += qd1 * gamma
-        qg[2:] += qd2 * gamma
-        g = y - lam * qg
-        return g, gamma, float(np.sum((y - g) ** 2))
-
-    # Search the weight around the scale where roughness and fit terms balance.
-    centre = float(np.log10(np.median(r0) / np.median(qq0)))
-    lo, hi = centre - 10.0, centre + 10.0
-    g, gamma, rss = fit(10.0 ** hi)
-    if rss > target:
-        for _ in range(40):
-            mid = 0.5 * (lo + hi)
-            g, gamma, rss = fit(10.0 ** mid)
-            if abs(rss - target) <= 1e-4 * target:
-                break
-            if rss > target:
-                hi = mid
-            else:
-                lo = mid
-    m = np.zeros(n)
-    m[1:-1] = gamma
-    return g, m
-
-
 SLOPE_FIELDS = [T.StructField("_bin", T.LongType()), T.StructField("_x", T.DoubleType()),
                 T.StructField("_mean", T.DoubleType()), T.StructField("_g", T.DoubleType()),
                 T.StructField("_d", T.DoubleType()), T.StructField("_gmin", T.LongType()),
@@ -189,9 +104,7 @@ SLOPE_FIELDS = [T.StructField("_bin", T.LongType()), T.StructField("_x", T.Doubl
 NEIGHBOUR_COLUMNS = ["_bin", "_x", "_mean", "_g", "_d"]
 
 
-def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
-                  smoothing: float | None = None, min_knots: int = 4,
-                  quadratic: bool = False) -> DataFrame:
+def spline_slopes(knots: DataFrame, keys: list[str], min_knots: int = 4, quadratic: bool = False) -> DataFrame:
     """Per series: fitted knot values ``_g`` and slopes ``_d`` of the cubic spline, and for
     every knot the same fields of the previous (``<c>_p1``) and next (``<c>_n1``) knot.
     ``quadratic=True`` gives the knot slopes of the quadratic interpolating spline
@@ -204,8 +117,6 @@ def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
     series' far knots. Series with fewer than ``min_knots`` knots (``_nk``) get NULL
     slopes, which leaves their gaps empty.
     """
-    if smooth and "_blk" in knots.columns:
-        raise ValueError("the smoothing spline is fitted per series, not per block")
     extra = [c for c in ("_origin", "_blk", "_halo") if c in knots.columns]
     cols = [*keys, *extra, "_bin", "_x", "_mean", "_gmin", "_gmax", "_nk"]
     src = knots.select(*cols)
@@ -224,10 +135,7 @@ def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
             if quadratic:
                 d = quadratic_slopes(x, y)
             else:
-                if smooth:
-                    g, m = smoothing_spline(x, y, smoothing)
-                else:
-                    m = not_a_knot_second_derivatives(x, y)
+                m = not_a_knot_second_derivatives(x, y)
                 d = slopes_from_second_derivatives(x, g, m)
         out = pdf[[f.name for f in key_fields] + ["_bin", "_x", "_mean", "_gmin", "_gmax", "_nk"]].copy()
         out["_g"] = g
@@ -245,20 +153,12 @@ def spline_slopes(knots: DataFrame, keys: list[str], smooth: bool = False,
 def interpolating_knots(x: np.ndarray, k: int) -> np.ndarray:
     """Default knots of an interpolating spline of degree ``k`` through the points ``x``.
 
-    Degrees 0 and 1 put knots at the points; degree 2 at the midpoints between them,
-    leaving out the first and last midpoint; odd degrees use not-a-knot ends.
+    Odd degrees put knots at the points and even ones at the midpoints between them. As a spline
+    has one coefficient for each point, the same number of knots is left out at either end.
     """
-    if k == 0:
-        return np.r_[x, x[-1]]
-    if k == 1:
-        return np.r_[x[0], x, x[-1]]
-    if k == 2:
-        mid = (x[1:] + x[:-1]) / 2.0
-        return np.r_[(x[0],) * 3, mid[1:-1], (x[-1],) * 3]
-    if k % 2 == 1:
-        m = (k - 1) // 2
-        return np.r_[(x[0],) * (k + 1), x[m + 1:len(x) - m - 1], (x[-1],) * (k + 1)]
-    raise ValueError(f"interpolating splines of even degree {k} above 2 are not supported")
+    ends = (k + 1) // 2
+    inner = x[ends:len(x) - ends] if k % 2 else ((x[1:] + x[:-1]) / 2)[ends:len(x) - 1 - ends]
+    return np.r_[(x[0],) * (k + 1), inner, (x[-1],) * (k + 1)]
 
 
 def bspline_basis(t: np.ndarray, k: int, xs: np.ndarray):
@@ -281,79 +181,7 @@ def bspline_basis(t: np.ndarray, k: int, xs: np.ndarray):
     return span, basis
 
 
-def _banded_solve(rows: np.ndarray, cols: np.ndarray, vals: np.ndarray, n: int, rhs: np.ndarray) -> np.ndarray:
-    """Gaussian elimination without pivoting on a banded system given as triplets.
-
-    Collocation matrices of B-splines are totally positive, so no pivoting is needed.
-    """
-    lower = int(max(0, np.max(rows - cols)))
-    upper = int(max(0, np.max(cols - rows)))
-    width = lower + upper + 1
-    band = np.zeros((n, width + lower))
-    band[rows, cols - rows + lower] = vals
-    b = rhs.astype(float).copy()
-    for i in range(n):
-        piv = band[i, lower]
-        for r in range(i + 1, min(n, i + lower + 1)):
-            f = band[r, i - r + lower] / piv
-            if f != 0.0:
-                band[r, i - r + lower: i - r + lower + upper + lower + 1] -= f * band[i, lower: lower + upper + lower + 1]
-                b[r] -= f * b[i]
-    out = np.zeros(n)
-    for i in range(n - 1, -1, -1):
-        hi = min(n, i + upper + lower + 1)
-        out[i] = (b[i] - band[i, lower + 1: lower + hi - i] @ out[i + 1:hi]) / band[i, lower]
-    return out
-
-
-def interpolating_spline(x: np.ndarray, y: np.ndarray, k: int):
-    """Knots and coefficients of the degree-``k`` spline through (x, y); needs k+1 points."""
-    t = interpolating_knots(x, k)
-    span, basis = bspline_basis(t, k, x)
-    n = len(x)
-    rows = np.repeat(np.arange(n), k + 1)
-    cols = (span[:, None] - k + np.arange(k + 1)[None, :]).ravel()
-    c = _banded_solve(rows, cols, basis.ravel(), n, y)
-    return t, c
-
-
 def spline_values(t: np.ndarray, c: np.ndarray, k: int, xs: np.ndarray) -> np.ndarray:
     span, basis = bspline_basis(t, k, xs)
     idx = span[:, None] - k + np.arange(k + 1)[None, :]
     return np.sum(basis * c[idx], axis=1)
-
-
-def fill_with_interpolating_spline(binned: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """Dense grid per series with gaps between the first and last mean filled by the
-    degree-``k`` interpolating spline through the bin means (by bin position).
-
-    Used for odd degrees above 3, whose pieces do not break at the data points; each
-    series' grid is produced in one Python task, so the series' bin span (not its
-    number of readings) bounds the work. Leading and trailing empty
-    bins, and every gap of a series with k or fewer means, stay NULL.
-    """
-    extra = [c for c in ("_origin",) if c in binned.columns]
-    src = binned.select(*keys, *extra, "_bin", "_mean")
-    key_fields = [f for f in src.schema.fields if f.name in keys or f.name in extra]
-    schema = T.StructType(key_fields + [T.StructField("_bin", T.LongType()),
-                                        T.StructField("_mean", T.DoubleType()),
-                                        T.StructField("value", T.DoubleType())])
-
-    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(pdf["_bin"].min()), int(pdf["_bin"].max())
-        bins = np.arange(lo, hi + 1)
-        means = pd.Series(pdf["_mean"].to_numpy(dtype=float), index=pdf["_bin"].to_numpy())
-        mean_at = means.reindex(bins).to_numpy()
-        value = mean_at.copy()
-        known = ~np.isnan(mean_at)
-        if known.sum() >= k + 1:
-            x = bins[known].astype(float)
-            t, c = interpolating_spline(x, mean_at[known], k)
-            gaps = (~known) & (bins > x[0]) & (bins < x[-1])
-            value[gaps] = spline_values(t, c, k, bins[gaps].astype(float))
-        out = pd.DataFrame({"_bin": bins, "_mean": mean_at, "value": value})
-        for f in key_fields:
-            out[f.name] = pdf[f.name].iloc[0]
-        return out[[f.name for f in schema.fields]]
-
-    return src.groupBy(*keys, *extra).applyInPandas(fill, schema)

@@ -84,6 +84,6 @@ def test_dates_padded_with_any_white_space(spark):
     assert {r[0] for r in df.select(parse_iso_date("s")).collect()} == {dt.date(2024, 3, 5)}
 
 
-def test_smoothing_splines_refuse_other_orders():
-    with pytest.raises(ValueError, match="cubic"):
-        rs.fill_gaps(None, ["k"], "1h", "spline", 1)
+def test_splines_refuse_other_orders():
+    with pytest.raises(ValueError, match="degree"):
+        rs.fill_gaps(None, ["k"], "1h", "spline", 6)

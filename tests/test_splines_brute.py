@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 
 from nestcast.operators import resample as rs
-from nestcast.operators.splines import smoothing_spline
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -139,15 +138,6 @@ def test_pchip_extrapolates_last_piece(spark):
     assert out[base + 8] == pytest.approx(_hermite(8.0, 2.0, 3.0, d[1], 5.0, 4.0, d[2]))
 
 
-def test_smoothing_spline_meets_its_budget():
-    rng = np.random.default_rng(7)
-    x = np.arange(0, 400, 1.0)
-    y = np.sin(x / 40) * 5 + rng.normal(0, 2, len(x))
-    g, m = smoothing_spline(x, y)
-    assert ((y - g) ** 2).sum() == pytest.approx(len(x), rel=1e-3)
-    assert m[0] == 0 and m[-1] == 0
-
-
 def test_cubic_spline_solved_in_blocks_matches_whole_series(spark, monkeypatch):
     # a long series cut into many blocks whose borrowed edges are far shorter than it,
     # so each block's solve starts from an artificial end condition
@@ -219,12 +209,11 @@ def test_quadratic_fill_matches_dense_reference(spark, monkeypatch, seed, block)
 
 def test_quadratic_spline_solved_in_blocks_matches_collocation(spark, monkeypatch):
     # uneven spacing, many blocks and borrowed edges far shorter than the series
-    from nestcast.operators.splines import interpolating_spline, spline_values
+    from nestcast.operators.block_splines import Fit
     monkeypatch.setattr(rs, "BLOCK_BINS", 16)
     monkeypatch.setattr(rs, "SPLINE_HALO", 24)
     x, y = _series(9, n=240, span=900)
     got = _spark_fill(spark, x, y, "polynomial", 2)
-    t, c = interpolating_spline(x, y, 2)
     for b in range(int(x[0]), int(x[-1]) + 1):
-        want = y[list(x).index(b)] if b in x else float(spline_values(t, c, 2, np.array([float(b)]))[0])
+        want = y[list(x).index(b)] if b in x else float(Fit(x, y, 2).values(np.array([float(b)]))[0])
         assert got[b] == pytest.approx(want, rel=1e-7, abs=1e-7), b
