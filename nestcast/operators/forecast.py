@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcast.functions.metrics import METRIC_COLUMNS, TOTAL_COLUMNS
+from nestcast.functions.numeric import nan_to_null, safe_divide
 from nestcast.operators.holidays import holiday_dow_recode
 from nestcast.operators.profiles import fit_profile
 from nestcast.operators.scoring import score_pairs
@@ -182,10 +183,10 @@ def holdout_metrics(rows: DataFrame, group: list[str], c: Columns = Columns(), v
         rows, group, c.count, f"{c.count}_pred", valid=valid, total_sum=total_sum,
         empty_sums="null", extra_aggs=[F.max("split_period").alias("split_period")],
     )
-    return _none_when_empty(metrics.withColumn("mase", F.lit(None).cast("double")))
+    return none_when_empty(metrics.withColumn("mase", F.lit(None).cast("double")))
 
 
-def _none_when_empty(metrics: DataFrame) -> DataFrame:
+def none_when_empty(metrics: DataFrame) -> DataFrame:
     """A group without pairs reports ``num_pts`` 0 and NULL for every metric."""
     out = metrics
     for m in METRIC_COLUMNS[1:] + TOTAL_COLUMNS:
@@ -225,3 +226,28 @@ def nested_forecast_future(hourly: DataFrame, forecast: DataFrame, keys: list[st
     grid = attach_profile(grid, profile, keys, c)
     grid = attach_period_forecast(grid, forecast, keys, c, keep_actual=False)
     return predict(grid, c)
+
+
+def reconciled_plan(hourly: DataFrame, forecast: DataFrame, keys: list[str], c: Columns = Columns()) -> DataFrame:
+    """An hourly plan of every coming forecast week whose hours add up to the week's forecast.
+
+    Each of a week's 168 hours gets its part of ``yhat`` and of both bounds by the median share of
+    its (weekday, hour) over all history; a cell never seen has no part. ``weight_share`` is null
+    where a series has no shares at all. Weeks count as coming when they end after the latest
+    hourly date, so hours of a running week that were already counted are planned too.
+    """
+    rows = with_shares(hourly, keys, c)
+    profile = fit_profile(rows, keys, f"{c.count}_prc_pd", c.dow, c.hour)
+    last = rows.groupBy(*keys).agg(F.max(c.date).alias("_last"))
+    # Every week holds each cell once, so the weights of all weeks have the same sum.
+    whole = profile.where(F.col(c.dow).between(1, 7) & F.col(c.hour).between(0, 23)).groupBy(*keys).agg(F.sum("target").alias("_whole"))
+    weeks = forecast.join(last, keys).where(F.col("ds") > F.col("_last")).join(whole, keys, "left")
+    weeks = weeks.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(167))))
+    start = F.date_sub("ds", 6).cast("timestamp_ntz")
+    hours = weeks.withColumns({c.period: F.col("ds"), c.ts: F.timestamp_add("HOUR", F.col("_i"), start),
+                               c.dow: (F.floor(F.col("_i") / 24) + 1).cast("int"), c.hour: (F.col("_i") % 24).cast("int")})
+    share = safe_divide(F.coalesce("target", F.lit(0.0)), "_whole")
+    part = lambda name: F.col("weight_share") * nan_to_null(name)
+    return attach_profile(hours, profile, keys, c).withColumn("weight_share", share).select(
+        *keys, c.period, c.ts, "weight_share", part("yhat").alias(f"{c.count}_pred"),
+        part("yhat_lower").alias(f"{c.count}_lower"), part("yhat_upper").alias(f"{c.count}_upper"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestcast.functions.dates import with_calendar_parts
 from nestcast.functions.numeric import round_half_even, safe_divide
 
 
@@ -57,3 +58,16 @@ def share_audit(shares: DataFrame, keys: list[str], period_col: str, metric: str
     return per_period.groupBy(*keys).agg(
         F.min("_s").alias("min_sum"), F.max("_s").alias("max_sum")
     ).withColumn("ok", (F.col("min_sum") == 100) & (F.col("max_sum") == 100))
+
+
+def hourly_event_counts(events: DataFrame, keys: list[str], ts_col: str = "ts", id_col: str = "event_id") -> DataFrame:
+    """Distinct events per (keys, clock hour) with calendar parts: the hourly table that shares start from.
+
+    An event delivered again in the same hour counts once. Rows without a time or a key are left
+    out, and hours without events have no row. Copies collapse before anything is shuffled by hour,
+    and a hot key is spread by its event ids.
+    """
+    rows = events.where(F.col(ts_col).isNotNull()).dropna(subset=keys)
+    hour = F.date_trunc("HOUR", F.col(ts_col)).cast("timestamp_ntz")
+    once = rows.select(*keys, hour.alias("ts"), F.col(id_col).alias("_id")).distinct()
+    return with_calendar_parts(once.groupBy(*keys, "ts").agg(F.count("_id").alias("n")), "ts", period_end="period_end")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nestcast.functions.metrics import harmonic_mean3
 from nestcast.functions.numeric import round_half_even
+from nestcast.operators.backtests import compare_grains, rolling_origin
 from nestcast.operators.forecast import (
     BACKTEST_COLUMNS,
     Columns,
@@ -21,6 +22,7 @@ from nestcast.operators.forecast import (
     holdout_rows,
     nested_forecast,
     nested_forecast_future,
+    reconciled_plan,
     true_count_threshold,
 )
 from nestcast.operators.profiles import fit_profile
@@ -199,11 +201,14 @@ def future_from_daily_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def percentile_sweep(spark: SparkSession, root: str, percentiles=tuple(SWEEP_PERCENTILES),
-                     inputs=None) -> DataFrame:
-    """One backtest per candidate share percentile, all in one plan."""
-    m = backtest(spark, root, inputs, percentile=list(percentiles)).metrics
+                     inputs=None, **options) -> DataFrame:
+    """One backtest per candidate share percentile, all in one plan.
+
+    ``percentile`` is an int where all candidates are whole, else a double.
+    """
+    m = backtest(spark, root, inputs, percentile=list(percentiles), **options).metrics
     return m.select(
-        "series_id", F.col("percentile").cast("int"),
+        "series_id", "percentile",
         F.col("cd").alias("CD"), F.col("mean_ae").alias("MeanAE"), F.col("mean_ape").alias("MeanAPE"),
         F.col("weighted_ape").alias("WAPE"), F.col("rmse").alias("RMSE"), F.col("prc_err_sum").alias("test_prc_err"),
     )
@@ -216,17 +221,24 @@ def percentile_sweep_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*SWEEP_COLUMNS)
 
 
-def sweep_composite(spark: SparkSession, root: str, inputs=None) -> DataFrame:
+def sweep_composite(spark: SparkSession, root: str, inputs=None, **options) -> DataFrame:
     """Sweep rows plus ``geomean_err``: the harmonic mean of MeanAE, MeanAPE and RMSE.
 
     The name is historical; the value is a harmonic mean, 0 when any input is 0.
     """
-    s = percentile_sweep(spark, root, inputs=inputs)
+    s = percentile_sweep(spark, root, inputs=inputs, **options)
     return s.withColumn("geomean_err", harmonic_mean3(round_half_even("MeanAE", 4),
                                                       round_half_even("MeanAPE", 4),
                                                       round_half_even("RMSE", 4)))
 
 
+def fine_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates from 40 to 70 in steps of 2.5 over four test weeks, holidays kept out of the
+    weekday profiles, scoring only hours with enough events."""
+    return sweep_composite(spark, root, percentiles=[40 + 2.5 * i for i in range(13)], num_test_pds=4,
+                           add_holidays=True, true_count_thr=THRESHOLD)
+
+
 def best_percentile(spark: SparkSession, root: str, inputs=None) -> DataFrame:
     """Per series, the candidate with the smallest composite error (lower percentile on ties)."""
     s = sweep_composite(spark, root, inputs).where(F.col("geomean_err").isNotNull())
@@ -281,3 +293,22 @@ def weekly_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     m = score_pairs(f, KEYS, "y", "yhat")
     return m.select("series_id", "num_pts", "cd", "rmse", "mean_ae", "mean_ape", "weighted_ape")
 
+
+
+def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every week of each series predicted from the weeks before it only."""
+    return rolling_origin(tables.hourly_counts(spark, root), tables.period_forecasts(spark, root), KEYS)
+
+
+def forecast_grains(spark: SparkSession, root: str) -> DataFrame:
+    """Whether weekly or daily forecasts predict each series' held-out hours better."""
+    return compare_grains(tables.hourly_counts(spark, root), tables.period_forecasts(spark, root),
+                          tables.daily_forecasts(spark, root), KEYS)
+
+
+def reconciled_hourly_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Write the hourly plan of all coming weeks, partitioned by week; return it. A rerun replaces it."""
+    path = f"{job_folder(spark, 'reconciled_plan', root)}/hourly_plan"
+    plan = reconciled_plan(tables.hourly_counts(spark, root), tables.period_forecasts(spark, root), KEYS)
+    write_replace(plan, path, ["period_end"])
+    return spark.read.parquet(path).select(*plan.columns)

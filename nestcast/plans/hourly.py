@@ -14,7 +14,7 @@ from nestcast.functions.dates import with_calendar_parts
 from nestcast.functions.numeric import explode_int_range
 from nestcast.operators.holidays import holiday_dow_recode, holiday_flag, holiday_row_count
 from nestcast.operators.profiles import fit_profile, profile_curves, profile_stats, profile_support
-from nestcast.operators.shares import period_totals, share_audit, share_of_period
+from nestcast.operators.shares import hourly_event_counts, period_totals, share_audit, share_of_period
 from nestcast.operators.split import period_split, split_summary
 from nestcast.session import job_folder
 from nestcast.sources import calendar, tables
@@ -124,6 +124,18 @@ def hourly_shares_load(spark: SparkSession, root: str) -> DataFrame:
     return written.select(*HOURLY_COLUMNS, "n_sum_pd", "n_prc_pd")
 
 
+def event_log_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write the normalised hourly table of the event log, one series per event type; return it.
+
+    A rerun replaces the table.
+    """
+    path = f"{job_folder(spark, 'event_log_hourly', root)}/hourly_normalised"
+    counts = hourly_event_counts(tables.read_table(spark, root, "events"), ["event_type"])
+    columns = ["event_type", "ts", "date", "period_end", "dow", "hour", "n", "n_sum_pd", "n_prc_pd"]
+    write_replace(share_of_period(counts, ["event_type"], "period_end", ["n"]).select(*columns), path, ["period_end"])
+    return spark.read.parquet(path).select(*columns)
+
+
 # --- profiles -----------------------------------------------------------------------
 
 def share_profile_stats(spark: SparkSession, root: str, percentile: float = 50) -> DataFrame:

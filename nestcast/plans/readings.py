@@ -128,6 +128,16 @@ def smoothing_spline(spark, root):
     return _fill(spark, root, "spline", order=3)
 
 
+def linear_smoothing_spline(spark, root):
+    """Hourly gaps filled by the smoothing spline of degree 1."""
+    return _fill(spark, root, "spline")
+
+
+def quartic_spline(spark, root):
+    """Hourly gaps filled by the interpolating spline of degree 4 through the bin means."""
+    return _fill(spark, root, "polynomial", order=4)
+
+
 def daily_first(spark, root):
     """Hourly straight-line fill, re-binned to days keeping each day's first value."""
     return rs.downsample_first(interpolated(spark, root), KEYS, "ts", "value_interp", "1D").select(

@@ -72,7 +72,17 @@ DATE_STRINGS = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 SCHEMAS = {
+    "events": EVENTS,
     "series_catalog": SERIES_CATALOG,
     "raw_readings": RAW_READINGS,
     "hourly_counts": HOURLY_COUNTS,
