@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from nestcast.llm.texts import Remembered, table
 
-SAMPLE = 10_000  # labelled documents to learn from, chosen by hash
-WORDS = 200_000  # most frequent words of theirs that reach the driver
-LANDMARKS = 400  # words of each kind that span the kernel's approximation
-CLEAN = 10_000  # clean words to begin with; the most mistaken ones are added round by round
-ROUNDS = 8
+SAMPLE = 6_000  # labelled documents to learn from, chosen by hash
+WORDS = 300_000  # most frequent words of theirs that reach the driver
+LANDMARKS = 300  # words of each kind that span the kernel's approximation
+CLEAN = 6_000  # clean words to begin with; the most mistaken ones are added round by round
+ROUNDS = 5
 CAUTION = 10  # evidence, in natural logarithms beyond chance, that makes a word an example of toxic ones
 MARKS = "*.-_"  # what is put between the letters of toxic words to make further examples
 THRESHOLD = 0.7
@@ -194,6 +194,8 @@ def taught(words: pd.DataFrame) -> Machine | None:
         clean = [rest[i] for i in wrong] + clean
         # Words far on the clean side don't come near the border in later rounds.
         rest = [rest[i] for i in order[len(wrong):] if score[i] > -1.5]
+    else:
+        machine = trained(toxic, clean)
     return machine
 
 
