@@ -33,8 +33,11 @@ def test_planned_hours_add_up_to_their_forecast(spark, root):
     for r in rows:
         for got, want in ((r.n_pred, r.yhat), (r.n_lower, r.yhat_lower), (r.n_upper, r.yhat_upper)):
             assert got is None or got == pytest.approx(want)
-    again = forecasting.reconciled_hourly_plan(spark, root)
-    assert again.count() == plan.count()
+
+
+def test_a_rerun_leaves_the_plan_as_it_is(spark, root):
+    first, again = (sorted(map(str, forecasting.reconciled_hourly_plan(spark, root).collect())) for _ in range(2))
+    assert first == again
 
 
 def test_fractional_percentiles_equal_a_single_backtest(spark, root):
