@@ -27,7 +27,7 @@ from nestcast.operators import splines
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SIZE = 256  # knots of a block
+SIZE = 512  # knots of a block
 COUNTED = 4096  # bins within which knots are numbered first
 INTERPOLATING_HALO = 64
 SMOOTHING_HALO = 128
@@ -136,6 +136,11 @@ def blocks(knots: DataFrame, keys: list[str], halo: int, size: int | None = None
     return rows.select(*knots.columns, "_at", "_all", "_blk", (F.col("_blk") == F.col("_home")).alias("_own"))
 
 
+def dealt(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Blocks spread over all shuffle partitions: few bytes, but much work, so they must not be merged."""
+    return parts.repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "_blk")
+
+
 def _weight_for(sums: Column, target: Column, degree: int) -> Column:
     """The weight at which a series' squared distances reach ``target``, between those tried."""
     tried = F.array(*[F.lit(math.log(w)) for w in tried_weights(degree)])
@@ -160,7 +165,7 @@ def with_weights(parts: DataFrame, keys: list[str], degree: int, smoothing: floa
             found = fit.distances(tried_weights(degree), block["_own"].to_numpy(bool))
         return pd.DataFrame([[*block[keys].iloc[0], *found]], columns=schema.names)
 
-    sums = parts.groupBy(*keys, "_blk").applyInPandas(distances, schema).groupBy(*keys).agg(
+    sums = dealt(parts, keys).groupBy(*keys, "_blk").applyInPandas(distances, schema).groupBy(*keys).agg(
         F.array(*[F.sum(f"_r{i}") for i in range(WEIGHTS)]).alias("_sums"))
     target = F.col("_all").cast("double") if smoothing is None else F.lit(float(smoothing))
     return parts.join(sums, keys).withColumn("_weight", _weight_for(F.col("_sums"), target, degree)).drop("_sums")
@@ -202,7 +207,7 @@ def fill_with_spline(binned: DataFrame, keys: list[str], degree: int, smooth: bo
         out = block.iloc[own][[*keys, "_bin"]]
         return out.assign(_values=[[m, *v] for m, v in zip(y[own], values, strict=True)])
 
-    solved = parts.groupBy(*keys, "_blk").applyInPandas(solve, schema)
+    solved = dealt(parts, keys).groupBy(*keys, "_blk").applyInPandas(solve, schema)
     inner = solved.select(*keys, "_bin", F.posexplode("_values").alias("_i", "value")).select(
         *keys, (F.col("_bin") + F.col("_i")).alias("_bin"), F.when(F.col("_i") == 0, F.col("value")).alias("_mean"), "value")
     empty = ends.select(*keys, F.explode(F.array(
