@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from nestcast.llm.components import components
-from nestcast.llm.texts import row_key, shingle_hashes, stored, table, word_hashes, words_of
+from nestcast.llm.texts import among, row_key, shingle_hashes, stored, table, word_hashes, words_of
 
 SKETCH = 8  # 64-bit words of a parity sketch
 #: Tie-breaks of the global orders; each orders equally frequent shingles in its own way.
@@ -59,7 +59,7 @@ def listed_shingles(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int
     enough for most prefixes; a document with too few of those adds its lowest others.
     """
     prefix = len(shingles) - -(-percent * len(shingles) // 100) + 1
-    limit = np.uint64(min(1.0, 2.5 * (1 - percent / 100)) * (2**64 - 2**12))
+    limit = np.uint64(min(1.0, 2 * (1 - percent / 100)) * (2**64 - 2**12))
     cut = max(int(np.searchsorted(shingles, limit, "right")), min(prefix, len(shingles)))
     tokens = np.unique((shingles[:cut] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)).view(np.int32)
     return tokens, max(0, len(tokens) - prefix)
@@ -88,15 +88,19 @@ def _prefixes(spark: SparkSession, rows: DataFrame) -> DataFrame:
     in_0, in_1, ... tell under which orders; own is the share of the set's listed shingles
     that no other set has.
     """
-    tokens = rows.where("set is not null").select("set", "surplus", F.size("tokens").alias("listed"), F.explode("tokens").alias("token"))
+    rows = rows.where("set is not null")
+    tokens = rows.select("set", F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.min("set").alias("low"), F.max("set").alias("high"))
     shared = tokens.join(common.where("low < high").select("token", "df"), "token").distinct()
     each = Window.partitionBy("set")
-    shared = shared.withColumn("room", F.count(F.lit(1)).over(each) - F.col("surplus")).where("room > 0")
+    # What holds for a whole set joins late, so that it doesn't travel with every token.
+    whole = rows.groupBy("set").agg(F.first("surplus").alias("surplus"), F.first(F.size("tokens")).alias("listed"))
+    shared = shared.withColumn("found", F.count(F.lit(1)).over(each)).join(whole, "set")
+    shared = shared.withColumn("room", F.col("found") - F.col("surplus")).where("room > 0")
     ranks = {f"in_{i}": F.row_number().over(each.orderBy("df", order(F.col("token")), "token")) <= F.col("room")
              for i, order in enumerate(ORDERS)}
     out = shared.withColumns(ranks).where(" or ".join(ranks))
-    return stored(spark, out.select("set", "token", (1 - (F.col("room") + F.col("surplus")) / F.col("listed")).alias("own"), *ranks), "prefixes")
+    return stored(spark, out.select("set", "token", (1 - F.col("found") / F.col("listed")).alias("own"), *ranks), "prefixes")
 
 
 def _possible(percent: int) -> Column:
@@ -106,8 +110,11 @@ def _possible(percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * differing <= (100 - percent) * (a + b))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough, by their whole sets."""
+    pairs = stored(spark, pairs, "pairs")
+    needed = stored(spark, pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "paired")
+    sets = among(sets, needed, "set")
     a, b = sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
@@ -121,13 +128,21 @@ def _linked_sets(spark: SparkSession, docs: DataFrame, rows: DataFrame, text_col
         F.min("key").alias("key"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in BITS])
     sketch = stored(spark, sketch, "sketches")
 
-    @F.pandas_udf("array<long>")
-    def whole(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, size).view(np.int64) for t in texts])
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(t, size) for t in batch["text"]]
+            yield pd.DataFrame({"set": list(map(set_key, sets)), "shingles": [s.view(np.int64) for s in sets]})
 
     texts = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    chosen = texts.join(sketch.select("key", "set"), "key").dropDuplicates(["key"])
-    sets = stored(spark, chosen.select("set", whole("text").alias("shingles")), "sets")
+    chosen = among(texts, sketch.select("key"), "key").dropDuplicates(["key"])
+    sets = stored(spark, chosen.select("text").mapInPandas(whole, "set long, shingles array<long>"), "sets")
+    sizes = sketch.drop("key")
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sizes and sketches allow the similarity."""
+        a, b = sizes.alias("a"), sizes.alias("b")
+        return pairs.join(a, F.col("left") == F.col("a.set")).join(b, F.col("right") == F.col("b.set")).where(
+            _possible(percent)).select(F.col("left").alias("a"), F.col("right").alias("b"))
 
     def members(found: DataFrame | None) -> DataFrame:
         """The prefixes with the component that each set is known to be in."""
@@ -141,12 +156,12 @@ def _linked_sets(spark: SparkSession, docs: DataFrame, rows: DataFrame, text_col
         # First the most typical set around each shingle, then that of any component there.
         choice = F.struct(F.xxhash64("component", "token") if turn else F.lit(0), "own", "set", "component")
         hubs = crowd.join(crowd.groupBy("token").agg(F.min(choice).alias("hub")), "token").where("component <> hub.component")
-        pairs = hubs.select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct()
-        new = _verified(pairs, sets, percent)
+        pairs = hubs.select(F.least("set", "hub.set").alias("left"), F.greatest("set", "hub.set").alias("right")).distinct()
+        new = _verified(spark, possible(pairs), sets, percent)
         links = stored(spark, new if links is None else links.unionByName(new), "links")
         found = components(spark, links)
 
-    crowd = members(found).join(sketch.drop("key"), "set")
+    crowd = members(found).join(sizes, "set")
     pairs = None
     for i in range(len(ORDERS)):
         side = crowd.where(f"in_{i}")
@@ -154,7 +169,7 @@ def _linked_sets(spark: SparkSession, docs: DataFrame, rows: DataFrame, text_col
                                    & (F.col("a.component") != F.col("b.component")) & _possible(percent))
         new = new.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
         pairs = new if pairs is None else pairs.join(new, ["a", "b"])
-    return components(spark, links.unionByName(_verified(pairs, sets, percent)))
+    return components(spark, links.unionByName(_verified(spark, pairs, sets, percent)))
 
 
 def grouped(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id",

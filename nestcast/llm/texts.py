@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from nestcast.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
+FEW_KEYS = 3_000_000  # 64-bit keys that a join may broadcast, some 50 bytes each
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,6 +53,16 @@ def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column``, a long, is among ``keys``, which has that column too and is stored.
+
+    Up to ``FEW_KEYS`` of them go to every executor, so that rows without a match never
+    move. More than that meet the rows in a shuffle.
+    """
+    few = keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS
+    return rows.join(F.broadcast(keys) if few else keys, column, "left_semi")
+
+
 class Remembered(dict):
     """Values of a function, computed once for each distinct key.
 
