@@ -44,8 +44,8 @@ class PieceEncoder:
     """
 
     def __init__(self, encode_text: Callable[[str], bytes], encode_pieces: Callable[[list[str]], list[bytes]],
-                 bound: Callable[[str], bool]):
-        self.encode_text, self.encode_pieces, self.bound = encode_text, encode_pieces, bound
+                 bound: Callable[[str], bool], limit: int = LIMIT):
+        self.encode_text, self.encode_pieces, self.bound, self.limit = encode_text, encode_pieces, bound, limit
         self.known: dict[str, bytes] = {}
         self.first: dict[str, bytes] = {}
 
@@ -57,7 +57,7 @@ class PieceEncoder:
         if new:
             if any(map(self.bound, new)):
                 return self.encode_text(text)
-            if len(self.known) > LIMIT:
+            if len(self.known) > self.limit:
                 self.known.clear()
                 new = set(rest)
             new = list(new)

@@ -2,8 +2,7 @@
 
 The model file is parsed and its parts rebuilt: normaliser, word marker, unigram scores or
 byte-pair merges, and bytes for unknown characters. Every distinct piece of text is also
-encoded by the SentencePiece library once; where the two differ, its ids are taken, so
-results always agree with it.
+encoded by the SentencePiece library once, and texts for which the two differ are marked.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
 from nestcast.llm.encoding import PieceEncoder, as_bytes, tokenizer_file
 from nestcast.llm.texts import table
 
+LIMIT = 300_000  # distinct pieces that a worker process remembers, some 60 MB
 MARK = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
@@ -69,8 +69,8 @@ class PieceCodec:
         whole = not self.prefix or any(MARK in p.piece.lstrip(MARK) or p.type == USER_DEFINED for p in proto.pieces)
         mapped = bool(spec.precompiled_charsmap)
         self.encode = PieceEncoder(lambda t: self.checked([t])[0], self.checked,
-                                   lambda x: whole or not x or MARK in x or mapped and not x.isascii())
-        self.differing = 0
+                                   lambda x: whole or not x or MARK in x or mapped and not x.isascii(), LIMIT)
+        self.differing: set[int] = set()
 
     @staticmethod
     def _surface(piece, unknown: str) -> bytes:
@@ -79,11 +79,15 @@ class PieceCodec:
         return b"" if piece.type == CONTROL else unknown.encode() if piece.type == UNKNOWN else piece.piece.replace(MARK, " ").encode()
 
     def checked(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts, compared with those of the SentencePiece library."""
+        """Ids of texts; notes those for which the SentencePiece library has others."""
         own = [as_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         theirs = list(map(as_bytes, self.library.encode(texts, num_threads=1)))
-        self.differing += sum(a != b for a, b in zip(own, theirs, strict=True))
-        return theirs
+        self.differing.update(hash(t) for t, a, b in zip(texts, own, theirs, strict=True) if a != b)
+        return own
+
+    def agrees(self, text: str) -> bool:
+        """Whether the library gave the same ids for an encoded text and all its pieces."""
+        return not self.differing or self.differing.isdisjoint(map(hash, [text, *text.split(" ")]))
 
     def decode(self, ids: np.ndarray) -> str:
         data = b"".join(map(self.surface.__getitem__, ids.tolist()))
@@ -95,33 +99,34 @@ def piece_codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encoded_pieces(docs: DataFrame, model: bytes, text: str = "text", threads: int = 1) -> DataFrame:
-    """``docs`` with ids (array of int), n_tokens and round_trip added or replaced.
+def encoded_pieces(docs: DataFrame, model: bytes, text: str = "text", threads: int = 2) -> DataFrame:
+    """``docs`` with ids (array of int), n_tokens, round_trip and as_library added or replaced.
 
-    round_trip tells whether the ids decode to the very same text. A null text counts as an
-    empty one, which has no ids. ``threads`` above 1 lets each task encode new pieces on
-    several threads; give tasks as many cores (``spark.task.cpus``).
+    round_trip tells whether the ids decode to the very same text, as_library whether the
+    SentencePiece library gives the same ids. A null text counts as an empty one, which has no
+    ids. Each task encodes batches of new pieces on ``threads`` threads.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if threads > 1:
             os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         codec = piece_codec(model)
         for batch in batches:
-            parts, same = [], []
+            parts, same, agreed = [], [], []
             for value in batch.column(1):
                 value = value.as_py() or ""
                 ids = np.frombuffer(codec.encode(value), "<u4")
                 parts.append(ids.astype(np.int32))
                 same.append(codec.decode(ids) == value)
+                agreed.append(codec.agrees(value))
             sizes = np.array([len(x) for x in parts], np.int32)
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate([*parts, np.empty(0, np.int32)]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(sizes), pa.array(same, pa.bool_())],
-                                             names=["doc", "ids", "n_tokens", "round_trip"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(sizes), pa.array(same, pa.bool_()), pa.array(agreed, pa.bool_())],
+                                             names=["doc", "ids", "n_tokens", "round_trip", "as_library"])
 
-    new = ("ids", "n_tokens", "round_trip")
+    new = ("ids", "n_tokens", "round_trip", "as_library")
     kept = [F.col(c) for c in docs.columns if c not in new]
     rows = docs.select(F.struct(*kept).alias("doc"), F.col(text).alias("text"))
-    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, ids array<int>, n_tokens int, round_trip boolean"
+    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, ids array<int>, n_tokens int, round_trip boolean, as_library boolean"
     return rows.mapInArrow(encode, schema).select("doc.*", *new)
 
 

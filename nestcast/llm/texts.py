@@ -70,7 +70,7 @@ class Remembered(dict):
     ``trim`` empties it beyond ``limit`` entries.
     """
 
-    def __init__(self, make: Callable, limit: int = 1_000_000):
+    def __init__(self, make: Callable, limit: int = 400_000):
         super().__init__()
         self.make, self.limit = make, limit
 
