@@ -1,6 +1,6 @@
 """Personal identifiers in texts: known formats first, then more of them by where they stand.
 
-Addresses, card and phone numbers are found by format. These seeds teach which words come
+Addresses, card and phone numbers and credentials are found by format. These seeds teach which words come
 before an identifier: a phrase after which nearly all different values are identifiers is
 trusted, the other values after it count as identifiers too, and those may in turn support
 further phrases.
@@ -14,12 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestcast.llm.texts import row_key, stored, table
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+SECRET = KINDS.index("secret")
 
 # A match can only begin where its run of characters begins; saying so keeps the search
 # linear on long runs.
@@ -27,14 +29,17 @@ EMAIL = regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: What may be an identifier if the words before it say so: up to three letters, then five digits or more.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]{0,3}[0-9](?:[.-]?[0-9]){4,}(?![A-Za-z0-9])")
+#: Access keys known by their beginning, and values assigned to a name that stands for a credential.
+CREDENTIAL = re.compile(r"(?<![A-Za-z0-9])((?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36})(?![A-Za-z0-9])|"
+                        r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?[ \t]{0,8}[=:][ \t]{0,8}[\"']?([^\s\"']{8,})")
+#: What may be an identifier if the words before it say so: up to three letters, then five digits
+#: or more, also in groups with spaces, marks or brackets between them.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9])(?:[A-Za-z]{0,3}|\()[0-9](?:[ .()-]{0,2}[0-9]){4,}(?![A-Za-z0-9])")
 DIGITS = re.compile(r"[0-9]")
 
 CONTEXT = 2  # words before a value that make a phrase
 SUPPORT = 5  # different identifiers that a trusted phrase has at least
 CONFIDENCE = 0.9  # least share of identifiers among its different values
-ROUNDS = 3
 
 SPANS = "array<struct<kind:int,start:int,end:int>>"
 
@@ -61,33 +66,51 @@ def known_formats(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def credentials(text: str) -> list[tuple[int, int, int]]:
+    """Spans (kind, start, end) of access keys, passwords and the like; an assigned value needs a digit."""
+    return [(SECRET, *m.span(m.lastindex)) for m in CREDENTIAL.finditer(text) if m[1] or DIGITS.search(m[2])]
+
+
+def identifiers(text: str) -> list[tuple[int, int, int]]:
+    """All spans that their format gives away."""
+    return known_formats(text) + credentials(text)
+
+
 def _phrase(text: str, start: int) -> str | None:
-    """The words before a position, lower-cased; None where there are too few of them nearby."""
-    words = text[max(0, start - 80):start].lower().split()[-CONTEXT:]
-    return " ".join(words) if len(words) == CONTEXT else None
+    """The words before a position, lower-cased, or a hash of long ones.
+
+    None where there are too few, or only marks.
+    """
+    reach = 40
+    while True:
+        words = text[max(0, start - reach):start].split()
+        if len(words) > CONTEXT or reach >= start:
+            break
+        reach *= 4
+    phrase = " ".join(words[-CONTEXT:]).lower()
+    if len(words) < CONTEXT or not any(map(str.isalpha, phrase)):
+        return None
+    return phrase if len(phrase) <= 80 else xxhash.xxh3_128_hexdigest(phrase.encode("utf-8", "surrogatepass"))
 
 
 def _values(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Values with the phrase before them: the known identifiers and other candidates."""
-    found = list(spans)
+    """Values with the phrase before them: the known identifiers and candidates between those."""
+    found, at = list(spans), 0
     if DIGITS.search(text):
-        taken = sorted((a, b) for _, a, b in spans)
-        starts = [a for a, _ in taken]
-        ends = np.maximum.accumulate([b for _, b in taken]) if taken else []
-        for m in CANDIDATE.finditer(text):
-            i = np.searchsorted(starts, m.end()) - 1  # the last known span that starts before its end
-            if i < 0 or ends[i] <= m.start():
-                found.append((-1, *m.span()))
+        for a, b in [*sorted((a, b) for _, a, b in spans), (len(text), len(text))]:
+            if a > at:
+                found += [(-1, *m.span()) for m in CANDIDATE.finditer(text, at, a)]
+            at = max(at, b)
     return [{"phrase": p, "value": text[a:b], "kind": k, "start": a, "end": b}
             for k, a, b in found if (p := _phrase(text, a))]
 
 
 def scanned(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """For each row: key, id, spans in known formats, and values with their phrases."""
+    """For each row: key, id, base (spans of ``identifiers``), and values with their phrases."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
-            spans = list(map(known_formats, texts))
+            spans = list(map(identifiers, texts))
             yield pd.DataFrame({
                 "key": batch["key"], "id": batch["id"],
                 "base": [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans],
@@ -102,18 +125,23 @@ def trusted_phrases(spark: SparkSession, values: DataFrame) -> DataFrame:
     """Phrases whose values are identifiers, with the kind that most of those have.
 
     ``values`` has phrase, value and kind (-1: not known). Each round scores phrases by their
-    different values and passes the verdict on to the values of trusted phrases.
+    different values and passes the verdict on to the values of trusted phrases, until no
+    further phrase is trusted. Known values only grow in number, so this ends.
     """
     edges = stored(spark, values.groupBy("phrase", "value").agg(F.max("kind").alias("kind")), "phrases")
     known = edges.where("kind >= 0").groupBy("value").agg(F.max("kind").alias("known"))
-    for _ in range(ROUNDS):
+    before = -1
+    while True:
         scored = edges.join(known, "value", "left").groupBy("phrase").agg(
             F.count("known").alias("support"), F.count(F.lit(1)).alias("total"), F.mode("known", True).alias("kind"))
         trusted = stored(spark, scored.where((F.col("support") >= SUPPORT) & (F.col("support") >= CONFIDENCE * F.col("total")))
                          .select("phrase", "kind"), "phrases")
+        count = trusted.count()
+        if count <= max(before, 0):
+            return trusted
+        before = count
         gained = edges.drop("kind").join(trusted, "phrase").select("value", F.col("kind").alias("known"))
-        known = known.unionByName(gained).groupBy("value").agg(F.max("known").alias("known"))
-    return trusted
+        known = stored(spark, known.unionByName(gained).groupBy("value").agg(F.max("known").alias("known")), "known")
 
 
 def spans_by_context(spark: SparkSession, scan: DataFrame) -> DataFrame:
@@ -131,23 +159,27 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, base (spans in known formats) and spans (all).
+    """One row per row of ``docs``: its id, base (spans of addresses, cards and phones) and spans (all).
 
     Offsets count code points, the end excluded. A null text has none.
     """
     scan = stored(spark, scanned(docs, id_column, text_column), "personal-data")
     out = scan.drop("found").join(spans_by_context(spark, scan), "key", "left")
-    return out.select(F.col("id").alias(id_column), "base", F.concat("base", F.coalesce("added", F.array().cast(SPANS))).alias("spans"))
+    base = F.filter("base", lambda s: s["kind"] < SECRET)
+    return out.select(F.col("id").alias(id_column), base.alias("base"), F.concat("base", F.coalesce("added", F.array().cast(SPANS))).alias("spans"))
 
 
 def redacted(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with every identifier in its text replaced by its kind, such as ``<email>``."""
+    """``docs`` with every identifier in its text replaced by its kind, such as ``<email>``.
+
+    Null and empty texts stay as they are; no row is dropped.
+    """
     @F.pandas_udf("string")
     def mask(texts: pd.Series, added: pd.Series) -> pd.Series:
         def one(text: str | None, more) -> str | None:
             if not text:
                 return text
-            spans = known_formats(text) + [(s["kind"], s["start"], s["end"]) for s in (more if more is not None else [])]
+            spans = identifiers(text) + [(s["kind"], s["start"], s["end"]) for s in (more if more is not None else [])]
             parts, at = [], 0
             for a, b, kind in sorted((a, b, k) for k, a, b in spans):
                 if a >= at:
@@ -167,5 +199,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Find personal identifiers in every document: counts by kind and all places."""
     out = personal_data(spark, table(spark, folder, "documents"))
     count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
-    return out.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)],
-                      F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return out.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:SECRET])],
+                      F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
+                      F.size("spans").cast("long").alias("n_spans"))
