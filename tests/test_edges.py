@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,18 @@ def test_dates_padded_with_any_white_space(spark):
 def test_splines_refuse_other_orders():
     with pytest.raises(ValueError, match="degree"):
         rs.fill_gaps(None, ["k"], "1h", "spline", 6)
+
+
+def test_filling_gaps_stays_small_enough_to_compile(spark):
+    # The JVM never compiles methods of more than 8,000 bytes, and interprets them for every bin.
+    binned = spark.createDataFrame([("a", 0, 1.0), ("a", 3, 2.0), ("a", 9, 5.0)], "k string, _bin long, _mean double")
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for method in ("linear", "pchip", "akima", "cubic", "quadratic"):
+            grid = rs.labelled(rs.fill_gaps(binned, ["k"], "15min", method), ["k"], "15min", "ts")
+            sizes = re.findall(r"maxMethodCodeSize:(\d+)", grid._jdf.queryExecution().explainString(mode))
+            assert sizes and max(map(int, sizes)) < 8000, method
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
