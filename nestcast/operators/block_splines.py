@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestcast.functions.numeric import explode_int_range
+from nestcast.functions.numeric import explode_int_range, nan_to_null
 from nestcast.operators import splines
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -99,22 +100,40 @@ class Fit:
     def at_points(self, coefficients: np.ndarray) -> np.ndarray:
         return (self.basis * coefficients[self.first[:, None] + np.arange(self.degree + 1)]).sum(axis=1)
 
-    def coefficients(self, weights: list[float]) -> np.ndarray:
-        """One row for each smoothing weight; weight 0 goes through all points."""
-        weight = np.array(weights)
-        bands = self.near + weight[:, None, None] * self.rough
-        out = solved(bands, np.tile(self._right(self.y), (len(weights), 1)))
-        if not weight.any():  # a second solve for what the first left takes away its rounding
-            for _ in range(2):
-                out = out + solved(bands, np.array([self._right(self.y - self.at_points(c)) for c in out]))
-        return out
+    def distances(self, weights: list[float], own: np.ndarray, solution: np.ndarray | None = None) -> list[float]:
+        """Squared distance from the points in ``own`` at each weight; ``solution`` has the coefficients, if known."""
+        solution = coefficients([self], [weights])[0] if solution is None else solution
+        return [float(np.sum((self.y - self.at_points(c))[own] ** 2)) for c in solution]
 
-    def distances(self, weights: list[float], own: np.ndarray) -> list[float]:
-        """Squared distance from the points in ``own`` at each weight."""
-        return [float(np.sum((self.y - self.at_points(c))[own] ** 2)) for c in self.coefficients(weights)]
+    def values(self, at: np.ndarray, weight: float = 0.0, solution: np.ndarray | None = None) -> np.ndarray:
+        solution = coefficients([self], [[weight]])[0] if solution is None else solution
+        return splines.spline_values(self.knots, solution[0], self.degree, at)
 
-    def values(self, at: np.ndarray, weight: float = 0.0) -> np.ndarray:
-        return splines.spline_values(self.knots, self.coefficients([weight])[0], self.degree, at)
+
+def coefficients(fits: list[Fit], weights: list[list[float]]) -> list[np.ndarray]:
+    """For each fit one row for each of its smoothing weights; weight 0 goes through all points.
+
+    All systems are solved side by side, the shorter ones filled up with rows of their own.
+    """
+    weight, longest = np.array(weights, float), max(len(f.y) for f in fits)
+    bands = np.zeros((*weight.shape, longest, fits[0].near.shape[1]))
+    bands[..., 0] = 1
+    for i, f in enumerate(fits):
+        bands[i, :, :len(f.y)] = f.near + weight[i][:, None, None] * f.rough
+    bands = bands.reshape(-1, *bands.shape[2:])
+
+    def solutions(right: Callable[[Fit, int, int], np.ndarray]) -> np.ndarray:
+        rows = np.zeros((*weight.shape, longest))
+        for i, f in enumerate(fits):
+            for j in range(weight.shape[1]):
+                rows[i, j, :len(f.y)] = right(f, i, j)
+        return solved(bands, rows.reshape(-1, longest)).reshape(rows.shape)
+
+    out = solutions(lambda f, i, j: f._right(f.y))
+    if not weight.all():  # a second solve for what the first left takes away its rounding
+        for _ in range(2):
+            out = out + solutions(lambda f, i, j: 0 if weight[i, j] else f._right(f.y - f.at_points(out[i, j])))
+    return [out[i, :, :len(f.y)] for i, f in enumerate(fits)]
 
 
 def blocks(knots: DataFrame, keys: list[str], halo: int, size: int | None = None) -> DataFrame:
@@ -136,9 +155,28 @@ def blocks(knots: DataFrame, keys: list[str], halo: int, size: int | None = None
     return rows.select(*knots.columns, "_at", "_all", "_blk", (F.col("_blk") == F.col("_home")).alias("_own"))
 
 
-def dealt(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Blocks spread over all shuffle partitions: few bytes, but much work, so they must not be merged."""
-    return parts.repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "_blk")
+def by_blocks(parts: DataFrame, keys: list[str], work: Callable[[list[pd.DataFrame]], pd.DataFrame], schema: T.StructType) -> DataFrame:
+    """Rows that ``work`` makes of some blocks at a time, each block sorted by ``_bin``.
+
+    Blocks are spread over all shuffle partitions: few bytes, but much work, so they must not be merged.
+    """
+    group = [*keys, "_blk"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            before = rows[group].shift()
+            changed = ((rows[group] != before) & ~(rows[group].isna() & before.isna())).any(axis=1).to_numpy()
+            starts = np.append(0, np.flatnonzero(changed[1:]) + 1)
+            rest = rows.iloc[starts[-1]:]  # the last block may go on in the next batch
+            if len(starts) > 1:
+                yield work([rows.iloc[i:j] for i, j in zip(starts, starts[1:], strict=False)])
+        if rest is not None and len(rest):
+            yield work([rest])
+
+    partitions = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parts.repartition(partitions, *group).sortWithinPartitions(*group, "_bin").mapInPandas(run, schema)
 
 
 def _weight_for(sums: Column, target: Column, degree: int) -> Column:
@@ -157,15 +195,19 @@ def with_weights(parts: DataFrame, keys: list[str], degree: int, smoothing: floa
     key_fields = [parts.schema[k] for k in keys]
     schema = T.StructType([*key_fields, *[T.StructField(f"_r{i}", T.DoubleType()) for i in range(WEIGHTS)]])
 
-    def distances(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("_bin")
-        x, found = block["_bin"].to_numpy(float), [0.0] * WEIGHTS
-        if len(x) > degree + 1:
-            fit = Fit(x - x[0], block["_mean"].to_numpy(float), degree)
-            found = fit.distances(tried_weights(degree), block["_own"].to_numpy(bool))
-        return pd.DataFrame([[*block[keys].iloc[0], *found]], columns=schema.names)
-
-    sums = dealt(parts, keys).groupBy(*keys, "_blk").applyInPandas(distances, schema).groupBy(*keys).agg(
+    def distances(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        found, fits = [[0.0] * WEIGHTS for _ in parts], {}
+        for i, block in enumerate(parts):
+            x = block["_bin"].to_numpy(float)
+            if len(x) > degree + 1:
+                fits[i] = Fit(x - x[0], block["_mean"].to_numpy(float), degree)
+        if fits:
+            for (i, fit), c in zip(fits.items(), coefficients([*fits.values()], [tried_weights(degree)] * len(fits)), strict=True):
+                found[i] = fit.distances(tried_weights(degree), parts[i]["_own"].to_numpy(bool), c)
+        first = pd.concat([block[keys].iloc[:1] for block in parts], ignore_index=True)
+        return pd.concat([first, pd.DataFrame(found, columns=schema.names[len(keys):])], axis=1)
+
+    sums = by_blocks(parts, keys, distances, schema).groupBy(*keys).agg(
         F.array(*[F.sum(f"_r{i}") for i in range(WEIGHTS)]).alias("_sums"))
     target = F.col("_all").cast("double") if smoothing is None else F.lit(float(smoothing))
     return parts.join(sums, keys).withColumn("_weight", _weight_for(F.col("_sums"), target, degree)).drop("_sums")
@@ -187,29 +229,33 @@ def fill_with_spline(binned: DataFrame, keys: list[str], degree: int, smooth: bo
     knots = binned.where("_mean is not null").select(*keys, "_bin", "_mean").join(ends.select(*keys, "_gmax"), keys)
     parts = blocks(knots, keys, SMOOTHING_HALO if smooth else INTERPOLATING_HALO, size)
     parts = with_weights(parts, keys, degree, smoothing) if smooth else parts.withColumn("_weight", F.lit(0.0))
-    schema = T.StructType([*[parts.schema[k] for k in keys], T.StructField("_bin", T.LongType()), T.StructField("_values", T.ArrayType(T.DoubleType()))])
-
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        """Each knot of the block with its mean and the values of the empty bins after it."""
-        block = block.sort_values("_bin")
-        bins, y, own = block["_bin"].to_numpy(np.int64), block["_mean"].to_numpy(float), np.flatnonzero(block["_own"])
-        after = np.append(bins[1:], bins[-1] + 1)
-        if smooth and block["_at"].iloc[-1] == block["_all"].iloc[-1] - 1:
-            after[-1] = block["_gmax"].iloc[-1] + 1
-        gaps = [np.arange(bins[i] + 1, after[i]) for i in own]
-        at = np.concatenate(gaps) - bins[0]
-        if len(bins) > degree and len(at):
-            weight = block["_weight"].iloc[0] if len(bins) > degree + 1 else 0.0
-            found = Fit((bins - bins[0]).astype(float), y, degree).values(at.astype(float), weight)
-        else:
-            found = np.full(len(at), None)
-        values = np.split(found, np.cumsum([len(g) for g in gaps])[:-1])
-        out = block.iloc[own][[*keys, "_bin"]]
-        return out.assign(_values=[[m, *v] for m, v in zip(y[own], values, strict=True)])
-
-    solved = dealt(parts, keys).groupBy(*keys, "_blk").applyInPandas(solve, schema)
-    inner = solved.select(*keys, "_bin", F.posexplode("_values").alias("_i", "value")).select(
-        *keys, (F.col("_bin") + F.col("_i")).alias("_bin"), F.when(F.col("_i") == 0, F.col("value")).alias("_mean"), "value")
+    schema = T.StructType([*[parts.schema[k] for k in keys], *[T.StructField(c, t) for c, t in (("_bin", T.LongType()), ("_mean", T.DoubleType()), ("value", T.DoubleType()))]])
+
+    def solve(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        """Each knot of the blocks with its mean, and the empty bins after it with their values."""
+        out, fits = [], {}
+        for i, block in enumerate(parts):
+            bins, y, own = block["_bin"].to_numpy(np.int64), block["_mean"].to_numpy(float), np.flatnonzero(block["_own"])
+            after = np.append(bins[1:], bins[-1] + 1)
+            if smooth and block["_at"].iloc[-1] == block["_all"].iloc[-1] - 1:
+                after[-1] = block["_gmax"].iloc[-1] + 1
+            n = (after - bins)[own]
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            mean = np.where(place == 0, np.repeat(y[own], n), np.nan)
+            rows = block[keys].iloc[np.repeat(own, n)].reset_index(drop=True)
+            out.append(rows.assign(_bin=np.repeat(bins[own], n) + place, _mean=mean, value=mean))
+            if len(bins) > degree and place.any():
+                fits[i] = Fit((bins - bins[0]).astype(float), y, degree), block["_weight"].iloc[0] if len(bins) > degree + 1 else 0.0
+        if fits:
+            solutions = coefficients([f for f, _ in fits.values()], [[w] for _, w in fits.values()])
+            for (i, (fit, _)), c in zip(fits.items(), solutions, strict=True):
+                bins, value = out[i]["_bin"].to_numpy(), out[i]["value"].to_numpy(copy=True)
+                gap = np.isnan(out[i]["_mean"].to_numpy())
+                value[gap] = fit.values((bins[gap] - parts[i]["_bin"].iloc[0]).astype(float), solution=c)
+                out[i]["value"] = value
+        return pd.concat(out, ignore_index=True)
+
+    inner = by_blocks(parts, keys, solve, schema).select(*keys, "_bin", nan_to_null("_mean").alias("_mean"), nan_to_null("value").alias("value"))
     empty = ends.select(*keys, F.explode(F.array(
         F.struct(F.col("_gmin").alias("a"), F.coalesce(F.col("_first") - 1, "_gmax").alias("b")),
         F.struct((F.lit(None) if smooth else F.col("_last") + 1).cast("long").alias("a"), F.col("_gmax").alias("b")))).alias("_r"))

@@ -71,6 +71,15 @@ def test_smoothing_spends_its_budget(spark):
     assert fit.distances([weight], everywhere)[0] == pytest.approx(200, rel=0.15)
 
 
+def test_blocks_are_solved_side_by_side(monkeypatch):
+    fits = [bs.Fit(x.astype(float), y, 4) for x, y in (series(n, n, 2 * n) for n in range(6, 40))]
+    alone, calls, solved = [bs.coefficients([f], [[0.0]])[0] for f in fits], [], bs.solved
+    monkeypatch.setattr(bs, "solved", lambda *a: calls.append(1) or solved(*a))
+    for one, other in zip(bs.coefficients(fits, [[0.0]] * len(fits)), alone, strict=True):
+        assert one == pytest.approx(other, rel=1e-9)
+    assert len(calls) == 3
+
+
 def test_default_order_few_means_and_own_origins(spark):
     rows = [("a", 0, 1.0), ("a", 4, 5.0), ("a", 8, 9.0), ("a", 10, None), ("b", 3, None), ("b", 5, None), ("c", 2, 7.0), ("c", 4, None)]
     binned = spark.createDataFrame(rows, "k string, _bin long, _mean double")
