@@ -89,3 +89,14 @@ def test_default_order_few_means_and_own_origins(spark):
     assert len(got) == 17
     quartic = rs.fill_gaps(binned, ["k"], "1h", "polynomial", 4).where("value is not null")
     assert quartic.count() == 4
+
+
+@pytest.mark.parametrize("degree", [1])
+def test_smoothing_weights_are_tried_side_by_side(monkeypatch, degree):
+    fits = [bs.Fit(x.astype(float), y, degree) for x, y in (series(n, n, 2 * n) for n in range(10, 30))]
+    weights, calls, solved = bs.tried_weights(degree), [], bs.solved
+    alone = [bs.coefficients([f], [weights])[0] for f in fits]
+    monkeypatch.setattr(bs, "solved", lambda *a: calls.append(1) or solved(*a))
+    for one, other in zip(bs.coefficients(fits, [weights] * len(fits)), alone, strict=True):
+        assert one == pytest.approx(other, rel=1e-9)
+    assert len(calls) == 1
