@@ -91,7 +91,7 @@ def test_default_order_few_means_and_own_origins(spark):
     assert quartic.count() == 4
 
 
-@pytest.mark.parametrize("degree", [1])
+@pytest.mark.parametrize("degree", [1, 3])
 def test_smoothing_weights_are_tried_side_by_side(monkeypatch, degree):
     fits = [bs.Fit(x.astype(float), y, degree) for x, y in (series(n, n, 2 * n) for n in range(10, 30))]
     weights, calls, solved = bs.tried_weights(degree), [], bs.solved
