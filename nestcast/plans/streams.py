@@ -43,7 +43,7 @@ def readings_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_means(spark: SparkSession, root: str) -> DataFrame:
     cols = ["series_id", "ts", "value_mean", "n_readings"]
-    return _run(spark, root, "stream_hourly_means", "raw_readings", jobs.stream_hourly_reading_means, cols)
+    return _run(spark, root, "stream_hourly_means_by_date", "raw_readings", jobs.stream_hourly_reading_means, cols)
 
 
 def period_shares(spark: SparkSession, root: str) -> DataFrame:

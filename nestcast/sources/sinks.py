@@ -22,8 +22,14 @@ def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     adaptive execution splits a value holding too much data into advisory-size pieces
     and merges small ones, so a busy week still spreads over many tasks and the number
     of files follows the data size.
+
+    Spark ignores the hint without adaptive execution, as in the batches of a stream with
+    state. Rows are then cut into ranges, which splits a busy week too. That reads ``df``
+    twice; pass a stored one.
     """
-    return df.hint("rebalance", *partition_by)
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return df.hint("rebalance", *partition_by)
+    return df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
 
 
 def write_replace(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -5,9 +5,8 @@ its progress and operator state in a checkpoint folder on shared storage, and wr
 with an exactly-once or idempotent sink, so a stopped or failed job restarted from
 its checkpoint neither loses nor repeats rows.
 
-State: de-duplication by id keeps every id seen (copies may arrive at any delay), and
-the aggregates keep one running buffer per key. Metrics, whose exact medians need every
-value, are recomputed from the stored pairs instead. For large state, run the session with
+State: de-duplication by id keeps every id seen (copies may arrive at any delay). Hourly
+means and metrics are recomputed from stored readings and pairs instead. For large state, run the session with
 ``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider, which
 keeps state on local disk and checkpoints it incrementally.
 """
@@ -24,7 +23,7 @@ from nestcast.operators import resample as rs
 from nestcast.operators.scoring import score_pairs
 from nestcast.operators.shares import share_of_period
 from nestcast.session import cut_lineage
-from nestcast.sources.sinks import bucket_of, table_exists, upsert
+from nestcast.sources.sinks import bucket_of, rebalanced, table_exists, upsert
 from nestcast.sources.tables import HOURLY_COUNTS, PREDICTION_LOG, RAW_READINGS
 
 
@@ -61,30 +60,41 @@ def stream_readings_dedup(spark: SparkSession, folder: str, out: str, checkpoint
     return _run(writer, checkpoint, once)
 
 
-def hourly_reading_means(stream: DataFrame) -> DataFrame:
-    """Running mean and reading count per (series_id, hour), late readings included."""
+def hourly_reading_means(readings: DataFrame) -> DataFrame:
+    """Mean and reading count per (series_id, hour), late readings included."""
     f = rs.parse_freq("1h")
-    d = dedup_readings(stream)
+    d = dedup_readings(readings)
     return d.groupBy("series_id", rs.bin_index(F.col("ts"), f).alias("_bin")).agg(
         F.avg("value").alias("value_mean"), F.count(F.lit(1)).alias("n_readings")
     ).select("series_id", rs.bin_label(F.col("_bin"), f).alias("ts"), "value_mean", "n_readings")
 
 
 def stream_hourly_reading_means(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                                file_glob: str | None = None, once: bool = True) -> StreamingQuery:
+                                file_glob: str | None = None, once: bool = True,
+                                readings: str | None = None) -> StreamingQuery:
     """Upsert hourly means by (series_id, ts) as readings arrive.
 
     No watermark: a reading may arrive any time later and still updates its hour. Each
-    micro-batch emits only the hours it changed (update mode), and the upsert replaces
-    those rows, so replaying a batch after a failure writes the same values again.
+    batch's readings go to the table ``readings`` (default: ``out`` + ``_readings``) in a
+    folder named by the batch id, so a replayed batch overwrites its own files, and below it
+    by date. The days that a batch touches are then averaged again from their stored readings,
+    each reading_id once, so no state grows with the readings seen.
     """
-    agg = hourly_reading_means(read_stream(spark, folder, RAW_READINGS, file_glob))
+    readings = readings or out.rstrip("/") + "_readings"
+    s = read_stream(spark, folder, RAW_READINGS, file_glob).select("reading_id", "series_id", "ts", "value", F.to_date("ts").alias("reading_date"))
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.withColumn("reading_date", F.to_date("ts"))
-        upsert(spark, rows, out, ["series_id", "ts"], ["reading_date"])
+    def apply(batch: DataFrame, epoch: int) -> None:
+        fresh_path = f"{readings}/batch={epoch}"
+        rebalanced(batch, ["reading_date"]).write.mode("overwrite").partitionBy("reading_date").parquet(fresh_path)
+        stored = spark.read.schema(batch.schema).parquet(fresh_path)
+        if epoch:
+            # At most one value per partition of the table; as literals they prune its scan.
+            dates = [r[0] for r in stored.select("reading_date").distinct().collect()]
+            stored = spark.read.schema(batch.schema).parquet(readings).where(F.col("reading_date").isin(dates))
+        rows = hourly_reading_means(stored).withColumn("reading_date", F.to_date("ts"))
+        upsert(spark, cut_lineage(spark, rows), out, ["series_id", "ts"], ["reading_date"])
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint, once)
+    return _run(s.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
 
 
 def stream_period_shares(spark: SparkSession, folder: str, out: str, checkpoint: str,

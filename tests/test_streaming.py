@@ -57,6 +57,29 @@ def test_hourly_means_include_late_readings(spark):
     assert got == {(10, TS(2024, 1, 1, 0)): (11.0 / 3, 4), (11, TS(2024, 1, 1, 1)): (5.0, 1)}
 
 
+def _files(folder):
+    return sum(f.endswith(".parquet") for _, _, names in os.walk(folder) for f in names)
+
+
+def test_hourly_means_write_few_files_and_keep_no_state(spark):
+    tmp = tempfile.mkdtemp(prefix="nestcast-stream-")
+    days = [TS(2024, 1, 1) + dt.timedelta(days=d) for d in range(30)]
+    rows = [(100 * d + s, s, t, float(s), "ok", t, None) for d, t in enumerate(days) for s in range(20)]
+    out = _drain(spark, jobs.stream_hourly_reading_means, [rows], RAW_READINGS, tmp)
+    assert out.count() == 600
+    assert _files(os.path.join(tmp, "out")) <= 30 + 8  # days and shuffle partitions
+    assert not os.path.exists(os.path.join(tmp, "ck", "state"))
+
+
+def test_period_shares_write_few_files(spark):
+    tmp = tempfile.mkdtemp(prefix="nestcast-stream-")
+    ends = [dt.date(2024, 1, 7) + dt.timedelta(weeks=w) for w in range(30)]
+    rows = [(s, TS(e.year, e.month, e.day), e, e, 7, 0, s) for e in ends for s in range(20)]
+    out = _drain(spark, jobs.stream_period_shares, [rows], HOURLY_COUNTS, tmp)
+    assert out.count() == 600
+    assert _files(os.path.join(tmp, "out")) <= 30 + 8  # weeks and shuffle partitions
+
+
 def test_period_shares_revise_a_week_when_late_hours_arrive(spark):
     tmp = tempfile.mkdtemp(prefix="nestcast-stream-")
     pe = dt.date(2024, 1, 7)
