@@ -33,6 +33,7 @@ COUNTED = 4096  # bins within which knots are numbered first
 INTERPOLATING_HALO = 64
 SMOOTHING_HALO = 128
 WEIGHTS = 12  # smoothing weights tried for every series
+TOGETHER = 50_000  # knots whose blocks a task solves side by side, at least
 FADES = 14  # borrowed knots leave at most exp(-FADES) of what lies behind them
 
 
@@ -49,22 +50,23 @@ def solved(bands: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Solutions of symmetric systems that are solved side by side.
 
     ``bands[s, i, m]`` is element (i + m, i) of system s, ``right[s]`` its right side. The loop
-    runs over rows with small array steps, so a task keeps to its own core.
+    runs over rows with small array steps, so a task keeps to its own core. Equal elements of all
+    systems lie side by side in memory, as each step reads them together.
     """
     systems, n, width = bands.shape
-    low = np.concatenate([bands, np.zeros((systems, width, width))], axis=1)
-    out = np.concatenate([right, np.zeros((systems, width))], axis=1)
-    high, other = np.array([(i, j) for j in range(1, width) for i in range(j, width)]).reshape(-1, 2).T
-    flat, place = low.reshape(systems, -1), other * width + high - other
+    low, out = np.zeros((n + width, width, systems)), np.zeros((n + width, systems))
+    low[:n], out[:n] = bands.transpose(1, 2, 0), right.T
     for i in range(n):
-        column = low[:, i, 1:] / low[:, i, :1]
-        flat[:, i * width + place] -= column[:, high - 1] * low[:, i, other]
-        out[:, i + 1:i + width] -= column * out[:, i, None]
-        low[:, i, 1:] = column
-    out[:, :n] /= low[:, :n, 0]
+        row = low[i]
+        column = row[1:] / row[0]
+        for j in range(1, width):
+            low[i + j, :width - j] -= column[j - 1:] * row[j]
+        out[i + 1:i + width] -= column * out[i]
+        row[1:] = column
+    out[:n] /= low[:n, 0]
     for i in range(n - 2, -1, -1):
-        out[:, i] -= (low[:, i, 1:] * out[:, i + 1:i + width]).sum(axis=1)
-    return out[:, :n]
+        out[i] -= (low[i, 1:] * out[i + 1:i + width]).sum(axis=0)
+    return out[:n].T
 
 
 def _gram(rows: np.ndarray, first: np.ndarray, n: int, width: int) -> np.ndarray:
@@ -155,25 +157,30 @@ def blocks(knots: DataFrame, keys: list[str], halo: int, size: int | None = None
     return rows.select(*knots.columns, "_at", "_all", "_blk", (F.col("_blk") == F.col("_home")).alias("_own"))
 
 
-def by_blocks(parts: DataFrame, keys: list[str], work: Callable[[list[pd.DataFrame]], pd.DataFrame], schema: T.StructType) -> DataFrame:
-    """Rows that ``work`` makes of some blocks at a time, each block sorted by ``_bin``.
+def by_blocks(parts: DataFrame, keys: list[str], work: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: T.StructType) -> DataFrame:
+    """Rows that ``work`` makes of some blocks at a time, sorted by ``_bin``, and of each one's first row.
 
     Blocks are spread over all shuffle partitions: few bytes, but much work, so they must not be merged.
     """
     group = [*keys, "_blk"]
 
+    def joined(batches: list[pd.DataFrame]) -> tuple[pd.DataFrame, np.ndarray]:
+        rows = pd.concat(batches, ignore_index=True)
+        before = rows[group].shift()
+        changed = ((rows[group] != before) & ~(rows[group].isna() & before.isna())).any(axis=1).to_numpy()
+        return rows, np.append(0, np.flatnonzero(changed[1:]) + 1)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        kept = []
         for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            before = rows[group].shift()
-            changed = ((rows[group] != before) & ~(rows[group].isna() & before.isna())).any(axis=1).to_numpy()
-            starts = np.append(0, np.flatnonzero(changed[1:]) + 1)
-            rest = rows.iloc[starts[-1]:]  # the last block may go on in the next batch
-            if len(starts) > 1:
-                yield work([rows.iloc[i:j] for i, j in zip(starts, starts[1:], strict=False)])
-        if rest is not None and len(rest):
-            yield work([rest])
+            kept.append(batch)
+            if sum(map(len, kept)) >= TOGETHER:
+                rows, starts = joined(kept)
+                kept = [rows.iloc[starts[-1]:]]  # the last block may go on in the next batch
+                if len(starts) > 1:
+                    yield work(rows.iloc[:starts[-1]], starts[:-1])
+        if any(map(len, kept)):
+            yield work(*joined(kept))
 
     partitions = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return parts.repartition(partitions, *group).sortWithinPartitions(*group, "_bin").mapInPandas(run, schema)
@@ -195,16 +202,17 @@ def with_weights(parts: DataFrame, keys: list[str], degree: int, smoothing: floa
     key_fields = [parts.schema[k] for k in keys]
     schema = T.StructType([*key_fields, *[T.StructField(f"_r{i}", T.DoubleType()) for i in range(WEIGHTS)]])
 
-    def distances(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        found, fits = [[0.0] * WEIGHTS for _ in parts], {}
-        for i, block in enumerate(parts):
-            x = block["_bin"].to_numpy(float)
-            if len(x) > degree + 1:
-                fits[i] = Fit(x - x[0], block["_mean"].to_numpy(float), degree)
+    def distances(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        x, y, own = rows["_bin"].to_numpy(float), rows["_mean"].to_numpy(float), rows["_own"].to_numpy(bool)
+        found, fits = np.zeros((len(starts), WEIGHTS)), {}
+        for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(rows)], strict=True)):
+            if b - a > degree + 1:
+                fits[i] = Fit(x[a:b] - x[a], y[a:b], degree), own[a:b]
         if fits:
-            for (i, fit), c in zip(fits.items(), coefficients([*fits.values()], [tried_weights(degree)] * len(fits)), strict=True):
-                found[i] = fit.distances(tried_weights(degree), parts[i]["_own"].to_numpy(bool), c)
-        first = pd.concat([block[keys].iloc[:1] for block in parts], ignore_index=True)
+            solutions = coefficients([f for f, _ in fits.values()], [tried_weights(degree)] * len(fits))
+            for (i, (fit, counted)), c in zip(fits.items(), solutions, strict=True):
+                found[i] = fit.distances(tried_weights(degree), counted, c)
+        first = rows[keys].iloc[starts].reset_index(drop=True)
         return pd.concat([first, pd.DataFrame(found, columns=schema.names[len(keys):])], axis=1)
 
     sums = by_blocks(parts, keys, distances, schema).groupBy(*keys).agg(
@@ -231,29 +239,30 @@ def fill_with_spline(binned: DataFrame, keys: list[str], degree: int, smooth: bo
     parts = with_weights(parts, keys, degree, smoothing) if smooth else parts.withColumn("_weight", F.lit(0.0))
     schema = T.StructType([*[parts.schema[k] for k in keys], *[T.StructField(c, t) for c, t in (("_bin", T.LongType()), ("_mean", T.DoubleType()), ("value", T.DoubleType()))]])
 
-    def solve(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    def solve(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         """Each knot of the blocks with its mean, and the empty bins after it with their values."""
-        out, fits = [], {}
-        for i, block in enumerate(parts):
-            bins, y, own = block["_bin"].to_numpy(np.int64), block["_mean"].to_numpy(float), np.flatnonzero(block["_own"])
-            after = np.append(bins[1:], bins[-1] + 1)
-            if smooth and block["_at"].iloc[-1] == block["_all"].iloc[-1] - 1:
-                after[-1] = block["_gmax"].iloc[-1] + 1
-            n = (after - bins)[own]
-            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            mean = np.where(place == 0, np.repeat(y[own], n), np.nan)
-            rows = block[keys].iloc[np.repeat(own, n)].reset_index(drop=True)
-            out.append(rows.assign(_bin=np.repeat(bins[own], n) + place, _mean=mean, value=mean))
-            if len(bins) > degree and place.any():
-                fits[i] = Fit((bins - bins[0]).astype(float), y, degree), block["_weight"].iloc[0] if len(bins) > degree + 1 else 0.0
+        bins, y, weight = rows["_bin"].to_numpy(np.int64), rows["_mean"].to_numpy(float), rows["_weight"].to_numpy(float)
+        ends = np.append(starts[1:], len(rows))
+        after = np.append(bins[1:], 0)
+        after[ends - 1] = bins[ends - 1] + 1
+        if smooth:
+            last = ends[(rows["_at"] == rows["_all"] - 1).to_numpy()[ends - 1]] - 1
+            after[last] = rows["_gmax"].to_numpy(np.int64)[last] + 1
+        n = np.where(rows["_own"], after - bins, 0)
+        until = np.append(0, np.cumsum(n))
+        knot = np.repeat(np.arange(len(rows)), n)
+        place = np.arange(len(knot)) - until[knot]
+        at, mean = bins[knot] + place, np.where(place == 0, y[knot], np.nan)
+        value, fits = mean.copy(), []
+        for a, b in zip(starts, ends, strict=True):
+            gap = until[a] + np.flatnonzero(place[until[a]:until[b]])
+            if b - a > degree and len(gap):
+                fits.append((Fit((bins[a:b] - bins[a]).astype(float), y[a:b], degree), weight[a] if b - a > degree + 1 else 0.0, gap, bins[a]))
         if fits:
-            solutions = coefficients([f for f, _ in fits.values()], [[w] for _, w in fits.values()])
-            for (i, (fit, _)), c in zip(fits.items(), solutions, strict=True):
-                bins, value = out[i]["_bin"].to_numpy(), out[i]["value"].to_numpy(copy=True)
-                gap = np.isnan(out[i]["_mean"].to_numpy())
-                value[gap] = fit.values((bins[gap] - parts[i]["_bin"].iloc[0]).astype(float), solution=c)
-                out[i]["value"] = value
-        return pd.concat(out, ignore_index=True)
+            solutions = coefficients([f[0] for f in fits], [[f[1]] for f in fits])
+            for (fit, _, gap, start), c in zip(fits, solutions, strict=True):
+                value[gap] = fit.values((at[gap] - start).astype(float), solution=c)
+        return rows[keys].iloc[knot].reset_index(drop=True).assign(_bin=at, _mean=mean, value=value)
 
     inner = by_blocks(parts, keys, solve, schema).select(*keys, "_bin", nan_to_null("_mean").alias("_mean"), nan_to_null("value").alias("value"))
     empty = ends.select(*keys, F.explode(F.array(

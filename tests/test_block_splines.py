@@ -100,3 +100,18 @@ def test_smoothing_weights_are_tried_side_by_side(monkeypatch, degree):
     for one, other in zip(bs.coefficients(fits, [weights] * len(fits)), alone, strict=True):
         assert one == pytest.approx(other, rel=1e-9)
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("degree", [1, 3])
+def test_short_arrow_batches_are_solved_together(spark, monkeypatch, degree):
+    x, y = series(degree, 4_000, 6_000)  # 31 blocks
+    whole = filled(spark, x, y, degree, smooth=True, size=130)
+    tasks, coefficients = spark.sparkContext.accumulator(0), bs.coefficients
+    monkeypatch.setattr(bs, "coefficients", lambda *a: tasks.add(1) or coefficients(*a))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        assert filled(spark, x, y, degree, smooth=True, size=130) == pytest.approx(whole, abs=1e-9)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert 0 < tasks.value <= 2 * 8  # once in each of the 8 partitions, for the weights and for the values
