@@ -4,9 +4,9 @@ Phrases are not counted length by length. Each place in a text gives one window,
 length, padded where the piece of text ends; ROLLUP over its columns then adds up all shorter
 phrases, as every phrase is the beginning of some windows.
 
-Frequent phrases consist of frequent word pairs, so a window ends where a pair is rare. Which
-pairs are frequent is told to every task by a bitmap of fixed size. Pairs that share a bit only
-lengthen some windows, so the counts are exact however many pairs there are.
+Frequent phrases consist of frequent word pairs and triples, so a window ends where one is rare.
+Which are frequent is told to every task by bitmaps of fixed size. Pairs or triples that share a
+bit only lengthen some windows, so the counts are exact however many there are.
 """
 
 from __future__ import annotations
@@ -27,9 +27,10 @@ LONGEST = 5  # words of a phrase
 LEAST = 100  # occurrences of a phrase
 BEST = 2000  # phrases returned for each language
 
-BITS = 1 << 27  # of the bitmap of frequent words, and of that of frequent pairs; 16 MB each
+BITS = 1 << 27  # of each bitmap of frequent words, pairs or triples; 16 MB
 BLOCK = 1 << 15  # bits in one value of Spark's bitmap functions
 TOKENS = 1 << 20  # words that a task handles at a time
+ROWS = 20_000  # windows that a task sends on at a time
 DISTINCT = 500_000  # different words that a task counts before it sends them on
 SPREAD = 64  # parts of a language that are ranked first
 
@@ -94,64 +95,81 @@ class Portion(NamedTuple):
 
 def portions(batches: Iterator[pd.DataFrame]) -> Iterator[Portion]:
     for batch in batches:
-        pieces, langs, total = [], [], 0
+        words, sizes_of_pieces, langs, total, once = [], [], [], 0, {}
         for i, (lang, text) in enumerate(zip(batch["lang"], batch["text"], strict=True), 1):
             own = pieces_of(text)
-            pieces += own
-            langs.append((lang, sum(map(len, own))))
-            total += langs[-1][1]
+            sizes_of_pieces += map(len, own)
+            own = list(chain.from_iterable(own))
+            words += map(once.setdefault, own, own)  # equal words share their memory
+            langs.append((lang, len(own)))
+            total += len(own)
             if total >= TOKENS or total and i == len(batch):
-                words = list(chain.from_iterable(pieces))
                 last = np.zeros(total, bool)
-                last[np.cumsum(list(map(len, pieces))) - 1] = True
+                last[np.cumsum(sizes_of_pieces) - 1] = True
                 names, sizes = np.array([x for x, _ in langs], object), [n for _, n in langs]
                 salt = np.repeat(word_hashes([x.encode() for x in names]), sizes)
                 yield Portion(np.repeat(names, sizes), words, mixed(word_hashes(words) + salt), last)
-                pieces, langs, total = [], [], 0
+                words, sizes_of_pieces, langs, total, once = [], [], [], 0, {}
 
 
-def pair_keys(p: Portion) -> np.ndarray:
-    """A key for every word and the next one; of no meaning after the last word of a piece."""
-    return mixed(p.keys * np.uint64(0x9E3779B97F4A7C15) + np.append(p.keys[1:], np.uint64(0)))
+def _next(x: np.ndarray, i: int) -> np.ndarray:
+    """Every value's ``i``-th follower; nothing where there is none."""
+    return np.append(x[i:], np.zeros(min(i, len(x)), x.dtype))
 
 
-def pair_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """key and n of all pairs of neighbouring words whose bits are both set in ``words``."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def run_keys(p: Portion, size: int) -> np.ndarray:
+    """A key for every word and the ``size`` - 1 next ones; of no meaning where a piece ends before."""
+    keys = p.keys
+    for i in range(1, size):
+        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + _next(p.keys, i))
+    return keys
+
+
+def run_counts(docs: DataFrame, size: int, shorter: np.ndarray) -> DataFrame:
+    """key and n of all runs of ``size`` words within pieces whose first and last ``size`` - 1 words have their bits set in ``shorter``."""
+    shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in portions(batches):
-            known = among(p.keys, shared.value)
-            known &= np.append(known[1:], False) & ~p.last
-            key, n = np.unique(pair_keys(p)[known], return_counts=True)
+            known = among(run_keys(p, size - 1), shared.value)
+            known &= _next(known, 1)
+            for i in range(size - 1):
+                known &= _next(~p.last, i)
+            key, n = np.unique(run_keys(p, size)[known], return_counts=True)
             yield pd.DataFrame({"key": key.view(np.int64), "n": n})
 
     return docs.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def windows(docs: DataFrame, pairs: np.ndarray, longest: int) -> DataFrame:
+def windows(docs: DataFrame, pairs: np.ndarray, triples: np.ndarray | None, longest: int) -> DataFrame:
     """lang, w1 to w``longest`` and n: the windows that begin with a frequent pair.
 
-    A window ends with its piece or before a pair whose bit isn't set in ``pairs``; nulls pad it.
+    A window ends with its piece or before a pair or triple whose bit isn't set in ``pairs`` or
+    ``triples``; nulls pad it. Windows of two words need no triples.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+    shared = docs.sparkSession.sparkContext.broadcast((pairs, triples))
     names = [f"w{i}" for i in range(1, longest + 1)]
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in portions(batches):
-            going = among(pair_keys(p), shared.value) & ~p.last
+            pairs, triples = shared.value
+            going = among(run_keys(p, 2), pairs) & ~p.last
             going[-1] = False
+            further = going & _next(going, 1)
+            if triples is not None:
+                further &= among(run_keys(p, 3), triples)
             key, size, run = p.keys.copy(), np.ones(len(p.keys), np.int64), going.copy()
             for i in range(1, longest):
                 size += run
                 key[run] = mixed(key[run] * np.uint64(0x9E3779B97F4A7C15) + p.keys[np.flatnonzero(run) + i])
-                run[:-i] &= going[i:]
-                run[-i:] = False
+                run &= _next(further, i - 1)
             at = np.flatnonzero(going)
             _, first, n = np.unique(key[at], return_index=True, return_counts=True)
-            at = at[first]
-            columns = {c: [_text(p.words[j + i]) if i < m else None for j, m in zip(at, size[at], strict=True)] for i, c in enumerate(names)}
-            yield pd.DataFrame({"lang": p.langs[at], **columns, "n": n})
+            for start in range(0, len(first), ROWS):
+                some = at[first[start:start + ROWS]]
+                columns = {c: [_text(p.words[j + i]) if i < m else None for j, m in zip(some.tolist(), size[some].tolist(), strict=True)]
+                           for i, c in enumerate(names)}
+                yield pd.DataFrame({"lang": p.langs[some], **columns, "n": n[start:start + ROWS]})
 
     return docs.mapInPandas(look, f"lang string, {', '.join(f'{c} string' for c in names)}, n long")
 
@@ -212,8 +230,9 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = LEAST, longe
         hashes = [word_hashes([x.encode("utf-8", "surrogatepass") for x in c]) for c in (word, lang)]
         return pd.Series(mixed(hashes[0] + hashes[1]).view(np.int64))
 
-    pairs = pair_counts(docs, bitmap(frequent.select(key_of("lang", "word").alias("key")))).where(F.col("n") >= least)
-    found = phrase_counts(windows(docs, bitmap(pairs), longest), longest).where(F.col("n") >= least)
+    pairs = bitmap(run_counts(docs, 2, bitmap(frequent.select(key_of("lang", "word").alias("key")))).where(F.col("n") >= least))
+    triples = bitmap(run_counts(docs, 3, pairs).where(F.col("n") >= least)) if longest > 2 else None
+    found = phrase_counts(windows(docs, pairs, triples, longest), longest).where(F.col("n") >= least)
     phrases = stored(spark, found.select("lang", "words", _joined("words").alias("phrase"), F.col("n").alias("a")), "phrases")
 
     parts = phrases.select("lang", "phrase", "a").unionByName(frequent.select("lang", F.col("word").alias("phrase"), F.col("n").alias("a")))

@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -70,5 +71,13 @@ def test_shared_bits_change_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(expected(rows, 5, 5, 2000))
 
 
+def test_windows_end_at_rare_triples(spark):
+    docs = spark.createDataFrame([("en", t) for t in ["a b"] * 9 + ["b c"] * 9 + ["a b c"]], "lang string, text string")
+    pairs = collocations.bitmap(collocations.run_counts(docs, 2, np.full(collocations.BITS // 8, 255, np.uint8)).where("n >= 5"))
+    triples = collocations.bitmap(collocations.run_counts(docs, 3, pairs).where("n >= 5"))
+    found = collocations.windows(docs, pairs, triples, 3)
+    assert {(r.w1, r.w2, r.w3) for r in found.collect()} == {("a", "b", None), ("b", "c", None)}
+
+
 def test_no_documents(spark):
     assert collocations.collocations(spark, spark.createDataFrame([], "lang string, text string")).count() == 0
