@@ -68,7 +68,9 @@ class PieceCodec:
         # Texts may be cut at spaces only if no piece reaches over one.
         whole = not self.prefix or any(MARK in p.piece.lstrip(MARK) or p.type == USER_DEFINED for p in proto.pieces)
         mapped = bool(spec.precompiled_charsmap)
-        self.encode = PieceEncoder(lambda t: self.checked([t])[0], self.checked,
+        self.begins = np.array([p.piece.startswith(MARK) for p in proto.pieces])
+        # A mapped character may become a space or vanish, so that pieces can't be told apart again.
+        self.encode = PieceEncoder(lambda t: self.checked([t])[0], self.checked if mapped else self.checked_together,
                                    lambda x: whole or not x or MARK in x or mapped and not x.isascii(), LIMIT)
         self.differing: set[int] = set()
 
@@ -85,6 +87,16 @@ class PieceCodec:
         self.differing.update(hash(t) for t, a, b in zip(texts, own, theirs, strict=True) if a != b)
         return own
 
+    def checked_together(self, pieces: list[str]) -> list[bytes]:
+        """What ``checked`` gives for pieces without spaces, encoded as one text and cut at its word markers."""
+        joined = " ".join(pieces)
+        own = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(self.begins[own])
+        if len(starts) != len(pieces) or starts[0] or not np.array_equal(own, self.library.encode(joined)):
+            return self.checked(pieces)
+        data, cuts = own.tobytes(), [*(4 * starts).tolist(), 4 * len(own)]
+        return [data[i:j] for i, j in zip(cuts, cuts[1:], strict=False)]
+
     def agrees(self, text: str) -> bool:
         """Whether the library gave the same ids for an encoded text and all its pieces."""
         return not self.differing or self.differing.isdisjoint(map(hash, [text, *text.split(" ")]))
