@@ -8,6 +8,7 @@ twice are then compared themselves.
 
 In both steps every task settles what repeats among its own texts and sends on each value
 once; a passage in a third of all documents weighs no more than one entry per batch of texts.
+What repeats elsewhere comes back to a batch as a whole, and is dealt to its texts there.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,22 +79,27 @@ def own_keys(doc: bytes, keys: np.ndarray) -> tuple[bytes, bytes]:
 
 
 def _count(group: pd.DataFrame) -> pd.DataFrame:
-    """The places, by text, of a bucket's values that occur twice."""
+    """For each batch of texts, the places of a bucket's values that occur twice."""
     read = lambda c, kind: np.concatenate([np.frombuffer(x, kind) for x in group[c]])
-    docs, doc = read("docs", "<i8"), read("doc", "<u4")
-    sizes = np.array([len(x) // 8 for x in group["docs"]])
-    shift = np.repeat(np.cumsum(sizes) - sizes, [len(x) // 4 for x in group["doc"]])
+    doc = read("doc", "<u4")
     _, value, n = np.unique(read("values", "<u8"), return_inverse=True, return_counts=True)
     shared = np.bincount(value[doc == SHARED], minlength=len(n)) > 0
-    hit = (doc != SHARED) & ((n > 1) | shared)[value]
-    return _by_text(docs, (doc + shift)[hit], read("at", "<u4")[hit])
+    hits = (doc != SHARED) & ((n > 1) | shared)[value]
+    ends, out = np.cumsum([len(x) // 4 for x in group["doc"]]), []
+    for row, hit in zip(group.itertuples(), np.split(hits, ends[:-1]), strict=True):
+        if hit.any():
+            own = own_keys(np.frombuffer(row.doc, "<u4")[hit].tobytes(), np.frombuffer(row.docs, "<i8"))
+            out.append((row.batch, *own, np.frombuffer(row.at, "<u4")[hit].tobytes()))
+    return pd.DataFrame(out, columns=["batch", "doc", "docs", "at"])
 
 
-def _by_text(keys: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pd.DataFrame:
-    order = np.argsort(doc, kind="stable")
-    texts, first = np.unique(doc[order], return_index=True)
-    parts = np.split(at[order].astype("<u4"), first[1:]) if len(texts) else []
-    return pd.DataFrame({"key": keys[texts.astype(np.int64)], "at": [x.tobytes() for x in parts]})
+def _by_text(group: pd.DataFrame) -> pd.DataFrame:
+    """The places found in a batch, by text."""
+    keys = np.concatenate([np.frombuffer(docs, "<i8")[np.frombuffer(doc, "<u4")] for doc, docs in zip(group["doc"], group["docs"], strict=True)])
+    order = np.argsort(keys, kind="stable")
+    texts, first = np.unique(keys[order], return_index=True)
+    at = np.frombuffer(b"".join(group["at"]), "<u4")[order]
+    return pd.DataFrame({"key": texts, "at": [x.tobytes() for x in np.split(at, first[1:])]})
 
 
 def found_twice(spark: SparkSession, texts: DataFrame, values: Callable[[pd.DataFrame], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
@@ -101,10 +108,10 @@ def found_twice(spark: SparkSession, texts: DataFrame, values: Callable[[pd.Data
     ``values`` gives hashes and places for every row of a batch, which has a column key.
     """
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = ["bucket", "key", "at", "values", "doc", "docs"]
+    names = ["bucket", "batch", "values", "doc", "docs", "at"]
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for number, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
             found = list(values(batch))
             if not found:
                 continue
@@ -112,7 +119,9 @@ def found_twice(spark: SparkSession, texts: DataFrame, values: Callable[[pd.Data
             doc, keys = np.repeat(np.arange(len(found)), [len(v) for v, _ in found]), batch["key"].to_numpy("<i8")
             distinct, which, n = np.unique(value, return_inverse=True, return_counts=True)
             several = n[which] > 1
-            yield _by_text(keys, doc[several], at[several]).assign(bucket=-1).reindex(columns=names).astype(object).where(lambda x: x.notna(), None)
+            if several.any():
+                own = own_keys(doc[several].astype("<u4").tobytes(), keys)
+                yield pd.DataFrame([(-1, number, None, *own, at[several].astype("<u4").tobytes())], columns=names)
             shared = distinct[n > 1]
             all_values = np.concatenate([value[~several], shared])
             parts = bucketed((mixed(all_values) % np.uint64(buckets)).astype(np.int64), buckets, values=all_values,
@@ -120,12 +129,14 @@ def found_twice(spark: SparkSession, texts: DataFrame, values: Callable[[pd.Data
                              at=np.concatenate([at[~several].astype("<u4"), np.zeros(len(shared), "<u4")]))
             if len(parts):
                 parts["doc"], parts["docs"] = zip(*[own_keys(x, keys) for x in parts["doc"]], strict=True)
-                yield parts.reindex(columns=names).astype(object).where(lambda x: x.notna(), None)
-
-    looked = stored(spark, texts.mapInPandas(look, "bucket int, key long, at binary, values binary, doc binary, docs binary"), "values")
-    apart = looked.where("bucket >= 0").select("bucket", "values", "doc", "docs", "at").groupBy("bucket").applyInPandas(_count, "key long, at binary")
-    both = looked.where("bucket < 0").select("key", "at").unionByName(apart)
-    return stored(spark, both.groupBy("key").agg(F.collect_list("at").alias("places")), "places")
+                yield parts.assign(batch=number)[names]
+
+    looked = stored(spark, texts.mapInPandas(look, "bucket int, batch long, values binary, doc binary, docs binary, at binary"), "values")
+    hits = "batch long, doc binary, docs binary, at binary"
+    apart = looked.where("bucket >= 0").groupBy("bucket").applyInPandas(_count, hits)
+    both = looked.where("bucket < 0").select("batch", "doc", "docs", "at").unionByName(apart)
+    found = both.groupBy("batch").applyInPandas(_by_text, "key long, at binary")
+    return stored(spark, found.groupBy("key").agg(F.collect_list("at").alias("places")), "places")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id",
