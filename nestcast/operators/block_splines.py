@@ -49,13 +49,13 @@ def tried_weights(degree: int) -> list[float]:
 def solved(bands: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Solutions of symmetric systems that are solved side by side.
 
-    ``bands[s, i, m]`` is element (i + m, i) of system s, ``right[s]`` its right side. The loop
+    ``bands[i, m, s]`` is element (i + m, i) of system s, ``right[i, s]`` its right side. The loop
     runs over rows with small array steps, so a task keeps to its own core. Equal elements of all
     systems lie side by side in memory, as each step reads them together.
     """
-    systems, n, width = bands.shape
+    n, width, systems = bands.shape
     low, out = np.zeros((n + width, width, systems)), np.zeros((n + width, systems))
-    low[:n], out[:n] = bands.transpose(1, 2, 0), right.T
+    low[:n], out[:n] = bands, right
     for i in range(n):
         row = low[i]
         column = row[1:] / row[0]
@@ -66,7 +66,7 @@ def solved(bands: np.ndarray, right: np.ndarray) -> np.ndarray:
     out[:n] /= low[:n, 0]
     for i in range(n - 2, -1, -1):
         out[i] -= (low[i, 1:] * out[i + 1:i + width]).sum(axis=0)
-    return out[:n].T
+    return out[:n]
 
 
 def _gram(rows: np.ndarray, first: np.ndarray, n: int, width: int) -> np.ndarray:
@@ -100,12 +100,13 @@ class Fit:
         return sum(np.bincount(self.first + i, self.basis[:, i] * y, len(y)) for i in range(self.degree + 1))
 
     def at_points(self, coefficients: np.ndarray) -> np.ndarray:
-        return (self.basis * coefficients[self.first[:, None] + np.arange(self.degree + 1)]).sum(axis=1)
+        """Values at the points; several rows of coefficients give as many rows."""
+        return sum(coefficients[..., self.first + i] * self.basis[:, i] for i in range(self.degree + 1))
 
     def distances(self, weights: list[float], own: np.ndarray, solution: np.ndarray | None = None) -> list[float]:
         """Squared distance from the points in ``own`` at each weight; ``solution`` has the coefficients, if known."""
         solution = coefficients([self], [weights])[0] if solution is None else solution
-        return [float(np.sum((self.y - self.at_points(c))[own] ** 2)) for c in solution]
+        return ((self.y - self.at_points(solution))[:, own] ** 2).sum(axis=1).tolist()
 
     def values(self, at: np.ndarray, weight: float = 0.0, solution: np.ndarray | None = None) -> np.ndarray:
         solution = coefficients([self], [[weight]])[0] if solution is None else solution
@@ -118,24 +119,24 @@ def coefficients(fits: list[Fit], weights: list[list[float]]) -> list[np.ndarray
     All systems are solved side by side, the shorter ones filled up with rows of their own.
     """
     weight, longest = np.array(weights, float), max(len(f.y) for f in fits)
-    bands = np.zeros((*weight.shape, longest, fits[0].near.shape[1]))
-    bands[..., 0] = 1
+    bands = np.zeros((longest, fits[0].near.shape[1], *weight.shape))
+    bands[:, 0] = 1
     for i, f in enumerate(fits):
-        bands[i, :, :len(f.y)] = f.near + weight[i][:, None, None] * f.rough
-    bands = bands.reshape(-1, *bands.shape[2:])
+        bands[:len(f.y), :, i] = f.near[..., None] + f.rough[..., None] * weight[i]
+    bands = bands.reshape(*bands.shape[:2], -1)
 
-    def solutions(right: Callable[[Fit, int, int], np.ndarray]) -> np.ndarray:
-        rows = np.zeros((*weight.shape, longest))
+    def solutions(right: Callable[[Fit, int], np.ndarray]) -> np.ndarray:
+        rows = np.zeros((longest, *weight.shape))
         for i, f in enumerate(fits):
-            for j in range(weight.shape[1]):
-                rows[i, j, :len(f.y)] = right(f, i, j)
-        return solved(bands, rows.reshape(-1, longest)).reshape(rows.shape)
+            rows[:len(f.y), i] = right(f, i)
+        return solved(bands, rows.reshape(longest, -1)).reshape(rows.shape)
 
-    out = solutions(lambda f, i, j: f._right(f.y))
+    out = solutions(lambda f, i: f._right(f.y)[:, None])
     if not weight.all():  # a second solve for what the first left takes away its rounding
+        rest = lambda f, i: np.column_stack([np.zeros(len(f.y)) if w else f._right(f.y - f.at_points(c)) for w, c in zip(weight[i], out[:, i].T, strict=True)])
         for _ in range(2):
-            out = out + solutions(lambda f, i, j: 0 if weight[i, j] else f._right(f.y - f.at_points(out[i, j])))
-    return [out[i, :, :len(f.y)] for i, f in enumerate(fits)]
+            out = out + solutions(rest)
+    return [np.ascontiguousarray(out[:len(f.y), i].T) for i, f in enumerate(fits)]
 
 
 def blocks(knots: DataFrame, keys: list[str], halo: int, size: int | None = None) -> DataFrame:
@@ -143,6 +144,9 @@ def blocks(knots: DataFrame, keys: list[str], halo: int, size: int | None = None
 
     Borrowed rows have ``_own`` false. Knots are counted within spans of bins and the counts
     added up, so that numbering them needs no window over a series either.
+
+    Blocks are spread over all shuffle partitions: few bytes, but much work, so they must not be
+    merged. All steps on blocks start from this one shuffle.
     """
     size = max(size or SIZE, halo)
     spans = knots.withColumn("_span", F.floor(F.col("_bin") / COUNTED))
@@ -154,13 +158,14 @@ def blocks(knots: DataFrame, keys: list[str], halo: int, size: int | None = None
     blk, place = F.floor(F.col("_at") / size), F.col("_at") % size
     near = F.array(blk, F.when((place < halo) & (blk > 0), blk - 1), F.when((place >= size - halo) & ((blk + 1) * size < F.col("_all")), blk + 1))
     rows = rows.withColumn("_home", blk).withColumn("_blk", F.explode(F.array_compact(near)))
-    return rows.select(*knots.columns, "_at", "_all", "_blk", (F.col("_blk") == F.col("_home")).alias("_own"))
+    rows = rows.select(*knots.columns, "_at", "_all", "_blk", (F.col("_blk") == F.col("_home")).alias("_own"))
+    return rows.repartition(int(knots.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "_blk")
 
 
 def by_blocks(parts: DataFrame, keys: list[str], work: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: T.StructType) -> DataFrame:
     """Rows that ``work`` makes of some blocks at a time, sorted by ``_bin``, and of each one's first row.
 
-    Blocks are spread over all shuffle partitions: few bytes, but much work, so they must not be merged.
+    ``parts`` are dealt by block already.
     """
     group = [*keys, "_blk"]
 
@@ -182,8 +187,7 @@ def by_blocks(parts: DataFrame, keys: list[str], work: Callable[[pd.DataFrame, n
         if any(map(len, kept)):
             yield work(*joined(kept))
 
-    partitions = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return parts.repartition(partitions, *group).sortWithinPartitions(*group, "_bin").mapInPandas(run, schema)
+    return parts.sortWithinPartitions(*group, "_bin").mapInPandas(run, schema)
 
 
 def _weight_for(sums: Column, target: Column, degree: int) -> Column:
@@ -197,10 +201,14 @@ def _weight_for(sums: Column, target: Column, degree: int) -> Column:
     return F.exp(F.when(below == 0, tried[0]).when(below == WEIGHTS, tried[WEIGHTS - 1]).otherwise(between))
 
 
-def with_weights(parts: DataFrame, keys: list[str], degree: int, smoothing: float | None) -> DataFrame:
-    """``parts`` (blocks of knots) with the smoothing weight of their series, as ``_weight``."""
-    key_fields = [parts.schema[k] for k in keys]
-    schema = T.StructType([*key_fields, *[T.StructField(f"_r{i}", T.DoubleType()) for i in range(WEIGHTS)]])
+def with_weights(parts: DataFrame, keys: list[str], degree: int, smoothing: float | None, series: DataFrame | None = None) -> DataFrame:
+    """``parts`` (blocks of knots) with the smoothing weight of their series, as ``_weight``.
+
+    They also get the columns of ``series``, which has one row for each. All this is joined by
+    block, so that the knots stay where they were dealt to.
+    """
+    group = [*keys, "_blk"]
+    schema = T.StructType([*[parts.schema[k] for k in [*group, "_all"]], *[T.StructField(f"_r{i}", T.DoubleType()) for i in range(WEIGHTS)]])
 
     def distances(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         x, y, own = rows["_bin"].to_numpy(float), rows["_mean"].to_numpy(float), rows["_own"].to_numpy(bool)
@@ -212,13 +220,15 @@ def with_weights(parts: DataFrame, keys: list[str], degree: int, smoothing: floa
             solutions = coefficients([f for f, _ in fits.values()], [tried_weights(degree)] * len(fits))
             for (i, (fit, counted)), c in zip(fits.items(), solutions, strict=True):
                 found[i] = fit.distances(tried_weights(degree), counted, c)
-        first = rows[keys].iloc[starts].reset_index(drop=True)
-        return pd.concat([first, pd.DataFrame(found, columns=schema.names[len(keys):])], axis=1)
+        first = rows[[*group, "_all"]].iloc[starts].reset_index(drop=True)
+        return pd.concat([first, pd.DataFrame(found, columns=schema.names[-WEIGHTS:])], axis=1)
 
     sums = by_blocks(parts, keys, distances, schema).groupBy(*keys).agg(
-        F.array(*[F.sum(f"_r{i}") for i in range(WEIGHTS)]).alias("_sums"))
+        F.array(*[F.sum(f"_r{i}") for i in range(WEIGHTS)]).alias("_sums"), F.max("_all").alias("_all"), F.max("_blk").alias("_last"))
     target = F.col("_all").cast("double") if smoothing is None else F.lit(float(smoothing))
-    return parts.join(sums, keys).withColumn("_weight", _weight_for(F.col("_sums"), target, degree)).drop("_sums")
+    found = sums.select(*keys, "_last", _weight_for(F.col("_sums"), target, degree).alias("_weight"))
+    found = found if series is None else found.join(series, keys)
+    return parts.join(found.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("long"), "_last"))).drop("_last"), group)
 
 
 def fill_with_spline(binned: DataFrame, keys: list[str], degree: int, smooth: bool = False, smoothing: float | None = None,
@@ -234,9 +244,9 @@ def fill_with_spline(binned: DataFrame, keys: list[str], degree: int, smooth: bo
     keys = [*keys, *(["_origin"] if "_origin" in binned.columns else [])]
     known = F.when(F.col("_mean").isNotNull(), F.col("_bin"))
     ends = binned.groupBy(*keys).agg(F.min("_bin").alias("_gmin"), F.max("_bin").alias("_gmax"), F.min(known).alias("_first"), F.max(known).alias("_last"))
-    knots = binned.where("_mean is not null").select(*keys, "_bin", "_mean").join(ends.select(*keys, "_gmax"), keys)
+    knots = binned.where("_mean is not null").select(*keys, "_bin", "_mean")
     parts = blocks(knots, keys, SMOOTHING_HALO if smooth else INTERPOLATING_HALO, size)
-    parts = with_weights(parts, keys, degree, smoothing) if smooth else parts.withColumn("_weight", F.lit(0.0))
+    parts = with_weights(parts, keys, degree, smoothing, ends.select(*keys, "_gmax")) if smooth else parts.withColumn("_weight", F.lit(0.0))
     schema = T.StructType([*[parts.schema[k] for k in keys], *[T.StructField(c, t) for c, t in (("_bin", T.LongType()), ("_mean", T.DoubleType()), ("value", T.DoubleType()))]])
 
     def solve(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:

@@ -115,3 +115,13 @@ def test_short_arrow_batches_are_solved_together(spark, monkeypatch, degree):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert 0 < tasks.value <= 2 * 8  # once in each of the 8 partitions, for the weights and for the values
+
+
+def test_knots_are_dealt_to_blocks_once(spark):
+    x, y = series(5, 900, 1_500)
+    binned = spark.createDataFrame([("a", int(b), float(v)) for b, v in zip(x, y)], "k string, _bin long, _mean double").localCheckpoint()
+    out = bs.fill_with_spline(binned, ["k"], 3, smooth=True)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line and "ReusedExchange" not in line]
+    assert len(dealt) == 1
