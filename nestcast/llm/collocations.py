@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,7 @@ BLOCK = 1 << 15  # bits in one value of Spark's bitmap functions
 TOKENS = 1 << 20  # words that a task handles at a time
 ROWS = 20_000  # windows that a task sends on at a time
 DISTINCT = 500_000  # different words that a task counts before it sends them on
+HELD = 250_000  # different windows that a task counts before it sends them on
 SPREAD = 64  # parts of a language that are ranked first
 
 #: Bytes of texts: A to Z lower-cased, what ends a piece as a line feed, and a tab as a blank.
@@ -141,16 +142,26 @@ def run_counts(docs: DataFrame, size: int, shorter: np.ndarray) -> DataFrame:
     return docs.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def windows(docs: DataFrame, pairs: np.ndarray, triples: np.ndarray | None, longest: int) -> DataFrame:
+def windows(docs: DataFrame, pairs: np.ndarray, triples: np.ndarray | None, longest: int, most: int = HELD) -> DataFrame:
     """lang, w1 to w``longest`` and n: the windows that begin with a frequent pair.
 
     A window ends with its piece or before a pair or triple whose bit isn't set in ``pairs`` or
-    ``triples``; nulls pad it. Windows of two words need no triples.
+    ``triples``; nulls pad it. Windows of two words need no triples. A task counts equal windows
+    of all its texts together, so that it sends on each one once, or again after ``most`` different ones.
     """
     shared = docs.sparkSession.sparkContext.broadcast((pairs, triples))
     names = [f"w{i}" for i in range(1, longest + 1)]
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, list] = {}  # by key: n, language and words
+
+        def found() -> Iterator[pd.DataFrame]:
+            rows = iter(held.values())
+            while some := list(islice(rows, ROWS)):
+                columns = {c: [_text(words[i]) if i < len(words) else None for _, _, words in some] for i, c in enumerate(names)}
+                yield pd.DataFrame({"lang": [lang for _, lang, _ in some], **columns, "n": [n for n, _, _ in some]})
+            held.clear()
+
         for p in portions(batches):
             pairs, triples = shared.value
             going = among(run_keys(p, 2), pairs) & ~p.last
@@ -164,12 +175,16 @@ def windows(docs: DataFrame, pairs: np.ndarray, triples: np.ndarray | None, long
                 key[run] = mixed(key[run] * np.uint64(0x9E3779B97F4A7C15) + p.keys[np.flatnonzero(run) + i])
                 run &= _next(further, i - 1)
             at = np.flatnonzero(going)
-            _, first, n = np.unique(key[at], return_index=True, return_counts=True)
-            for start in range(0, len(first), ROWS):
-                some = at[first[start:start + ROWS]]
-                columns = {c: [_text(p.words[j + i]) if i < m else None for j, m in zip(some.tolist(), size[some].tolist(), strict=True)]
-                           for i, c in enumerate(names)}
-                yield pd.DataFrame({"lang": p.langs[some], **columns, "n": n[start:start + ROWS]})
+            keys, first, counts = np.unique(key[at], return_index=True, return_counts=True)
+            first = at[first]
+            for k, n, j, m in zip(keys.tolist(), counts.tolist(), first.tolist(), size[first].tolist(), strict=True):
+                if k in held:
+                    held[k][0] += n
+                else:
+                    held[k] = [n, p.langs[j], p.words[j:j + m]]
+            if len(held) >= most:
+                yield from found()
+        yield from found()
 
     return docs.mapInPandas(look, f"lang string, {', '.join(f'{c} string' for c in names)}, n long")
 

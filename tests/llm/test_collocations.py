@@ -79,5 +79,18 @@ def test_windows_end_at_rare_triples(spark):
     assert {(r.w1, r.w2, r.w3) for r in found.collect()} == {("a", "b", None), ("b", "c", None)}
 
 
+@pytest.mark.parametrize("most,times", [(250_000, 1), (1, 40)])
+def test_a_task_sends_on_equal_windows_once(spark, most, times):
+    docs = spark.createDataFrame([("en", "a b c")] * 40, "lang string, text string").coalesce(1)
+    every = np.full(collocations.BITS // 8, 255, np.uint8)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")  # so that texts are looked at one by one
+    try:
+        found = [tuple(r) for r in collocations.windows(docs, every, every, 3, most).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(found, key=str) == [("en", "a", "b", "c", 40 // times)] * times + [("en", "b", "c", None, 40 // times)] * times
+
+
 def test_no_documents(spark):
     assert collocations.collocations(spark, spark.createDataFrame([], "lang string, text string")).count() == 0
